@@ -104,8 +104,9 @@ windowed AS (
          w10 AS (PARTITION BY variable, lat, lon ORDER BY date RANGE BETWEEN INTERVAL 9 DAYS PRECEDING AND CURRENT ROW)
 )"""
 
-# Region-day statistics of the target year.
-STATS = """
+# Region-day statistics of the target year(s).
+def stats_cte(years_filter: str = "year(w.date) = 2023") -> str:
+    return """
 stats AS (
   SELECT m.location, m.sub_location, w.variable, w.date,
          avg(w.reading) AS mean_value, count(*) AS n_cells,
@@ -120,10 +121,13 @@ stats AS (
   FROM windowed w
   JOIN masks m ON m.lat = w.lat AND m.lon = w.lon
   JOIN counts c ON c.location = m.location AND c.sub_location = m.sub_location
-  WHERE year(w.date) = 2023
+  WHERE """ + years_filter + """
   GROUP BY m.location, m.sub_location, w.variable, w.date
 )"""
 
+
+STATS = stats_cte()
+
 STACKED = """
 stacked AS (
   SELECT location, sub_location, date, t.type AS type, t.value AS value FROM (
@@ -153,3 +157,60 @@ def with_ctes(*parts: str) -> str:
 
 
 METRIC_BASE = with_ctes(ENTRIES, LOOKUP, MASKS, LANDED, READINGS, STATS)
+
+# The labelled nine-metric rows of the target year under the default run stamp.
+METRIC_ROWS = """
+metric_rows AS (
+  SELECT TIMESTAMP '2024-02-01 06:00:00' AS ts, s.date, s.type, s.location, s.sub_location,
+         c.sub_sub_location, c.crop, s.value
+  FROM stacked s JOIN catalog c ON c.location = s.location AND c.sub_location = s.sub_location
+)"""
+
+# The warehouse after appending metric_rows under ids following the highest id in
+# (ts, business key) order, cleaned: highest id per key plus forward-dated rows.
+REFRESHED = """
+appended AS (
+  SELECT * FROM metric_history
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM metric_history)
+           + row_number() OVER (ORDER BY ts, date, type, location, sub_location, sub_sub_location, crop) AS id,
+         ts, date, type, location, sub_location, sub_sub_location, crop, value
+  FROM metric_rows
+),
+refreshed AS (
+  SELECT * FROM appended
+  WHERE id IN (SELECT max(id) FROM appended
+               GROUP BY date, type, location, sub_location, sub_sub_location, crop)
+     OR CAST(date AS TIMESTAMP) > ts
+)"""
+
+# Export lines parsed: header and blank lines skipped, quoted fields unquoted,
+# malformed lines marked.
+CSV_PARSED = r"""
+csv_text AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+  FROM metric_csv WHERE line_no <> 1
+),
+csv_fields AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(t, '(?:"(?:[^"]|"")*"|[^|"]*)(?:\|(?:"(?:[^"]|"")*"|[^|"]*))*') AS well,
+         list_transform(regexp_extract_all(t, '(?:^|\|)("(?:[^"]|"")*"|[^|"]*)', 1),
+                        lambda f: CASE WHEN starts_with(f, '"')
+                                       THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
+  FROM csv_text WHERE t <> ''
+),
+csv_ok AS (
+  SELECT * FROM csv_fields
+  WHERE well AND len(f) = 8
+    AND regexp_full_match(f[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND regexp_full_match(f[2], '\d{4}-\d{2}-\d{2}') AND try_strptime(f[2], '%Y-%m-%d') IS NOT NULL
+    AND (f[8] = '' OR regexp_full_match(f[8], '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'))
+),
+csv_rows AS (
+  SELECT file_name, line_no, strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts, CAST(strptime(f[2], '%Y-%m-%d') AS DATE) AS date,
+         f[3] AS type, f[4] AS location, f[5] AS sub_location, f[6] AS sub_sub_location, f[7] AS crop,
+         CASE WHEN f[8] = '' THEN NULL ELSE CAST(f[8] AS DOUBLE) END AS value
+  FROM csv_ok
+)"""

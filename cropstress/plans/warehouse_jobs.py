@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropstress.operators import timeseries, warehouse
 from cropstress.operators.ordering import number_rows
 from cropstress.plans import runs
+from cropstress.plans import sql_fragments as q
 from cropstress.plans.metric_jobs import COUNTRIES, RUN_TS, YEAR
 from cropstress.session import scratch_path
 from cropstress.sources import export_files, tables
@@ -222,3 +223,27 @@ def backfill_years(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "backfill", uuid.uuid4().hex)
     return runs.backfill_years(spark, out, *_grid_inputs(spark, root), range(2020, 2024), RUN_TS,
                                COUNTRIES)
+
+
+CSV_SCAN_SQL = q.with_ctes(q.CSV_PARSED) + "SELECT * FROM csv_rows"
+
+CSV_TABLE_LOAD_SQL = q.with_ctes(q.CSV_PARSED) + """
+SELECT * FROM metric_history
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM metric_history) + row_number() OVER (ORDER BY file_name, line_no) AS id,
+       ts, date, type, location, sub_location, sub_sub_location, crop, value
+FROM csv_rows
+"""
+
+REFRESH_WAREHOUSE_SQL = q.with_ctes(
+    q.ENTRIES, q.LOOKUP, q.MASKS, q.LANDED, q.READINGS, q.STATS, q.STACKED, q.CATALOG, q.METRIC_ROWS,
+    q.REFRESHED,
+) + "SELECT * FROM refreshed"
+
+# The text round trip of the export keeps every value exactly.
+ANNUAL_REFRESH_RUN_SQL = REFRESH_WAREHOUSE_SQL
+
+BACKFILL_YEARS_SQL = q.with_ctes(
+    q.ENTRIES, q.LOOKUP, q.MASKS, q.LANDED, q.READINGS, q.stats_cte("year(w.date) BETWEEN 2020 AND 2023"),
+    q.STACKED, q.CATALOG, q.METRIC_ROWS,
+) + "SELECT * FROM metric_rows"

@@ -65,8 +65,12 @@ def write_export_file(lines: DataFrame, path: str) -> None:
 
 def read_export_files(spark, path: str) -> DataFrame:
     """Export files under ``path`` as ``(file_name, line_no, line)``, numbering
-    each file's lines from 1 in file order."""
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    each file's lines from 1 in file order.
+
+    Each file is read whole (one row per file) so line numbers are exact; export
+    files hold one run's rows, far below the 2 GB limit of a single value.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
     )
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
