@@ -22,13 +22,13 @@ RUN_TS = "2024-02-01 06:00:00"
 COUNTRIES = catalog.DEFAULT_COUNTRIES
 
 
-def _regions(spark: SparkSession, root: str) -> regional.RegionSet:
+def load_regions(spark: SparkSession, root: str) -> regional.RegionSet:
     return regional.build_regions(tables.read_shapes(spark, root), tables.read_crop_regions(spark, root),
                                   COUNTRIES)
 
 
 def _stats(spark: SparkSession, root: str, variables, year=YEAR) -> DataFrame:
-    return regional.region_stats(tables.read_grid(spark, root), _regions(spark, root), year, variables)
+    return regional.region_stats(tables.read_grid(spark, root), load_regions(spark, root), year, variables)
 
 
 def _measures(spark: SparkSession, root: str, variables) -> DataFrame:
@@ -196,7 +196,7 @@ def _all_date_cells(spark: SparkSession, root: str, regions: regional.RegionSet,
 
 def zonal_daily_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each variable over each region's cells, every date of the grid."""
-    regions = _regions(spark, root)
+    regions = load_regions(spark, root)
     stats = metrics.region_day_stats(_all_date_cells(spark, root, regions), regions.masks_for_join(),
                                      regions.counts_for_join())
     return metrics.zonal_daily_mean(stats)
@@ -212,7 +212,7 @@ GROUP BY m.location, m.sub_location, r.variable, r.date
 def exceedance_ratio(spark: SparkSession, root: str, variable: str = "tmax",
                      threshold: float = 30.0) -> DataFrame:
     """Daily share of each region's lattice points with ``variable`` above ``threshold``."""
-    regions = _regions(spark, root)
+    regions = load_regions(spark, root)
     cells = _all_date_cells(spark, root, regions, [variable])
     return metrics.exceedance_ratio(cells, regions.masks_for_join(), regions.counts_for_join(),
                                     variable, threshold)
@@ -230,7 +230,7 @@ GROUP BY m.location, m.sub_location, r.date
 
 def cell_region_join(spark: SparkSession, root: str) -> DataFrame:
     """Every landed observation paired with each region whose mask holds its cell."""
-    regions = _regions(spark, root)
+    regions = load_regions(spark, root)
     landed = observations.land_grid(tables.read_grid(spark, root), cells=regions.cells_for_join())
     return spatial.cell_region_join(landed, regions.masks, regions.mask_bound).select(
         "location", "sub_location", "variable", "date", "lat", "lon", "value"
@@ -269,7 +269,7 @@ GROUP BY d.location, d.sub_location, d.variable, d.date
 
 def cell_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per region: lattice points, grid cells matching them, and their ratio."""
-    regions = _regions(spark, root)
+    regions = load_regions(spark, root)
     cells = regional.landed_cells(tables.read_grid(spark, root))
     return metrics.cell_coverage(cells, regions.masks_for_join(), regions.counts)
 
