@@ -124,6 +124,20 @@ def polygon_validation(spark: SparkSession, root: str) -> DataFrame:
     return catalog.polygon_validation(_entries(spark, root))
 
 
+POLYGON_VALIDATION_SQL = q.with_ctes(q.ENTRIES, q.mask_ctes("entries", ["file_name", "ordinal"], "entry_points")) + r"""
+SELECT e.file_name, e.ordinal, e.location, e.sub_location,
+       coalesce(len(e.coordinates), 0)::INTEGER AS n_vertices,
+       CASE WHEN coalesce(len(e.coordinates), 0) >= 2 THEN e.coordinates[1] = e.coordinates[len(e.coordinates)]
+            ELSE false END AS closed,
+       (e.location IS NULL OR e.location <> e.country) AS "foreign",
+       EXISTS (SELECT 1 FROM entries e2 WHERE e2.file_name = e.file_name AND e2.ordinal < e.ordinal
+               AND e2.location = e.location AND e2.sub_location = e.sub_location) AS shadowed,
+       coalesce(regexp_matches(e.sub_location, '^\s|\s$'), false) AS untrimmed,
+       (SELECT count(*) FROM entry_points p WHERE p.file_name = e.file_name AND p.ordinal = e.ordinal) AS n_points
+FROM entries e
+"""
+
+
 def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct catalogue row: copies, selection, season and shape status."""
     shapes = tables.read_shapes(spark, root)
@@ -131,3 +145,32 @@ def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
         tables.read_crop_regions(spark, root), tables.read_crop_seasons(spark, root), shapes,
         scan_shapes(shapes), COUNTRIES,
     )
+
+
+CATALOG_VALIDATION_SQL = q.with_ctes(q.ENTRIES, """
+firsts AS (
+  SELECT file_name, location, sub_location, min(ordinal) AS ordinal
+  FROM entries WHERE location IS NOT NULL AND sub_location IS NOT NULL
+  GROUP BY file_name, location, sub_location
+),
+matched AS (
+  SELECT f.file_name, f.location, f.sub_location, f.ordinal, e.coordinates
+  FROM firsts f JOIN entries e ON e.file_name = f.file_name AND e.ordinal = f.ordinal
+)""", q.mask_ctes("matched", ["file_name", "location", "sub_location"], "matched_points")) + """,
+catalog_rows AS (
+  SELECT location, crop, sub_location, sub_sub_location, count(*) AS copies FROM crop_regions GROUP BY ALL
+)
+SELECT r.location, r.crop, r.sub_location, r.sub_sub_location, r.copies,
+       r.location IN ('XA', 'XB') AS selected,
+       EXISTS (SELECT 1 FROM crop_seasons s WHERE s.crop = r.crop) AS has_season,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM shape_files f WHERE f.file_name = 'crop_regions_' || r.location || '.json')
+              THEN 'no_file'
+            WHEN m.ordinal IS NULL THEN 'no_entry'
+            WHEN coalesce(len(m.coordinates), 0) = 0 THEN 'no_coordinates'
+            WHEN NOT EXISTS (SELECT 1 FROM matched_points p WHERE p.file_name = m.file_name
+                             AND p.location = m.location AND p.sub_location = m.sub_location) THEN 'no_points'
+            ELSE 'ok' END AS shape_status
+FROM catalog_rows r
+LEFT JOIN matched m ON m.file_name = 'crop_regions_' || r.location || '.json'
+                   AND m.location = r.location AND m.sub_location = r.sub_location
+"""

@@ -38,10 +38,14 @@ lookup AS (
   LEFT JOIN entries e ON e.file_name = f.file_name AND e.ordinal = f.ordinal
 )"""
 
-# Lattice points strictly inside each looked-up ring (even-odd, edges excluded).
-MASKS = """
-boxes AS (
-  SELECT location, sub_location, coordinates,
+def mask_ctes(source: str, keys: list[str], name: str) -> str:
+    """CTEs ``<name>_boxes``, ``<name>_candidates`` and ``<name>``: lattice points
+    strictly inside the ring ``coordinates`` of every ``source`` row (even-odd,
+    points on an edge or vertex excluded), one row per ``keys`` and point."""
+    k = ", ".join(keys)
+    return f"""
+{name}_boxes AS (
+  SELECT {k}, coordinates,
          list_min(list_transform(coordinates, lambda p: p[1])) AS min_lat,
          list_max(list_transform(coordinates, lambda p: p[1])) AS max_lat,
          list_min(list_transform(coordinates, lambda p: p[2])) AS min_lon,
@@ -49,16 +53,16 @@ boxes AS (
          list_transform(range(len(coordinates)), lambda i: [
              coordinates[i + 1][1], coordinates[i + 1][2],
              coordinates[(i + 1) % len(coordinates) + 1][1], coordinates[(i + 1) % len(coordinates) + 1][2]]) AS edges
-  FROM lookup WHERE len(coordinates) > 0
+  FROM {source} WHERE len(coordinates) > 0
 ),
-candidates AS (
-  SELECT location, sub_location, edges, a * 0.25::DOUBLE AS lat, b * 0.25::DOUBLE AS lon
-  FROM boxes,
+{name}_candidates AS (
+  SELECT {k}, edges, a * 0.25::DOUBLE AS lat, b * 0.25::DOUBLE AS lon
+  FROM {name}_boxes,
        range(ceil(min_lat * 4)::BIGINT, floor(max_lat * 4)::BIGINT + 1) ra(a),
        range(ceil(min_lon * 4)::BIGINT, floor(max_lon * 4)::BIGINT + 1) rb(b)
 ),
-masks AS (
-  SELECT location, sub_location, lat, lon FROM candidates
+{name} AS (
+  SELECT {k}, lat, lon FROM {name}_candidates
   WHERE len(list_filter(edges, lambda e:
           ((e[1] > lat) <> (e[3] > lat))
           AND ((((e[4] - e[2]) * (lat - e[1]) - (e[3] - e[1]) * (lon - e[2])) > 0) = (e[3] > e[1])))) % 2 = 1
@@ -66,7 +70,11 @@ masks AS (
           ((e[4] - e[2]) * (lat - e[1]) - (e[3] - e[1]) * (lon - e[2])) = 0
           AND lat BETWEEN least(e[1], e[3]) AND greatest(e[1], e[3])
           AND lon BETWEEN least(e[2], e[4]) AND greatest(e[2], e[4]))) = 0
-),
+)"""
+
+
+# Lattice points strictly inside each looked-up ring, and their count per region.
+MASKS = mask_ctes("lookup", ["location", "sub_location"], "masks") + """,
 counts AS (
   SELECT location, sub_location, count(*) AS n_points FROM masks GROUP BY location, sub_location
 )"""
