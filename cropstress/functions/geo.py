@@ -25,6 +25,17 @@ def normalize_longitude(col) -> Column:
     return F.pmod(_c(col) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
 
 
+def coordinate_bin(col, step: float = DEFAULT_STEP) -> Column:
+    """Integer bin of a coordinate: floor(value / step).
+
+    Equal coordinates share a bin. Used as a leading partition key next to the
+    exact coordinates: Spark normalises DOUBLE keys of windows and aggregations
+    (NaN, -0.0), so a shuffle on the raw doubles would not be reused by them,
+    while one on these integers is.
+    """
+    return F.floor(_c(col) * F.lit(1.0 / step)).cast("long")
+
+
 def ring_edges(ring) -> Column:
     """Array of edges ``struct(alat, alon, blat, blon)``, last vertex back to first."""
     r = _c(ring)

@@ -80,8 +80,10 @@ def cell_readings(observations: DataFrame, rules: StressRules = DEFAULT_RULES) -
     0); ``present`` says whether a value was observed. ``sum_dry`` and
     ``sum_flood`` are full-window totals, null when a day of the window lacks a row.
     """
-    cells = timeseries.with_day(observations).select(
-        "variable", "day", "date", "lat", "lon",
+    obs = timeseries.with_day(observations)
+    bins = ["lat_bin", "lon_bin"] if "lat_bin" in obs.columns else []
+    cells = obs.select(
+        "variable", *bins, "day", "date", "lat", "lon",
         reading("variable", "value").alias("reading"),
         (~is_missing("value")).alias("present"),
     )

@@ -13,12 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropstress.functions.geo import normalize_longitude
+from cropstress.functions.geo import coordinate_bin, normalize_longitude
 from cropstress.functions.values import clamp_non_negative, is_missing, missing_as_zero, nan_to_null
 from cropstress.sources.tables import require_columns
 
 VARIABLES = ("tmax", "tmin", "precip")
-CELL_CLUSTER = ["variable", "lat", "lon"]
+# Shuffle key of the per-cell work: integer bins, see ``coordinate_bin``.
+CELL_CLUSTER = ["variable", "lat_bin", "lon_bin"]
+# Full per-cell key: the bins lead so windows reuse the cluster shuffle.
+CELL_KEY = ["variable", "lat_bin", "lon_bin", "lat", "lon"]
 
 
 def ntz(value) -> F.Column:
@@ -92,8 +95,9 @@ def land_grid(
 
     ``variables``, ``start``/``end`` and ``cells`` (a DataFrame of wrapped
     ``lat, lon``, broadcast by the caller when small) cut the input before the
-    shuffle. The output is hash-clustered by (variable, lat, lon) and sorted by
-    ``day`` (days since 1970-01-01) within a cell, which per-cell windows reuse.
+    shuffle. The output is hash-clustered by (variable, lat_bin, lon_bin) and
+    sorted by cell and ``day`` (days since 1970-01-01), which per-cell windows
+    reuse without another exchange or sort.
     """
     require_columns(grid, ["variable", "time", "lat", "lon", "value", "issued_at"], "grid")
     g = restrict_grid(grid, variables, start, end)
@@ -109,8 +113,8 @@ def land_grid(
     )
     if cells is not None:
         rows = rows.join(cells, ["lat", "lon"], "left_semi")
-    rows = rows.repartition(*CELL_CLUSTER)
-    order = Window.partitionBy("variable", "lat", "lon", "day").orderBy(
+    rows = with_cell_bins(rows).repartition(*CELL_CLUSTER)
+    order = Window.partitionBy(*CELL_KEY, "day").orderBy(
         F.col("issued_at").desc_nulls_last(),
         F.col("value").isNotNull().desc(),
         F.col("value").desc_nulls_last(),
@@ -123,6 +127,13 @@ def land_grid(
     )
 
 
+def with_cell_bins(rows: DataFrame) -> DataFrame:
+    """Add the integer cell bins ``lat_bin`` and ``lon_bin`` unless present."""
+    if "lat_bin" in rows.columns:
+        return rows
+    return rows.withColumns({"lat_bin": coordinate_bin("lat"), "lon_bin": coordinate_bin("lon")})
+
+
 def fill_missing(observations: DataFrame) -> DataFrame:
     """Every missing value (null or NaN) read as 0, for every variable."""
     return observations.select(

@@ -4,8 +4,8 @@
 the rows are range-partitioned and sorted in parallel, each partition's size is
 counted (one small row per partition reaches the driver), and every row gets its
 partition's offset plus its position inside the partition. The sorted, tagged
-rows are checkpointed first so both passes see the same partitioning, also after
-a lost executor.
+rows are written once to the shared work folder first, so both passes see the
+same partitioning, also after a lost executor.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstress.session import work_dir
+from cropstress.session import materialize
 
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
@@ -25,11 +25,10 @@ def number_rows(df: DataFrame, order, start: int = 1, name: str = "seq") -> Data
     """``df`` with ``name`` numbering its rows from ``start`` in ``order``,
     without gaps. Ties in ``order`` are numbered in an arbitrary but fixed way."""
     spark = df.sparkSession
-    work_dir(spark)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
-        .checkpoint(eager=True)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")),
+        "numbered",
     )
     sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets = [0, *accumulate(n for _, n in sizes)][:-1]

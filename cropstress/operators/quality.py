@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstress.functions.geo import normalize_longitude
+from cropstress.functions.geo import coordinate_bin, normalize_longitude
 from cropstress.functions.values import is_missing, nan_to_null
 
-KEY = ["variable", "date", "lat", "lon"]
-
 
 def grid_quality_report(grid: DataFrame) -> DataFrame:
     """Per (variable, file_name): rows, missing and negative values, distinct cells
@@ -38,15 +36,19 @@ def revision_changes(grid: DataFrame) -> DataFrame:
     between the earliest and latest issue, and the largest absolute change.
 
     Within an issue the value kept is the greatest present one, as landing keeps
-    it. Rows are clustered once by (variable, date, cell); both aggregation levels
-    then run without another exchange.
+    it. Rows are clustered once by (variable, date, integer cell bins); both
+    aggregation levels group by keys that start with those, so neither adds an
+    exchange.
     """
     rows = grid.select(
         "variable", F.to_date("time").alias("date"), "lat", normalize_longitude("lon").alias("lon"),
         nan_to_null("value").alias("value"), "issued_at",
-    ).repartition(*KEY)
-    per_issue = rows.groupBy(*KEY, "issued_at").agg(F.max("value").alias("value"))
-    per_cell = per_issue.groupBy(*KEY).agg(
+    )
+    rows = rows.withColumns({"lat_bin": coordinate_bin("lat"), "lon_bin": coordinate_bin("lon")})
+    rows = rows.repartition("variable", "date", "lat_bin", "lon_bin")
+    key = ["variable", "date", "lat_bin", "lon_bin", "lat", "lon"]
+    per_issue = rows.groupBy(*key, "issued_at").agg(F.max("value").alias("value"))
+    per_cell = per_issue.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_issues"),
         F.min_by("value", "issued_at").alias("first_value"),
         F.max_by("value", "issued_at").alias("last_value"),

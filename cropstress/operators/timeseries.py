@@ -1,8 +1,8 @@
 """Per-cell rolling windows, daily calendars and series completeness.
 
-Windows partition by (variable, lat, lon), the clustering ``land_grid`` leaves, and
-order by its integer ``day`` column, a prefix of its sort; Catalyst then adds
-neither an exchange nor a sort. Range frames count calendar days, so a missing day
+Windows partition by the cell key ``land_grid`` leaves (variable, lat_bin, lon_bin,
+lat, lon) and order by its integer ``day`` column, a prefix of its sort; Catalyst
+then adds neither an exchange nor a sort. Range frames count calendar days, so a missing day
 shortens a window.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cropstress.functions.values import precip_reading
 
-CELL = ["variable", "lat", "lon"]
-
-
 def _cell_keys(df: DataFrame) -> list[str]:
-    return CELL if "variable" in df.columns else ["lat", "lon"]
+    keys = ["variable"] if "variable" in df.columns else []
+    if "lat_bin" in df.columns:
+        keys += ["lat_bin", "lon_bin"]
+    return keys + ["lat", "lon"]
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -43,8 +43,9 @@ def windowed_sum(value_col: str, window: Window, min_rows: int) -> F.Column:
 def precip_cells(observations: DataFrame) -> DataFrame:
     """Precipitation rows read as the windows read them: missing and negative as 0."""
     obs = with_day(observations)
+    bins = ["lat_bin", "lon_bin"] if "lat_bin" in obs.columns else []
     return obs.where(F.col("variable") == "precip").select(
-        "variable", "day", "date", "lat", "lon", precip_reading("value").alias("value")
+        "variable", *bins, "day", "date", "lat", "lon", precip_reading("value").alias("value")
     )
 
 

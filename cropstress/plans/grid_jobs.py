@@ -153,7 +153,8 @@ def target_year_filter(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
     grid = year_window(tables.read_grid(spark, root), year, variables, DEFAULT_RULES)
     landed = observations.land_grid(grid)
     precip = F.col("variable") == "precip"
-    read = landed.select("variable", "day", "date", "lat", "lon", reading("variable", "value").alias("value"))
+    read = landed.select("variable", "lat_bin", "lon_bin", "day", "date", "lat", "lon",
+                         reading("variable", "value").alias("value"))
     return (
         read.select(
             "variable", "date", "lat", "lon", "value",

@@ -24,6 +24,7 @@ from cropstress.functions.geo import DEFAULT_STEP, normalize_longitude
 from cropstress.operators import catalog, metrics, observations, spatial
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.sources.shapes import scan_shapes
+from cropstress.session import materialize
 from cropstress.sources.tables import require_columns
 
 DEFAULT_YEAR = 2023
@@ -52,16 +53,17 @@ class RegionSet:
 
 def build_regions(shape_files: DataFrame, crop_regions: DataFrame,
                   countries=catalog.DEFAULT_COUNTRIES, step: float = DEFAULT_STEP) -> RegionSet:
-    """Resolve every selected region to its mask.
+    """Resolve every selected region to its mask, once per job.
 
-    The only action is a one-row sum over the shape table that bounds the mask size
-    and decides whether masks are broadcast.
+    The masks are written to the shared work folder and read back, so every later
+    use scans a small table instead of repeating the point-in-polygon work, and
+    their exact row count decides whether they are broadcast.
     """
     entries = scan_shapes(shape_files)
     lookup = catalog.polygon_lookup(entries, shape_files, crop_regions, countries)
-    masks = spatial.region_masks(lookup, step)
+    masks = materialize(spatial.region_masks(lookup, step), "region_masks")
     counts = spatial.region_cell_count(masks)
-    return RegionSet(entries, lookup, masks, counts, spatial.mask_size_bound(lookup, step))
+    return RegionSet(entries, lookup, masks, counts, masks.count())
 
 
 def check_variables(variables) -> list[str]:
@@ -131,11 +133,18 @@ def run_stamp(value=None) -> F.Column:
 
 @dataclass
 class MetricRun:
-    """Result of a metric job: the labelled rows and the catalogue rows left out
-    for lack of a usable shape."""
+    """Result of a metric job: the labelled rows, and the catalogue rows left out
+    for lack of a usable shape (built on first use)."""
 
     metrics: DataFrame
-    unusable_regions: DataFrame
+    _inputs: tuple
+
+    @property
+    def unusable_regions(self) -> DataFrame:
+        crop_regions, crop_seasons, shape_files, entries, countries = self._inputs
+        return catalog.catalog_validation(
+            crop_regions, crop_seasons, shape_files, entries, countries
+        ).where(F.col("selected") & (F.col("shape_status") != "ok"))
 
 
 def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
@@ -163,10 +172,7 @@ def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
     long = metrics.stack_metrics(stats, types)
     crops = catalog.crop_region_catalog(crop_regions, crop_seasons, countries)
     labelled = metrics.label_metrics(long, crops, run_stamp(run_ts))
-    report = catalog.catalog_validation(
-        crop_regions, crop_seasons, shape_files, regions.entries, countries
-    ).where(F.col("selected") & (F.col("shape_status") != "ok"))
-    return MetricRun(labelled, report)
+    return MetricRun(labelled, (crop_regions, crop_seasons, shape_files, regions.entries, countries))
 
 
 def regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year: int = DEFAULT_YEAR,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,17 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return "/".join([work_dir(spark), *parts])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared work folder and return
+    the table read back.
+
+    Cuts the lineage (later plans scan a few files instead of re-deriving the
+    rows) and survives lost executors, unlike a cache. One job, no recomputation.
+    """
+    import uuid
+
+    path = scratch_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

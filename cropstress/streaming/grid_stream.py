@@ -48,11 +48,13 @@ def grid_file_stream(spark: SparkSession, path: str, glob: str | None = None,
 
 def _latest(rows: DataFrame) -> DataFrame:
     """Latest issue per variable, day and cell, ties broken as landing breaks them."""
-    order = Window.partitionBy("variable", "lat", "lon", "date").orderBy(
+    order = Window.partitionBy("variable", "lat_bin", "lon_bin", "lat", "lon", "date").orderBy(
         F.col("issued_at").desc_nulls_last(), F.col("value").isNotNull().desc(),
         F.col("value").desc_nulls_last(), F.col("file_name").desc_nulls_last(),
     )
-    return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+    rows = observations.with_cell_bins(rows).repartition(*observations.CELL_CLUSTER)
+    return (rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1")
+            .drop("_rank", "lat_bin", "lon_bin"))
 
 
 def _partition_filter(parts: list[dict]) -> F.Column:
@@ -147,8 +149,8 @@ PRECIP_SCHEMA = "location STRING, sub_location STRING, date DATE, prcp_mean DOUB
 def _region_stats(canonical: CanonicalTable, regions: RegionSet, variables, first: dt.date, last: dt.date,
                   rules: StressRules) -> DataFrame:
     rows = (canonical.read_range(first, last).where(F.col("variable").isin(list(variables)))
-            .join(regions.cells_for_join(), ["lat", "lon"], "left_semi")
-            .repartition(*observations.CELL_CLUSTER))
+            .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
+    rows = observations.with_cell_bins(rows).repartition(*observations.CELL_CLUSTER)
     return metrics.cell_readings(rows, rules)
 
 
