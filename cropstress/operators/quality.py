@@ -14,10 +14,14 @@ def grid_quality_report(grid: DataFrame) -> DataFrame:
     and days, exact repeats, and the issue span.
 
     Exact repeats are counted by first grouping identical rows, so a null or NaN
-    value compares equal to itself.
+    value compares equal to itself. That grouping is spread by file, time and
+    integer cell bins, so one large file (a reprocessed year) does not land in a
+    single task; the per-file step then combines partial results map-side.
     """
     cols = grid.columns
-    copies = grid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    binned = grid.withColumns({"lat_bin": coordinate_bin("lat"), "lon_bin": coordinate_bin("lon")})
+    binned = binned.repartition("variable", "file_name", "time", "lat_bin", "lon_bin")
+    copies = binned.groupBy("lat_bin", "lon_bin", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     return copies.groupBy("variable", "file_name").agg(
         F.sum("_copies").cast("long").alias("rows"),

@@ -81,8 +81,8 @@ FROM stats WHERE variable = 'precip'
 def stream_warehouse_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse kept clean while export files stream in."""
     base = scratch_path(spark, "streams", uuid.uuid4().hex)
-    table = SnapshotTable(spark, f"stream_{uuid.uuid4().hex[:12]}.weather", f"{base}/warehouse")
-    table.commit(tables.read_history(spark, root))
+    table = SnapshotTable(spark, f"stream_{uuid.uuid4().hex[:12]}.weather", f"{base}/warehouse",
+                          tables.read_history(spark, root))
     stream = warehouse_stream.line_stream(spark, root, glob="metric_csv.parquet")
     apply = warehouse_stream.apply_export_batch(table, f"{base}/quarantine")
     warehouse_stream.run_export_stream(stream, f"{base}/checkpoint", apply)

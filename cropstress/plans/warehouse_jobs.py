@@ -38,9 +38,7 @@ def _fresh_name(prefix: str) -> tuple[str, str]:
 def _warehouse(spark: SparkSession, root: str) -> SnapshotTable:
     """A warehouse table named ``warehouse_<token>.weather`` seeded with metric_history."""
     db, token = _fresh_name("warehouse")
-    table = SnapshotTable(spark, f"{db}.weather", scratch_path(spark, "warehouse", token))
-    table.commit(_history(spark, root))
-    return table
+    return SnapshotTable(spark, f"{db}.weather", scratch_path(spark, "warehouse", token), _history(spark, root))
 
 
 def keep_latest(spark: SparkSession, root: str) -> DataFrame:

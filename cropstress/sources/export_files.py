@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cropstress.operators.ordering import number_rows
 from cropstress.operators.warehouse import EXPORT_ORDER
 from cropstress.schemas import LABELS, METRIC_COLUMNS
+from cropstress.sources.tables import spread
 
 HEADER = "|".join(METRIC_COLUMNS)
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -88,7 +89,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line"))
-    base = lines.where(F.col("line_no") != 1).select("file_name", "line_no", "line", text.alias("_text"))
+    base = spread(lines).where(F.col("line_no") != 1).select("file_name", "line_no", "line", text.alias("_text"))
     base = base.where(F.col("_text") != "")
     fields = F.regexp_extract_all(F.col("_text"), F.lit(_FIELDS), 1)
     unquoted = F.transform(

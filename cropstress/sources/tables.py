@@ -92,3 +92,17 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 
 def read_metric_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "metric_csv")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when its scan
+    yields fewer partitions, before CPU-heavy per-row work such as parsing.
+
+    A large input already has enough splits and is left alone, so this never adds
+    a shuffle where the scan is parallel.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -44,15 +44,20 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 class SnapshotTable:
     """A catalog table replaced atomically by writing snapshots under ``root``."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, root: str, seed: DataFrame | None = None):
+        """``seed`` is the content of a table not created yet (for example the
+        history the first commit starts from); it is read, not copied."""
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
+        self.seed = seed
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
+        if self.seed is not None and not self.exists():
+            return self.seed
         return self.spark.table(self.name)
 
     def _snapshot_dir(self) -> str | None:
