@@ -1,0 +1,319 @@
+"""Gridded NetCDF files (classic format) as a Spark data source.
+
+``spark.read.format("netcdf_grid").option("path", glob).load()`` yields one row per
+time step and grid cell of every (time, lat, lon) variable in the files:
+``variable, time, lat, lon, value, file_name``. Values are decoded the way CF
+readers decode them: ``_FillValue`` / ``missing_value`` become null, then
+``scale_factor`` and ``add_offset`` apply; times follow the ``<unit> since <date>``
+attribute of the time variable.
+
+Each file is split into slabs of time steps; every slab is one input partition,
+read on an executor with a seek to its records, so a year of a global grid is
+decoded by many tasks at once. Only the classic formats (CDF-1, 64-bit offset
+CDF-2 and CDF-5) are decoded here; NetCDF-4 files are HDF5 and need a reader
+library on the executors.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob as globlib
+import os
+import struct
+from dataclasses import dataclass, field
+
+import numpy as np
+
+SCHEMA = "variable STRING, time TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE, value DOUBLE, file_name STRING"
+
+# NetCDF classic type codes: numpy dtype (big-endian) and size.
+NC_TYPES = {
+    1: np.dtype(">i1"), 2: np.dtype("S1"), 3: np.dtype(">i2"), 4: np.dtype(">i4"),
+    5: np.dtype(">f4"), 6: np.dtype(">f8"), 7: np.dtype(">u1"), 8: np.dtype(">u2"),
+    9: np.dtype(">u4"), 10: np.dtype(">i8"), 11: np.dtype(">u8"),
+}
+_DIMENSION, _VARIABLE, _ATTRIBUTE = 10, 11, 12
+_UNITS = {"days": 86400.0, "day": 86400.0, "hours": 3600.0, "hour": 3600.0, "minutes": 60.0,
+          "minute": 60.0, "seconds": 1.0, "second": 1.0}
+
+
+@dataclass
+class Variable:
+    name: str
+    dims: list
+    attrs: dict
+    dtype: np.dtype
+    vsize: int
+    begin: int
+    is_record: bool = False
+
+
+@dataclass
+class Header:
+    version: int
+    numrecs: int
+    dims: list
+    attrs: dict
+    variables: dict = field(default_factory=dict)
+    record_size: int = 0
+
+
+class _Cursor:
+    def __init__(self, data: bytes, version: int):
+        self.data, self.pos, self.version = data, 0, version
+
+    def take(self, n: int) -> bytes:
+        out = self.data[self.pos:self.pos + n]
+        if len(out) < n:
+            raise ValueError("truncated NetCDF header")
+        self.pos += n
+        return out
+
+    def int32(self) -> int:
+        return struct.unpack(">i", self.take(4))[0]
+
+    def count(self) -> int:
+        return struct.unpack(">q", self.take(8))[0] if self.version == 5 else self.int32()
+
+    def offset(self) -> int:
+        return struct.unpack(">q", self.take(8))[0] if self.version in (2, 5) else self.int32()
+
+    def name(self) -> str:
+        n = self.count()
+        raw = self.take(n)
+        self.take((-n) % 4)
+        return raw.decode("utf-8")
+
+    def values(self, nc_type: int, n: int):
+        dtype = NC_TYPES[nc_type]
+        raw = self.take(n * dtype.itemsize)
+        self.take((-(n * dtype.itemsize)) % 4)
+        if nc_type == 2:
+            return raw.decode("utf-8").rstrip("\x00")
+        arr = np.frombuffer(raw, dtype=dtype)
+        return arr[0].item() if n == 1 else arr
+
+    def attrs(self) -> dict:
+        tag, n = self.int32(), self.count()
+        if tag == 0 and n == 0:
+            return {}
+        if tag != _ATTRIBUTE:
+            raise ValueError("bad attribute list")
+        out = {}
+        for _ in range(n):
+            name = self.name()
+            nc_type = self.int32()
+            out[name] = self.values(nc_type, self.count())
+        return out
+
+
+def read_header(data: bytes) -> Header:
+    """Parse the header of a classic NetCDF file from its leading bytes."""
+    if data[:3] != b"CDF" or data[3] not in (1, 2, 5):
+        raise ValueError("not a classic NetCDF file")
+    cur = _Cursor(data, data[3])
+    cur.pos = 4
+    numrecs = cur.count()
+    tag, n = cur.int32(), cur.count()
+    dims = []
+    if not (tag == 0 and n == 0):
+        if tag != _DIMENSION:
+            raise ValueError("bad dimension list")
+        dims = [(cur.name(), cur.count()) for _ in range(n)]
+    header = Header(data[3], numrecs, dims, cur.attrs())
+    tag, n = cur.int32(), cur.count()
+    if not (tag == 0 and n == 0):
+        if tag != _VARIABLE:
+            raise ValueError("bad variable list")
+        for _ in range(n):
+            name = cur.name()
+            dimids = [cur.count() for _ in range(cur.count())]
+            attrs = cur.attrs()
+            nc_type = cur.int32()
+            vsize = cur.count()
+            begin = cur.offset()
+            is_record = bool(dimids) and dims[dimids[0]][1] == 0
+            header.variables[name] = Variable(name, [dims[d][0] for d in dimids], attrs, NC_TYPES[nc_type],
+                                              vsize, begin, is_record)
+    records = [v for v in header.variables.values() if v.is_record]
+    if len(records) == 1:
+        v = records[0]
+        header.record_size = int(np.prod([_dim_len(header, d) for d in v.dims[1:]])) * v.dtype.itemsize
+    else:
+        header.record_size = sum(v.vsize for v in records)
+    return header
+
+
+def read_header_from(fh) -> Header:
+    """Parse the header of an open file, reading more bytes if it is long."""
+    size = 1 << 16
+    while True:
+        fh.seek(0)
+        data = fh.read(size)
+        try:
+            return read_header(data)
+        except ValueError as err:
+            if "truncated" not in str(err) or len(data) < size:
+                raise
+            size *= 4
+
+
+def _dim_len(header: Header, name: str) -> int:
+    for n, size in header.dims:
+        if n == name:
+            return header.numrecs if size == 0 else size
+    raise KeyError(name)
+
+
+def _shape(header: Header, var: Variable) -> tuple:
+    return tuple(_dim_len(header, d) for d in var.dims)
+
+
+def read_variable(fh, header: Header, var: Variable, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """Raw values of ``var``; for a record variable only records [start, stop)."""
+    shape = _shape(header, var)
+    if not var.is_record:
+        fh.seek(var.begin)
+        n = int(np.prod(shape)) if shape else 1
+        return np.frombuffer(fh.read(n * var.dtype.itemsize), dtype=var.dtype).reshape(shape)
+    stop = shape[0] if stop is None else stop
+    per = int(np.prod(shape[1:])) if len(shape) > 1 else 1
+    out = np.empty((stop - start, per), dtype=var.dtype)
+    for i, rec in enumerate(range(start, stop)):
+        fh.seek(var.begin + rec * header.record_size)
+        out[i] = np.frombuffer(fh.read(per * var.dtype.itemsize), dtype=var.dtype)
+    return out.reshape((stop - start, *shape[1:]))
+
+
+def decode_values(raw: np.ndarray, attrs: dict) -> np.ndarray:
+    """CF decoding: fill and missing values to NaN, then scale and offset."""
+    values = raw.astype("float64")
+    for key in ("_FillValue", "missing_value"):
+        if key in attrs:
+            for fill in np.atleast_1d(attrs[key]):
+                values[raw == fill] = np.nan
+    if "scale_factor" in attrs:
+        values = values * float(attrs["scale_factor"])
+    if "add_offset" in attrs:
+        values = values + float(attrs["add_offset"])
+    return values
+
+
+def decode_times(raw: np.ndarray, units: str) -> np.ndarray:
+    """``<unit> since <date>`` offsets as datetime64[us]."""
+    unit, _, origin = units.partition(" since ")
+    seconds = _UNITS[unit.strip().lower()]
+    base = dt.datetime.fromisoformat(origin.strip().replace("T", " ").split(" +")[0].rstrip("Z"))
+    micros = np.round(raw.astype("float64") * seconds * 1e6).astype("int64")
+    return np.datetime64(base, "us") + micros.astype("timedelta64[us]")
+
+
+def _coordinate(header: Header, names) -> str:
+    for name in names:
+        if name in header.variables:
+            return name
+    raise ValueError(f"no coordinate variable among {names}")
+
+
+def grid_variables(header: Header) -> list[str]:
+    """Data variables laid out as (time, lat, lon)."""
+    return [v.name for v in header.variables.values() if len(v.dims) == 3 and v.name not in v.dims]
+
+
+@dataclass
+class Slab:
+    """One input partition: time steps [start, stop) of one variable of one file."""
+
+    path: str
+    variable: str
+    start: int
+    stop: int
+
+
+def plan_slabs(paths: list[str], steps_per_slab: int) -> list[Slab]:
+    slabs = []
+    for path in paths:
+        with open(path, "rb") as fh:
+            header = read_header_from(fh)
+        for name in grid_variables(header):
+            n = _shape(header, header.variables[name])[0]
+            for start in range(0, n, steps_per_slab):
+                slabs.append(Slab(path, name, start, min(n, start + steps_per_slab)))
+    return slabs
+
+
+def read_slab(slab: Slab):
+    """Decode one slab into an Arrow record batch."""
+    import pyarrow as pa
+
+    with open(slab.path, "rb") as fh:
+        header = read_header_from(fh)
+        var = header.variables[slab.variable]
+        tname, yname, xname = var.dims
+        times = header.variables[_coordinate(header, [tname])]
+        lats = decode_values(read_variable(fh, header, header.variables[_coordinate(header, [yname])]), {})
+        lons = decode_values(read_variable(fh, header, header.variables[_coordinate(header, [xname])]), {})
+        t_raw = read_variable(fh, header, times, slab.start, slab.stop) if times.is_record else \
+            read_variable(fh, header, times)[slab.start:slab.stop]
+        stamps = decode_times(np.asarray(t_raw).reshape(-1), str(times.attrs.get("units", "days since 1970-01-01")))
+        values = decode_values(read_variable(fh, header, var, slab.start, slab.stop), var.attrs)
+    nt, ny, nx = values.shape
+    value = values.reshape(-1)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(value.size, slab.variable, dtype=object), pa.string()),
+            pa.array(np.repeat(stamps, ny * nx), pa.timestamp("us")),
+            pa.array(np.tile(np.repeat(lats, nx), nt), pa.float64()),
+            pa.array(np.tile(np.tile(lons, ny), nt), pa.float64()),
+            pa.array(value, pa.float64(), mask=np.isnan(value)),
+            pa.array(np.full(value.size, os.path.basename(slab.path), dtype=object), pa.string()),
+        ],
+        names=["variable", "time", "lat", "lon", "value", "file_name"],
+    )
+
+
+try:
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+except ImportError:  # PySpark before the Python data source API
+    DataSource = DataSourceReader = InputPartition = object
+
+
+class _SlabPartition(InputPartition):
+    def __init__(self, slab: Slab):
+        self.slab = slab
+
+
+class _GridReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def partitions(self):
+        pattern = self.options["path"]
+        paths = sorted(globlib.glob(pattern)) if any(c in pattern for c in "*?[") else [pattern]
+        steps = int(self.options.get("stepsPerPartition", 32))
+        return [_SlabPartition(s) for s in plan_slabs(paths, steps)]
+
+    def read(self, partition):
+        yield read_slab(partition.slab)
+
+
+class NetcdfGridSource(DataSource):
+    """``format("netcdf_grid")``: options ``path`` (a file or glob on a file system
+    the executors mount) and ``stepsPerPartition`` (time steps per task, 32)."""
+
+    @classmethod
+    def name(cls):
+        return "netcdf_grid"
+
+    def schema(self):
+        return SCHEMA
+
+    def reader(self, schema):
+        return _GridReader(self.options)
+
+
+def read_grid_files(spark, path: str, steps_per_partition: int = 32):
+    """Decoded rows of the NetCDF grid files matching ``path``."""
+    spark.dataSource.register(NetcdfGridSource)
+    return (spark.read.format("netcdf_grid").option("path", path)
+            .option("stepsPerPartition", steps_per_partition).load())
