@@ -139,6 +139,23 @@ def fail_on_gaps(stats: DataFrame) -> DataFrame:
     )
 
 
+def fill_gaps(stats: DataFrame) -> DataFrame:
+    """Give every (region, variable) series a row for each day between its first
+    and last day: a missing day gets a null mean and zero counts."""
+    series = [*REGION, "variable"]
+    spans = stats.groupBy(*series).agg(F.min("date").alias("_first"), F.max("date").alias("_last"),
+                                       F.max("n_points").alias("_points"))
+    days = spans.select(*series, "_points", F.explode(F.sequence("_first", "_last")).alias("date"))
+    counts = [c for c in stats.columns if c.startswith("k_") or c in ("n_cells", "n_values")]
+    filled = days.join(stats, [*series, "date"], "left")
+    return filled.select(
+        *series, "date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        "mean_value", "mean_present",
+        F.coalesce(F.col("n_points"), F.col("_points")).alias("n_points"),
+    )
+
+
 def heat_index(stats: DataFrame) -> DataFrame:
     return stats.where(F.col("variable") == "tmax").select(
         *REGION, "date", F.col("mean_value").alias("tmax_mean"),

@@ -156,19 +156,22 @@ def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
 
     ``variables`` picks the grid variables read and ``types`` the metric codes
     emitted; unknown names fail before any work. ``on_gap="fail"`` fails the job
-    when a region's series misses a day; ``"keep"`` leaves the gap.
+    when a region's series misses a day; ``"fill"`` gives such a day a null mean
+    and zero shares; ``"keep"`` leaves the gap.
     """
     variables = check_variables(variables)
     types = check_types(types if types is not None else
                         [t for v in variables for t in metrics.TYPES_BY_VARIABLE[v]])
-    if on_gap not in ("fail", "keep"):
-        raise ValueError("on_gap must be 'fail' or 'keep'")
+    if on_gap not in ("fail", "fill", "keep"):
+        raise ValueError("on_gap must be 'fail', 'fill' or 'keep'")
     require_columns(crop_regions, catalog.CATALOG_KEY, "crop_regions")
     require_columns(crop_seasons, ["crop", "start_month", "end_month"], "crop_seasons")
     regions = regions or build_regions(shape_files, crop_regions, countries)
     stats = region_stats(grid, regions, year, variables, rules)
     if on_gap == "fail":
         stats = metrics.fail_on_gaps(stats)
+    elif on_gap == "fill":
+        stats = metrics.fill_gaps(stats)
     long = metrics.stack_metrics(stats, types)
     crops = catalog.crop_region_catalog(crop_regions, crop_seasons, countries)
     labelled = metrics.label_metrics(long, crops, run_stamp(run_ts))

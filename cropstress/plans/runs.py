@@ -96,7 +96,8 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
                        crop_seasons, year: int = regional.DEFAULT_YEAR, run_ts="2024-02-01 06:00:00",
                        countries=regional.catalog.DEFAULT_COUNTRIES) -> DataFrame:
     """The yearly run: check inputs, compute the metrics, write them as one pipe
-    export file, read it back, append it with new ids and clean.
+    export file (with a report of catalogue rows lacking a usable shape next to
+    it), read it back, append it with new ids and clean.
 
     The export goes to ``export_dir/<year>-<stamp>``; the load is tagged with the
     run, so a restart after a stop does not append the export twice.
@@ -112,6 +113,7 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     stamp = str(run_ts).replace(" ", "T").replace(":", "")
     path = f"{export_dir.rstrip('/')}/{year}-{stamp}"
     export_files.write_export_file(export_files.export_lines(consolidated), path)
+    run.unusable_regions.write.mode("overwrite").parquet(f"{path}_unusable_regions")
     lines = export_files.read_export_files(grid.sparkSession, path)
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("overwrite").parquet(f"{path}_rejected")

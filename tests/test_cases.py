@@ -242,6 +242,17 @@ def test_missing_day_fails_the_job(spark):
         run.metrics.collect()
 
 
+def test_missing_day_filled_on_request(spark):
+    rows = [("tmax", dt.date(1996, 1, d), 38.25, 260.25, 41.0) for d in (1, 2, 4)]
+    sf = shapes_df(spark, [entry("square", SQUARE)])
+    crops = crops_df(spark, [("US", "corn", "square", "")])
+    run = regional.measures(grid_df(spark, rows), sf, crops, seasons_df(spark), 1996, "1997-01-10 06:00:00",
+                            ["US"], ["tmax"], on_gap="fill")
+    got = {(r["date"].day, r["type"]): r["value"] for r in run.metrics.collect()}
+    assert got[(3, "TMAX")] is None and got[(3, "HI33")] == 0.0
+    assert got[(4, "TMAX")] == 41.0 and got[(4, "HI40")] == pytest.approx(1 / 9)
+
+
 def test_date_spine_fills_zero(spark):
     joined = spark.createDataFrame(
         [("US", "square", "tmax", dt.date(1996, 1, d)) for d in (1, 2, 2, 4)],
