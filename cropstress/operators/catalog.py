@@ -21,7 +21,7 @@ def crop_region_catalog(crop_regions: DataFrame, crop_seasons: DataFrame,
     """
     rows = crop_regions.where(F.col("location").isin(list(countries))).select(*CATALOG_KEY).distinct()
     seasons = crop_seasons.select("crop", "start_month", "end_month")
-    return rows.join(F.broadcast(seasons), "crop", "left").select(
+    return rows.join(seasons, "crop", "left").select(
         *CATALOG_KEY, "start_month", "end_month"
     )
 
@@ -128,7 +128,7 @@ def catalog_validation(crop_regions: DataFrame, crop_seasons: DataFrame, shape_f
     )
     return (
         rows.withColumn("file_name", shape_file_name(F.col("location")))
-        .join(F.broadcast(seasons), "crop", "left")
+        .join(seasons, "crop", "left")
         .join(files, "file_name", "left")
         .join(matched, ["file_name", "location", "sub_location"], "left")
         .join(inside, ["file_name", "location", "sub_location"], "left")

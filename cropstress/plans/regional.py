@@ -40,15 +40,16 @@ class RegionSet:
     masks: DataFrame
     counts: DataFrame
     mask_bound: int
+    broadcast_rows: int = spatial.MASK_BROADCAST_ROWS
 
     def masks_for_join(self) -> DataFrame:
-        return spatial.sized_broadcast(self.masks, self.mask_bound)
+        return spatial.sized_broadcast(self.masks, self.mask_bound, self.broadcast_rows)
 
     def counts_for_join(self) -> DataFrame:
-        return spatial.sized_broadcast(self.counts, self.mask_bound)
+        return spatial.sized_broadcast(self.counts, self.mask_bound, self.broadcast_rows)
 
     def cells_for_join(self) -> DataFrame:
-        return spatial.sized_broadcast(spatial.mask_cells(self.masks), self.mask_bound)
+        return spatial.sized_broadcast(spatial.mask_cells(self.masks), self.mask_bound, self.broadcast_rows)
 
 
 def build_regions(shape_files: DataFrame, crop_regions: DataFrame,

@@ -67,3 +67,22 @@ def test_ordered_export_has_no_single_partition_step(spark, root):
     from cropstress.plans import warehouse_jobs
     plan = plan_text(warehouse_jobs.ordered_export(spark, root))
     assert "SinglePartition" not in plan
+
+
+def test_large_masks_fall_back_to_shuffled_joins(spark, root):
+    from dataclasses import replace
+
+    from cropstress.operators import metrics
+
+    regions = metric_jobs.load_regions(spark, root)
+    grid = tables.read_grid(spark, root)
+    small = metrics.heat_index(regional.region_stats(grid, regions, 2023, ["tmax"]))
+    big = replace(regions, broadcast_rows=0)
+    shuffled = metrics.heat_index(regional.region_stats(grid, big, 2023, ["tmax"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(shuffled)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, small.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
