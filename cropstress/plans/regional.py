@@ -2,7 +2,7 @@
 
 One plan covers every region, crop, variable and day:
 
-    grid ──(time window per variable, pushed to the scan)
+    grid ──(time window per variable and the masks' bounding box, pushed to the scan)
          ──(semi-join to the distinct mask cells, broadcast)
          ──land_grid: one shuffle by (variable, cell), latest issue per day
          ──precipitation windows on the same clustering (no new exchange)
@@ -41,6 +41,19 @@ class RegionSet:
     counts: DataFrame
     mask_bound: int
     broadcast_rows: int = spatial.MASK_BROADCAST_ROWS
+    bbox: tuple | None = None
+
+    def scan_filter(self) -> F.Column:
+        """A filter on the raw grid columns that keeps every row whose cell can lie
+        in a mask: the masks' latitude span, and their longitude span in each of
+        the stored conventions (-180..180 and 0..360). Parquet skips row groups
+        outside it; the exact semi-join to the mask cells follows."""
+        if self.bbox is None:
+            return F.lit(self.mask_bound > 0)
+        lat0, lat1, lon0, lon1 = self.bbox
+        lon = F.col("lon")
+        bands = [lon.between(lon0 + shift, lon1 + shift) for shift in (-360.0, 0.0, 360.0)]
+        return F.col("lat").between(lat0, lat1) & (bands[0] | bands[1] | bands[2])
 
     def masks_for_join(self) -> DataFrame:
         return spatial.sized_broadcast(self.masks, self.mask_bound, self.broadcast_rows)
@@ -57,14 +70,17 @@ def build_regions(shape_files: DataFrame, crop_regions: DataFrame,
     """Resolve every selected region to its mask, once per job.
 
     The masks are written to the shared work folder and read back, so every later
-    use scans a small table instead of repeating the point-in-polygon work, and
-    their exact row count decides whether they are broadcast.
+    use scans a small table instead of repeating the point-in-polygon work. One
+    aggregate over them gives their exact row count, which decides whether they
+    are broadcast, and their bounding box, which is pushed to the grid scan.
     """
     entries = scan_shapes(shape_files)
     lookup = catalog.polygon_lookup(entries, shape_files, crop_regions, countries)
     masks = materialize(spatial.region_masks(lookup, step), "region_masks")
     counts = spatial.region_cell_count(masks)
-    return RegionSet(entries, lookup, masks, counts, masks.count())
+    size = masks.agg(F.count(F.lit(1)), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    bbox = tuple(size[1:]) if size[0] else None
+    return RegionSet(entries, lookup, masks, counts, size[0], bbox=bbox)
 
 
 def check_variables(variables) -> list[str]:
@@ -109,7 +125,7 @@ def region_cells(grid: DataFrame, regions: RegionSet, year: int | None, variable
     require_columns(grid, ["variable", "time", "lat", "lon", "value", "issued_at"], "grid_obs")
     g = year_window(grid, year, variables, rules) if year is not None else grid.where(
         F.col("variable").isin(variables))
-    landed = observations.land_grid(g, cells=regions.cells_for_join())
+    landed = observations.land_grid(g.where(regions.scan_filter()), cells=regions.cells_for_join())
     cells = metrics.cell_readings(landed, rules)
     if year is not None:
         cells = cells.where(F.year("date") == year)

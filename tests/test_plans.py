@@ -15,7 +15,12 @@ from cropstress.sources import tables
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +42,7 @@ def test_flagship_plan(spark, root):
         assert name not in plan
     assert grid_exchanges(plan) == 1
     assert "LessThan(time," in plan and "GreaterThanOrEqual(time," in plan
+    assert "GreaterThanOrEqual(lat," in plan and "LessThanOrEqual(lon," in plan
 
 
 def test_rolling_windows_share_the_landing_shuffle(spark, root):
