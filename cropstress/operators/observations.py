@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropstress.functions.geo import coordinate_bin, normalize_longitude
-from cropstress.functions.values import clamp_non_negative, is_missing, missing_as_zero, nan_to_null
+from cropstress.functions.values import clamp_non_negative, missing_as_zero, nan_to_null
 from cropstress.sources.tables import require_columns
 
 VARIABLES = ("tmax", "tmin", "precip")
@@ -35,12 +35,6 @@ def ntz(value) -> F.Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def date_lit(value) -> F.Column:
-    if isinstance(value, dt.datetime):
-        value = value.date()
-    return F.lit(value.isoformat() if isinstance(value, dt.date) else str(value)).cast("date")
-
-
 def canonical_observations(grid: DataFrame) -> DataFrame:
     """One observation row per raw row, no revision chosen.
 
@@ -146,7 +140,3 @@ def clamp_precip(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("variable") == "precip").select(
         "date", "lat", "lon", clamp_non_negative(missing_as_zero("value")).alias("value")
     )
-
-
-def missing_flag(col="value") -> F.Column:
-    return is_missing(col)

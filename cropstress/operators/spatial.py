@@ -88,18 +88,6 @@ def region_masks(lookup: DataFrame, step: float = geo.DEFAULT_STEP) -> DataFrame
     return points_in_rings(lookup, ["location", "sub_location"], "coordinates", step)
 
 
-def mask_size_bound(lookup: DataFrame, step: float = geo.DEFAULT_STEP) -> int:
-    """Upper bound on the number of mask rows: the candidates of all boxes.
-
-    Computed from the small shape table without exploding any lattice.
-    """
-    boxed = with_bbox(lookup.where(F.size("coordinates") > 0))
-    n = boxed.select(
-        F.sum(geo.lattice_count("min_lat", "max_lat", step) * geo.lattice_count("min_lon", "max_lon", step))
-    ).first()[0]
-    return int(n or 0)
-
-
 def sized_broadcast(df: DataFrame, bound: int, limit: int = MASK_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when its proven row bound is within ``limit``; otherwise
     leave it to a shuffled join."""
