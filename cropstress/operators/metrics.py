@@ -272,3 +272,28 @@ def cell_coverage(cells: DataFrame, masks: DataFrame, counts: DataFrame) -> Data
         F.try_divide(F.coalesce(F.col("matched_cells"), F.lit(0)).cast("double"),
                      F.col("n_points").cast("double")).alias("max_share"),
     )
+
+
+def in_season(month_col, start_col="start_month", end_col="end_month") -> F.Column:
+    """Whether a month lies in a season; a start after the end wraps the new year."""
+    m, a, b = F.col(month_col) if isinstance(month_col, str) else month_col, F.col(start_col), F.col(end_col)
+    return F.when(a <= b, (m >= a) & (m <= b)).otherwise((m >= a) | (m <= b))
+
+
+def season_metric_summary(labelled: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per crop region, crop and metric code: the days of the metric table inside
+    the crop's growing season, the mean and peak value over them, and the days with
+    a value above zero (for the shares: days with any land under that stress).
+    Crops without a season give no rows."""
+    keys = ["location", "sub_location", "sub_sub_location", "crop", "type"]
+    return (
+        labelled.join(seasons.select("crop", "start_month", "end_month"), "crop", "inner")
+        .where(in_season(F.month("date")))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+            F.count_if(F.col("value") > 0).alias("positive_days"),
+        )
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstress.operators.metrics import in_season
 from cropstress.schemas import BUSINESS_KEY, METRIC_COLUMNS
 
 
@@ -72,9 +73,7 @@ def forward_dated_rows(history: DataFrame) -> DataFrame:
 def in_season_metrics(history: DataFrame, seasons: DataFrame) -> DataFrame:
     """Rows whose date's month lies in their crop's growing season; a season whose
     start month exceeds its end month wraps the new year."""
-    m = F.month("date")
-    s, e = F.col("start_month"), F.col("end_month")
-    inside = F.when(s <= e, (m >= s) & (m <= e)).otherwise((m >= s) | (m <= e))
+    inside = in_season(F.month("date"))
     return (
         history.join(seasons.select("crop", "start_month", "end_month"), "crop", "inner")
         .where(inside)

@@ -284,3 +284,23 @@ SELECT c.location, c.sub_location, c.n_points, coalesce(m.matched_cells, 0) AS m
        coalesce(m.matched_cells, 0) / c.n_points AS max_share
 FROM counts c LEFT JOIN matched m USING (location, sub_location)
 """
+
+
+def season_metric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How each crop region fared inside its crop's growing season in the target
+    year: per metric code, in-season days, mean and peak value, days above zero."""
+    labelled = regional_weather_metrics(spark, root)
+    return metrics.season_metric_summary(labelled, tables.read_crop_seasons(spark, root))
+
+
+SEASON_METRIC_SUMMARY_SQL = q.with_ctes(
+    q.ENTRIES, q.LOOKUP, q.MASKS, q.LANDED, q.READINGS, q.STATS, q.STACKED, q.CATALOG, q.METRIC_ROWS
+) + """
+SELECT r.location, r.sub_location, r.sub_sub_location, r.crop, r.type,
+       count(*) AS days, avg(r.value) AS mean_value, max(r.value) AS max_value,
+       count(*) FILTER (WHERE r.value > 0) AS positive_days
+FROM metric_rows r JOIN crop_seasons s ON s.crop = r.crop
+WHERE CASE WHEN s.start_month <= s.end_month THEN month(r.date) BETWEEN s.start_month AND s.end_month
+           ELSE month(r.date) >= s.start_month OR month(r.date) <= s.end_month END
+GROUP BY r.location, r.sub_location, r.sub_sub_location, r.crop, r.type
+"""
