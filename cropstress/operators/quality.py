@@ -86,9 +86,19 @@ def year_needs(spark: SparkSession, years, variables=("tmax", "tmin", "precip"),
     )
 
 
-def lookback_scan(grid: DataFrame, needs: DataFrame) -> DataFrame:
+def lookback_scan(grid: DataFrame, needs: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """Per needed (target_year, variable, year): distinct days present in the grid,
-    whether any are, and whether the year is complete."""
+    whether any are, and whether the year is complete.
+
+    ``years``, the first and last calendar year needed, become a time filter that
+    reaches the Parquet scan, so only those years are read.
+    """
+    if years is not None:
+        first, last = years
+        grid = grid.where(
+            (F.col("time") >= F.lit(f"{first}-01-01 00:00:00").cast("timestamp_ntz"))
+            & (F.col("time") < F.lit(f"{last + 1}-01-01 00:00:00").cast("timestamp_ntz"))
+        )
     present = (
         grid.select("variable", F.to_date("time").alias("d"))
         .select("variable", F.year("d").alias("year"), "d")

@@ -180,8 +180,9 @@ SELECT variable, date, lat, lon, reading AS value, sum_40, sum_10 FROM (
 def lookback_scan(spark: SparkSession, root: str, years=range(2020, 2025)) -> DataFrame:
     """Per target year and variable: whether the grid holds the years the metrics
     need, the precipitation look-back year included."""
-    needs = quality.year_needs(spark, list(years))
-    return quality.lookback_scan(tables.read_grid(spark, root), needs)
+    years = list(years)
+    needs = quality.year_needs(spark, years)
+    return quality.lookback_scan(tables.read_grid(spark, root), needs, (min(years) - 1, max(years)))
 
 
 LOOKBACK_SCAN_SQL = """

@@ -80,7 +80,7 @@ def check_inputs(grid: DataFrame, year: int, variables=regional.VARIABLES) -> Da
     """Year coverage of the grid for one target year; fails when a variable has no
     row in the year and logs a missing look-back year."""
     spark = grid.sparkSession
-    report = quality.lookback_scan(grid, quality.year_needs(spark, [year], variables))
+    report = quality.lookback_scan(grid, quality.year_needs(spark, [year], variables), (year - 1, year))
     rows = report.collect()  # one row per variable and needed year
     absent = [r["variable"] for r in rows if r["role"] == "target" and not r["present"]]
     if absent:
