@@ -1,6 +1,6 @@
-"""Common table expressions for reference SQL over the input tables.
+"""Common table expressions for the SQL formulations of the queries.
 
-The reference SQL states what a query returns in plain SQL (DuckDB dialect) over
+Each SQL formulation states what a query returns in plain SQL (DuckDB dialect) over
 views named like the input tables. It is used by the tests to check the Spark
 plans; the jobs themselves never run it. Selected countries are XA and XB and the
 target year is 2023 throughout, the defaults of the jobs.

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL formulation returns the same rows as DuckDB
+"""Every query with a SQL formulation returns the same rows as DuckDB
 running that SQL over the same tables (sf0.001 for all, the odd tables for the
 ones most exposed to nulls, repeats and repeated keys)."""
 
@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-import oracle
+import sqlcheck
 from cropstress.plans import grid_jobs, metric_jobs, region_jobs, stream_jobs, warehouse_jobs
 
 MODULES = [metric_jobs, grid_jobs, region_jobs, warehouse_jobs, stream_jobs]
@@ -33,7 +33,7 @@ ODD = {"regional_weather_metrics", "grid_landing", "revision_changes", "grid_qua
 
 def check(spark, root, mod, name):
     df = getattr(mod, name)(spark, root)
-    same, missing, extra, n_actual, n_expected = oracle.diff(df, root, getattr(mod, name.upper() + "_SQL"))
+    same, missing, extra, n_actual, n_expected = sqlcheck.diff(df, root, getattr(mod, name.upper() + "_SQL"))
     assert same, f"{name}: columns {df.columns}"
     assert not missing and not extra, f"{name}: {len(missing)} missing, {len(extra)} extra, e.g. {missing[:1]} {extra[:1]}"
     assert n_actual == n_expected
