@@ -132,9 +132,42 @@ def region_cells(grid: DataFrame, regions: RegionSet, year: int | None, variable
     return cells
 
 
+def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None, variables=VARIABLES,
+                        rules: StressRules = DEFAULT_RULES) -> DataFrame:
+    """As ``region_cells``, starting from an already landed canonical table
+    (variable, date, lat, lon, value with wrapped longitudes, one row per key), for
+    example the one ``grid_landing`` writes partitioned by variable and year.
+
+    No latest-issue choice is repeated: the rows are only clustered by cell for
+    the windows. Filters on ``variable`` and ``year`` prune the table's partitions
+    when it is partitioned that way.
+    """
+    variables = check_variables(variables)
+    rows = landed.where(F.col("variable").isin(variables))
+    if year is not None:
+        first = dt.date(year, 1, 1) - dt.timedelta(days=rules.lookback_days)
+        if "year" in rows.columns:
+            rows = rows.where(F.col("year").between(first.year, year))
+        rows = rows.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(dt.date(year, 12, 31))))
+        rows = rows.where((F.col("variable") == "precip") | (F.year("date") == year))
+    rows = (rows.where(regions.scan_filter())
+            .select("variable", "date", "lat", "lon", "value")
+            .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
+    rows = observations.with_cell_bins(rows).repartition(*observations.CELL_CLUSTER)
+    cells = metrics.cell_readings(rows, rules)
+    if year is not None:
+        cells = cells.where(F.year("date") == year)
+    return cells
+
+
 def region_stats(grid: DataFrame, regions: RegionSet, year: int | None, variables=VARIABLES,
-                 rules: StressRules = DEFAULT_RULES) -> DataFrame:
-    cells = region_cells(grid, regions, year, variables, rules)
+                 rules: StressRules = DEFAULT_RULES, landed: DataFrame | None = None) -> DataFrame:
+    """Per region, variable and day statistics; from the raw ``grid``, or from an
+    already ``landed`` canonical table when given."""
+    if landed is not None:
+        cells = landed_region_cells(landed, regions, year, variables, rules)
+    else:
+        cells = region_cells(grid, regions, year, variables, rules)
     return metrics.region_day_stats(cells, regions.masks_for_join(), regions.counts_for_join(), rules)
 
 
@@ -168,9 +201,12 @@ def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
              crop_seasons: DataFrame, year: int = DEFAULT_YEAR, run_ts=None,
              countries=catalog.DEFAULT_COUNTRIES, variables=VARIABLES, types=None,
              rules: StressRules = DEFAULT_RULES, on_gap: str = "fail",
-             regions: RegionSet | None = None) -> MetricRun:
+             regions: RegionSet | None = None, landed: DataFrame | None = None) -> MetricRun:
     """Labelled metric rows of one year for every crop region.
 
+    ``grid`` holds raw grid rows; pass ``landed`` (the canonical table written
+    once by the landing job) to skip choosing among issues again.
+
     ``variables`` picks the grid variables read and ``types`` the metric codes
     emitted; unknown names fail before any work. ``on_gap="fail"`` fails the job
     when a region's series misses a day; ``"fill"`` gives such a day a null mean
@@ -184,7 +220,7 @@ def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
     require_columns(crop_regions, catalog.CATALOG_KEY, "crop_regions")
     require_columns(crop_seasons, ["crop", "start_month", "end_month"], "crop_seasons")
     regions = regions or build_regions(shape_files, crop_regions, countries)
-    stats = region_stats(grid, regions, year, variables, rules)
+    stats = region_stats(grid, regions, year, variables, rules, landed)
     if on_gap == "fail":
         stats = metrics.fail_on_gaps(stats)
     elif on_gap == "fill":
@@ -198,10 +234,10 @@ def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
 def regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year: int = DEFAULT_YEAR,
                              run_ts=None, countries=catalog.DEFAULT_COUNTRIES,
                              rules: StressRules = DEFAULT_RULES, on_gap: str = "fail",
-                             regions: RegionSet | None = None) -> MetricRun:
+                             regions: RegionSet | None = None, landed: DataFrame | None = None) -> MetricRun:
     """The nine daily metrics of one year for every crop region."""
     return measures(grid, shape_files, crop_regions, crop_seasons, year, run_ts, countries,
-                    VARIABLES, None, rules, on_gap, regions)
+                    VARIABLES, None, rules, on_gap, regions, landed)
 
 
 def landed_cells(grid: DataFrame) -> DataFrame:

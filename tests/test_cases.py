@@ -353,3 +353,20 @@ def test_parse_rejects_malformed_lines(spark):
     got = sorted((r["line_no"], r["sub_location"], r["value"]) for r in rows.collect())
     assert got == [(2, "Dry Fork", 1.5), (9, 'a|"b"', None)]
     assert sorted(r["line_no"] for r in rejected.collect()) == [4, 5, 6, 7, 8]
+
+
+def test_metrics_from_landed_table_equal_metrics_from_raw_grid(spark, data_dir, tmp_out):
+    import os
+
+    from cropstress.plans import grid_jobs
+    from cropstress.sources import tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    inputs = (tables.read_grid(spark, root), tables.read_shapes(spark, root),
+              tables.read_crop_regions(spark, root), tables.read_crop_seasons(spark, root))
+    grid_jobs.write_landed(observations.land_grid(inputs[0]), tmp_out)
+    landed = spark.read.parquet(tmp_out)
+    raw = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00").metrics
+    again = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00", landed=landed).metrics
+    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, again.collect()))
+    assert "Window [row_number()" not in again._jdf.queryExecution().executedPlan().toString()
