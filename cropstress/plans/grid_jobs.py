@@ -8,6 +8,7 @@ plain SQL over a view named ``grid_obs``, for tests.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,32 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDED_COLUMNS)
 
 
+def write_landed_table(landed: DataFrame, name: str, path: str, buckets: int = 64) -> DataFrame:
+    """Write the canonical observation table as a catalog table partitioned by
+    year and bucketed by (variable, lat_bin, lon_bin), the cell clustering of the
+    metric jobs, and return it.
+
+    Reading it, the per-cell windows find their rows already co-located and sorted
+    by cell, so a metric run over a landed table shuffles no grid rows at all.
+    Overwrites the table, so a rerun leaves the same content.
+    """
+    (observations.with_cell_bins(landed)
+     .select(*LANDED_COLUMNS, "lat_bin", "lon_bin", F.year("date").alias("year"))
+     .write.mode("overwrite").partitionBy("year")
+     .bucketBy(buckets, *observations.CELL_CLUSTER).sortBy("lat", "lon", "date")
+     .option("path", path).saveAsTable(name))
+    return landed.sparkSession.table(name)
+
+
 def grid_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the grid as one canonical observation per variable, day and cell and
-    return the written table."""
-    path = scratch_path(spark, "canonical_observations")
-    write_landed(observations.land_grid(tables.read_grid(spark, root)), path)
-    return read_landed(spark, path)
+    return the written table (bucketed by cell for the metric jobs)."""
+    token = uuid.uuid4().hex[:12]
+    name = f"landed_{token}.canonical_observations"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS landed_{token} LOCATION '{scratch_path(spark, 'landed', token)}'")
+    table = write_landed_table(observations.land_grid(tables.read_grid(spark, root)), name,
+                               scratch_path(spark, "landed", token, "canonical_observations"))
+    return table.select(*LANDED_COLUMNS)
 
 
 GRID_LANDING_SQL = q.with_ctes(q.LANDED) + "SELECT * FROM landed"

@@ -138,9 +138,11 @@ def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None,
     (variable, date, lat, lon, value with wrapped longitudes, one row per key), for
     example the one ``grid_landing`` writes partitioned by variable and year.
 
-    No latest-issue choice is repeated: the rows are only clustered by cell for
-    the windows. Filters on ``variable`` and ``year`` prune the table's partitions
-    when it is partitioned that way.
+    No latest-issue choice is repeated. The windows need the rows clustered by
+    cell: a table bucketed by (variable, lat_bin, lon_bin), as
+    ``grid_jobs.write_landed_table`` writes it, already is, so no exchange is
+    planned; any other layout gets one. Filters on ``variable`` and ``year``
+    prune the table's partitions when it is partitioned that way.
     """
     variables = check_variables(variables)
     rows = landed.where(F.col("variable").isin(variables))
@@ -150,11 +152,11 @@ def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None,
             rows = rows.where(F.col("year").between(first.year, year))
         rows = rows.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(dt.date(year, 12, 31))))
         rows = rows.where((F.col("variable") == "precip") | (F.year("date") == year))
+    bins = ["lat_bin", "lon_bin"] if "lat_bin" in rows.columns else []
     rows = (rows.where(regions.scan_filter())
-            .select("variable", "date", "lat", "lon", "value")
+            .select("variable", *bins, "date", "lat", "lon", "value")
             .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
-    rows = observations.with_cell_bins(rows).repartition(*observations.CELL_CLUSTER)
-    cells = metrics.cell_readings(rows, rules)
+    cells = metrics.cell_readings(observations.with_cell_bins(rows), rules)
     if year is not None:
         cells = cells.where(F.year("date") == year)
     return cells

@@ -368,5 +368,33 @@ def test_metrics_from_landed_table_equal_metrics_from_raw_grid(spark, data_dir,
     landed = spark.read.parquet(tmp_out)
     raw = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00").metrics
     again = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00", landed=landed).metrics
-    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, again.collect()))
+    assert_same_metrics(raw, again)
     assert "Window [row_number()" not in again._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucketed_landed_table_needs_no_grid_shuffle(spark, data_dir, tmp_out):
+    import os
+
+    from cropstress.plans import grid_jobs
+    from cropstress.sources import tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    inputs = (tables.read_grid(spark, root), tables.read_shapes(spark, root),
+              tables.read_crop_regions(spark, root), tables.read_crop_seasons(spark, root))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucket_test LOCATION '{tmp_out}/db'")
+    landed = grid_jobs.write_landed_table(observations.land_grid(inputs[0]), "bucket_test.landed",
+                                          f"{tmp_out}/landed", buckets=8)
+    raw = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00").metrics
+    again = regional.regional_weather_metrics(*inputs, 2023, "2024-02-01 06:00:00", landed=landed).metrics
+    assert_same_metrics(raw, again)
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(variable" not in plan
+    spark.sql("DROP TABLE IF EXISTS bucket_test.landed")
+
+
+def assert_same_metrics(a, b):
+    """Same labelled rows; values equal up to summation order."""
+    ra = sorted(tuple(r) for r in a.collect())
+    rb = sorted(tuple(r) for r in b.collect())
+    assert [r[:-1] for r in ra] == [r[:-1] for r in rb]
+    assert [r[-1] for r in ra] == pytest.approx([r[-1] for r in rb], rel=1e-12, abs=1e-12)
