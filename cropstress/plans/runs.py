@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cropstress.operators import quality, warehouse
 from cropstress.plans import regional
 from cropstress.schemas import BUSINESS_KEY, METRIC_COLUMNS, METRIC_HISTORY
+from cropstress.session import path_exists
 from cropstress.sources import export_files
 from cropstress.sources.warehouse import SnapshotTable, max_id, with_new_ids
 
@@ -121,14 +122,6 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     return table.commit(warehouse.keep_latest(combined), [tag])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_regions, crop_seasons,
                    years=range(2020, 2024), run_ts="2024-02-01 06:00:00",
                    countries=regional.catalog.DEFAULT_COUNTRIES) -> DataFrame:

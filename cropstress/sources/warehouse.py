@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstress.operators.ordering import number_rows
+from cropstress.session import path_exists
 from cropstress.schemas import METRIC_COLUMNS, WAREHOUSE_COLUMN_TYPES
 
 
@@ -71,10 +72,9 @@ class SnapshotTable:
         snap = self._snapshot_dir()
         if snap is None:
             return set()
-        try:
-            return {r["tag"] for r in self.spark.read.parquet(f"{snap}/loads").collect()}
-        except Exception:  # a snapshot written without load tags
+        if not path_exists(self.spark, f"{snap}/loads"):
             return set()
+        return {r["tag"] for r in self.spark.read.parquet(f"{snap}/loads").collect()}
 
     def commit(self, df: DataFrame, tags=()) -> DataFrame:
         """Write ``df`` as the table's new content, recording ``tags`` next to the

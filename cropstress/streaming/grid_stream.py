@@ -29,7 +29,7 @@ from cropstress import schemas
 from cropstress.operators import metrics, observations
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.plans.regional import RegionSet
-from cropstress.session import work_dir
+from cropstress.session import path_exists, work_dir
 
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
 CANONICAL_PARTS = ["variable", "year", "month"]
@@ -64,12 +64,6 @@ def _partition_filter(parts: list[dict]) -> F.Column:
     ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 class CanonicalTable:
     """The canonical observation table, partitioned by (variable, year, month)."""
 
@@ -78,7 +72,7 @@ class CanonicalTable:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schemas.LANDED_OBSERVATION)
         return self.spark.read.parquet(self.path).select(*LANDED_COLUMNS)
 
@@ -98,7 +92,7 @@ class CanonicalTable:
         if not touched_parts:
             return []
         touched_days = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
-        if _exists(self.spark, self.path):
+        if path_exists(self.spark, self.path):
             current = self.spark.read.parquet(self.path).where(_partition_filter(touched_parts))
             merged = _latest(current.select(*LANDED_COLUMNS).unionByName(landed))
         else:
@@ -120,10 +114,10 @@ class RegionDayTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        cols = [c.split()[0] for c in self.schema.split(",")]
-        return self.spark.read.parquet(self.path).select(*[c.strip() for c in cols])
+        empty = self.spark.createDataFrame([], self.schema)
+        if not path_exists(self.spark, self.path):
+            return empty
+        return self.spark.read.parquet(self.path).select(*empty.columns)
 
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         if not days:
@@ -131,7 +125,7 @@ class RegionDayTable:
         months = sorted({(d.year, d.month) for d in days})
         parts = [{"year": y, "month": m} for y, m in months]
         fresh = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        if _exists(self.spark, self.path):
+        if path_exists(self.spark, self.path):
             kept = (self.spark.read.parquet(self.path).where(_partition_filter(parts))
                     .where(~F.col("date").isin(days)))
             fresh = kept.unionByName(fresh)
