@@ -29,7 +29,7 @@ from cropstress import schemas
 from cropstress.operators import metrics, observations
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.plans.regional import RegionSet
-from cropstress.session import path_exists, work_dir
+from cropstress.session import materialize, path_exists
 
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
 CANONICAL_PARTS = ["variable", "year", "month"]
@@ -97,8 +97,8 @@ class CanonicalTable:
             merged = _latest(current.select(*LANDED_COLUMNS).unionByName(landed))
         else:
             merged = landed
-        work_dir(self.spark)
-        merged = merged.withColumn("year", F.year("date")).withColumn("month", F.month("date")).checkpoint()
+        merged = materialize(merged.withColumn("year", F.year("date")).withColumn("month", F.month("date")),
+                             "canonical_batch")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*CANONICAL_PARTS).parquet(self.path))
         return touched_days
@@ -129,8 +129,7 @@ class RegionDayTable:
             kept = (self.spark.read.parquet(self.path).where(_partition_filter(parts))
                     .where(~F.col("date").isin(days)))
             fresh = kept.unionByName(fresh)
-        work_dir(self.spark)
-        fresh = fresh.checkpoint()
+        fresh = materialize(fresh, "region_day_batch")
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*METRIC_PARTS).parquet(self.path))
 
