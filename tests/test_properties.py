@@ -1,6 +1,7 @@
 """Properties: the longitude wrap and the cleanup are idempotent; masks do not
 depend on ring direction, start vertex or a closing vertex; shares are ordered and
-bounded; results do not depend on input partitioning."""
+bounded; results do not depend on input partitioning; export lines parse back to
+the rows they were made from."""
 
 from __future__ import annotations
 
@@ -17,6 +18,7 @@ from cropstress import schemas
 from cropstress.functions.geo import normalize_longitude
 from cropstress.operators import catalog, spatial, warehouse
 from cropstress.plans import metric_jobs
+from cropstress.sources import export_files
 from cropstress.sources.shapes import scan_shapes
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -120,3 +122,23 @@ def test_results_ignore_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+labels = st.text(alphabet=st.sampled_from(list("ab |\"\\'\u00f1\u00cd,;\t")), max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(labels, labels, labels, st.one_of(st.none(), st.floats(allow_nan=False,
+                                                                                 allow_infinity=False))),
+                min_size=1, max_size=12))
+def test_export_lines_parse_back_exactly(spark, rows):
+    ts, day = dt.datetime(2024, 2, 1, 6), dt.date(2023, 5, 1)
+    data = [(ts, day, "TMAX", "XA", a, b, c, v) for a, b, c, v in rows]
+    df = spark.createDataFrame(data, schemas.METRIC)
+    lines = df.select(export_files.format_line().alias("line"))
+    numbered = [("f.csv", i + 2, r["line"]) for i, r in enumerate(lines.collect())]
+    header = [("f.csv", 1, export_files.HEADER)]
+    parsed, rejected = export_files.parse_lines(spark.createDataFrame(header + numbered, schemas.METRIC_CSV))
+    assert rejected.count() == 0
+    back = sorted(tuple(r) for r in parsed.select(*schemas.METRIC_COLUMNS).collect())
+    assert back == sorted(tuple(r) for r in df.collect())
