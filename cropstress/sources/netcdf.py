@@ -230,6 +230,15 @@ class Slab:
     stop: int
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path for Python file access; others unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def plan_slabs(paths: list[str], steps_per_slab: int) -> list[Slab]:
     slabs = []
     for path in paths:
@@ -288,7 +297,7 @@ class _GridReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        pattern = self.options["path"]
+        pattern = local_path(self.options["path"])
         paths = sorted(globlib.glob(pattern)) if any(c in pattern for c in "*?[") else [pattern]
         steps = int(self.options.get("stepsPerPartition", 32))
         return [_SlabPartition(s) for s in plan_slabs(paths, steps)]
