@@ -22,7 +22,8 @@ from cropstress.operators.ordering import number_rows
 from cropstress.session import materialize
 
 MIN_WORDS = 50
-DOCUMENT = ["doc_id", TEXT_HASH]
+# Id and text hash in one column: a missing id then joins like any other value.
+DOCUMENT = "document"
 
 
 def _has_word(line: Column) -> Column:
@@ -38,9 +39,9 @@ def _lines(docs: DataFrame) -> DataFrame:
             F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"), F.regexp_count(line, F.lit(WORD)).alias("words")
         ),
     )
-    return docs.select("doc_id", text_hash().alias(TEXT_HASH), F.posexplode(hashed).alias("seq", "line")).select(
-        *DOCUMENT, "seq", "line.*"
-    )
+    return docs.select(
+        F.struct("doc_id", text_hash().alias(TEXT_HASH)).alias(DOCUMENT), F.posexplode(hashed).alias("seq", "line")
+    ).select(DOCUMENT, "seq", "line.*")
 
 
 def _repeated(rows: DataFrame, by: list[str], rank: str) -> DataFrame:
@@ -51,16 +52,16 @@ def _repeated(rows: DataFrame, by: list[str], rank: str) -> DataFrame:
 
 def _long_segments(lines: DataFrame, min_words: int) -> DataFrame:
     """Lines in segments of neighbouring rows that have ``min_words`` words together."""
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("seq")
+    in_order = Window.partitionBy(DOCUMENT).orderBy("seq")
     numbered = lines.withColumn("segment", F.col("seq") - F.row_number().over(in_order))
-    total = F.sum("words").over(Window.partitionBy(*DOCUMENT, "segment"))
+    total = F.sum("words").over(Window.partitionBy(DOCUMENT, "segment"))
     return numbered.withColumn("_total", total).where(F.col("_total") >= min_words).drop("_total")
 
 
 def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """Runs (document, ``start``, ``length``) of neighbouring lines that have ``min_words``
     words, but not without their last line or not without their first."""
-    here = Window.partitionBy(*DOCUMENT, "segment").orderBy("seq")
+    here = Window.partitionBy(DOCUMENT, "segment").orderBy("seq")
 
     def length(words: Column) -> Column:
         def add(state: Column, n: Column) -> Column:
@@ -72,12 +73,12 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
 
     after = F.collect_list("words").over(here.rowsBetween(0, min_words - 1))
     before = F.reverse(F.collect_list("words").over(here.rowsBetween(1 - min_words, 0)))
-    found = lines.select(*DOCUMENT, "seq", length(after).alias("_on"), length(before).alias("_back"))
+    found = lines.select(DOCUMENT, "seq", length(after).alias("_on"), length(before).alias("_back"))
     runs = F.array(
         F.struct(F.col("seq").alias("start"), F.col("_on").alias("length")),
         F.struct((F.col("seq") - F.col("_back") + 1).alias("start"), F.col("_back").alias("length")),
     )
-    return found.select(*DOCUMENT, F.explode(runs).alias("run")).select(*DOCUMENT, "run.*").where("length IS NOT NULL").distinct()
+    return found.select(DOCUMENT, F.explode(runs).alias("run")).select(DOCUMENT, "run.*").where("length IS NOT NULL").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -86,19 +87,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = materialize(_lines(docs), "lines")
     known = _repeated(lines, ["a", "b"], "rank0")
     # a document that comes twice as a whole, id included, is one document
-    lines = lines.join(known, ["a", "b"]).drop("a", "b").dropDuplicates([*DOCUMENT, "seq"])
+    lines = lines.join(known, ["a", "b"]).drop("a", "b").dropDuplicates([DOCUMENT, "seq"])
     lines = materialize(_long_segments(lines, min_words), "ranks")
-    levels = [lines.select(*DOCUMENT, "seq", F.lit(0).alias("level"), F.col("rank0").alias("rank"))]
-    ranked, step = lines.select(*DOCUMENT, "seq", F.col("rank0").alias("rank")), 1
+    levels = [lines.select(DOCUMENT, "seq", F.lit(0).alias("level"), F.col("rank0").alias("rank"))]
+    ranked, step = lines.select(DOCUMENT, "seq", F.col("rank0").alias("rank")), 1
     while 2 * step <= min_words:
         # the rank of the lines that follow the first ``step`` ones, if there is one
-        ahead = Window.partitionBy(*DOCUMENT).orderBy("seq").rangeBetween(step, step)
+        ahead = Window.partitionBy(DOCUMENT).orderBy("seq").rangeBetween(step, step)
         pairs = ranked.withColumn("next", F.max("rank").over(ahead)).where("next IS NOT NULL")
         pairs = materialize(pairs, "pairs")
         double = _repeated(pairs, ["rank", "next"], "double")
-        ranked = pairs.join(double, ["rank", "next"]).select(*DOCUMENT, "seq", F.col("double").alias("rank"))
+        ranked = pairs.join(double, ["rank", "next"]).select(DOCUMENT, "seq", F.col("double").alias("rank"))
         ranked, step = materialize(ranked, "ranks"), 2 * step
-        levels.append(ranked.select(*DOCUMENT, "seq", F.lit(len(levels)).alias("level"), "rank"))
+        levels.append(ranked.select(DOCUMENT, "seq", F.lit(len(levels)).alias("level"), "rank"))
     ranks = levels[0]
     for level in levels[1:]:
         ranks = ranks.unionByName(level)
@@ -106,16 +107,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # 2^level lines from the start and 2^level lines up to the end cover a run
     level = F.floor(F.log2(F.col("length") + F.lit(0.5))).cast("int")
     runs = _shortest_runs(lines, min_words).withColumn("level", level)
-    runs = runs.withColumn("seq", F.col("start")).join(ranks.withColumnRenamed("rank", "head"), [*DOCUMENT, "seq", "level"])
+    runs = runs.withColumn("seq", F.col("start")).join(ranks.withColumnRenamed("rank", "head"), [DOCUMENT, "seq", "level"])
     tail = F.col("start") + F.col("length") - F.pow(F.lit(2), F.col("level")).cast("int")
-    runs = runs.withColumn("seq", tail).join(ranks.withColumnRenamed("rank", "tail"), [*DOCUMENT, "seq", "level"])
-    runs = runs.select("head", "tail", "length", F.struct(*DOCUMENT, "start").alias("at"))
+    runs = runs.withColumn("seq", tail).join(ranks.withColumnRenamed("rank", "tail"), [DOCUMENT, "seq", "level"])
+    runs = runs.select("head", "tail", "length", F.struct(DOCUMENT, "start").alias("at"))
     interval = ["head", "tail", "length"]
     first = runs.groupBy(*interval).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     later = runs.join(first, interval).where("at > first")
     places = F.explode(F.sequence(F.col("at.start"), F.col("at.start") + F.col("length") - 1))
-    removed = later.select("at.doc_id", F.col("at")[TEXT_HASH].alias(TEXT_HASH), places.alias("seq"))
-    return removed.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("seq")).alias("removed"))
+    removed = later.select(f"at.{DOCUMENT}", places.alias("seq"))
+    lists = removed.groupBy(DOCUMENT).agg(F.array_sort(F.collect_set("seq")).alias("removed"))
+    return lists.select(f"{DOCUMENT}.*", "removed")
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
