@@ -23,7 +23,7 @@ SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
 SHARE, REPEATS = 1.5, 2
 
 # Documents lined up in one task.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 def _repeating(values: tuple, rank: Column) -> Column:
@@ -46,7 +46,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     before, onward = by_limit.rowsBetween(Window.unboundedPreceding, -1), by_limit.rowsBetween(0, Window.unboundedFollowing)
     left = SHARE * F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0))
     levelled = ranked.withColumn("_level", left / F.sum("weight").over(onward))
-    level = F.min(F.when(F.col("_level") <= limit / F.col("weight"), F.col("_level"))).over(everything)
+    # counting more sources as limited than are makes the level too low
+    level = F.max(F.when(F.col("_level") <= limit / F.col("weight"), F.col("_level"))).over(everything)
     target = F.least(limit.cast("double"), F.coalesce(level * F.col("weight"), limit.cast("double")))
     return levelled.select("source", "source_size", "rank", target.alias("target"))
 
