@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,8 +12,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-# Bytes of text hashed at a time, which bounds the working memory.
-CHUNK = 1 << 20
+# Bytes of text hashed at a time, and texts whose shingles are made at a time: together
+# they bound the working memory.
+CHUNK, GROUP = 1 << 20, 512
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,6 +74,13 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets)
 
 
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of GROUP rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, GROUP):
+            yield batch.slice(at, GROUP)
+
+
 def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of ``width`` words of every text, sorted within each text,
     and where each text's shingles start (with the total at the end). A text of fewer

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cropstress.llm.documents import TEXT_HASH, same_document, text_hash
 from cropstress.llm.near_groups import components, pair_units, spanning_links, whole_units
-from cropstress.llm.shingles import mix, shingle_sets
+from cropstress.llm.shingles import groups, mix, shingle_sets
 from cropstress.session import materialize
 
 SHINGLE_WORDS = 5
@@ -68,7 +68,7 @@ def _signatures(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in groups(batches):
         flat, starts = shingle_sets(batch.column("text"), SHINGLE_WORDS)
         sizes = np.diff(starts)
         full = np.flatnonzero(sizes)
@@ -139,7 +139,7 @@ def _candidate_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in groups(batches):
         flat, starts = shingle_sets(batch.column("text"), SHINGLE_WORDS)
         sets = pa.array([flat[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
         rest = batch.drop_columns(["text"])
