@@ -134,9 +134,9 @@ def fail_on_gaps(stats: DataFrame) -> DataFrame:
         F.lit("missing day in the series of "), F.col("location"), F.lit("/"),
         F.col("sub_location"), F.lit(" "), F.col("variable"),
     )
-    return stats.withColumn(
-        "mean_value", F.when(days < span, F.raise_error(message)).otherwise(F.col("mean_value"))
-    )
+    # a filter holds whichever columns are read later
+    checked = stats.withColumn("_gap", F.when(days < span, message))
+    return checked.where(F.when(F.col("_gap").isNotNull(), F.raise_error("_gap").cast("boolean")).otherwise(True)).drop("_gap")
 
 
 def fill_gaps(stats: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def in_season_metrics(history: DataFrame, seasons: DataFrame) -> DataFrame:
 def truncate_to_second(col) -> F.Column:
     """A TIMESTAMP_NTZ with any fraction of a second dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19).cast("timestamp_ntz")
 
 
 def export_projection(history: DataFrame) -> DataFrame:

@@ -52,12 +52,13 @@ def clean(table: SnapshotTable) -> DataFrame:
 
 def refresh_warehouse(table: SnapshotTable, grid, shape_files, crop_regions, crop_seasons,
                       year: int = regional.DEFAULT_YEAR, run_ts="2024-02-01 06:00:00",
-                      countries=regional.catalog.DEFAULT_COUNTRIES) -> DataFrame:
-    """Compute a year's metrics and refresh the warehouse with them; a rerun with
-    the same stamp replaces the older values rather than adding rows."""
+                      countries=regional.catalog.DEFAULT_COUNTRIES, job_id: str | None = None) -> DataFrame:
+    """Compute a year's metrics and refresh the warehouse with them; a rerun replaces
+    older values rather than adding rows. ``job_id`` names one run of the job: a restart
+    that passes it again finds its load applied and leaves the table as it is."""
     run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
                                             countries)
-    return refresh(table, run.metrics, tag=f"metrics:{year}:{run_ts}")
+    return refresh(table, run.metrics, tag=job_id and f"job:{job_id}")
 
 
 def load_export_files(table: SnapshotTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -95,18 +96,18 @@ def check_inputs(grid: DataFrame, year: int, variables=regional.VARIABLES) -> Da
 
 def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files, crop_regions,
                        crop_seasons, year: int = regional.DEFAULT_YEAR, run_ts="2024-02-01 06:00:00",
-                       countries=regional.catalog.DEFAULT_COUNTRIES) -> DataFrame:
+                       countries=regional.catalog.DEFAULT_COUNTRIES, job_id: str | None = None) -> DataFrame:
     """The yearly run: check inputs, compute the metrics, write them as one pipe
     export file (with a report of catalogue rows lacking a usable shape next to
     it), read it back, append it with new ids and clean.
 
-    The export goes to ``export_dir/<year>-<stamp>``; the load is tagged with the
-    run, so a restart after a stop does not append the export twice.
+    The export goes to ``export_dir/<year>-<stamp>``. A restart that passes the same
+    ``job_id`` does not append the export twice; any other run replaces older values.
     """
     check_inputs(grid, year)
-    tag = f"export:{year}:{run_ts}"
-    if tag in table.loads():
-        log.info("export %s already loaded", tag)
+    tags = [f"job:{job_id}"] if job_id else []
+    if tags and tags[0] in table.loads():
+        log.info("job %s already loaded", job_id)
         return table.read()
     run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
                                             countries)
@@ -119,7 +120,7 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("overwrite").parquet(f"{path}_rejected")
     combined = append_with_ids(table.read(), rows)
-    return table.commit(warehouse.keep_latest(combined), [tag])
+    return table.commit(warehouse.keep_latest(combined), tags)
 
 
 def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_regions, crop_seasons,
@@ -128,17 +129,23 @@ def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_region
     """The metric table of every year in ``years`` under one run stamp, written as
     one partition per year below ``out``.
 
-    A year whose partition holds a commit marker is skipped, so a restart after a
-    stop resumes with the unfinished years and ends with the same output. Regions
+    A year finished under the same stamp and countries is skipped, so a restart after a
+    stop resumes with the unfinished years and ends with the same output; any other
+    year is written anew. Regions
     and masks are resolved once for all years.
     """
     regions = regional.build_regions(shape_files, crop_regions, countries)
     for year in years:
         part = f"{out.rstrip('/')}/year={year}"
-        if path_exists(spark, f"{part}/_SUCCESS"):
+        record, settings = f"{out.rstrip('/')}/_runs/year={year}", f"{run_ts} {' '.join(sorted(countries))}"
+        if path_exists(spark, record) and spark.read.schema("value STRING").text(record).where(F.col("value") == settings).count():
             log.info("year %s already written", year)
             continue
         run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year,
                                                 run_ts, countries, regions=regions)
-        run.metrics.write.mode("overwrite").parquet(part)
+        # until the year is whole, its record names no settings
+        for value, write in (("", True), (settings, False)):
+            spark.createDataFrame([(value,)], "value STRING").write.mode("overwrite").text(record)
+            if write:
+                run.metrics.write.mode("overwrite").parquet(part)
     return spark.read.parquet(out).select(*METRIC_COLUMNS)

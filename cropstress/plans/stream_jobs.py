@@ -1,7 +1,7 @@
 """Streaming queries over a folder of input tables, one function per query.
 
-The grid and export tables are read as file streams (each Parquet file a
-micro-batch) and applied with the streaming jobs; the maintained table is written
+The grid and export tables, each a file or a folder of files, are read as file
+streams (each Parquet file a micro-batch) and applied with the streaming jobs; the maintained table is written
 below the session's shared work folder and returned. The ``*_SQL`` constants
 state the final tables in plain SQL, for tests.
 """
@@ -20,6 +20,12 @@ from cropstress.sources.warehouse import SnapshotTable
 from cropstress.streaming import grid_stream, warehouse_stream
 
 
+def _table_path(root: str, name: str) -> str:
+    """A table's path as a pattern: a file stream takes a single file only from a pattern,
+    and a pattern also stands for a folder of files."""
+    return f"{root}/{{{name}.parquet}}"
+
+
 def _run_grid(spark: SparkSession, root: str, temperature: bool, precip: bool):
     base = scratch_path(spark, "streams", uuid.uuid4().hex)
     canonical = grid_stream.CanonicalTable(spark, f"{base}/canonical")
@@ -28,7 +34,7 @@ def _run_grid(spark: SparkSession, root: str, temperature: bool, precip: bool):
                   if temperature else None)
     precip_table = (grid_stream.RegionDayTable(spark, f"{base}/precip", grid_stream.PRECIP_SCHEMA)
                     if precip else None)
-    stream = grid_stream.grid_file_stream(spark, root, glob="grid_obs.parquet")
+    stream = grid_stream.grid_file_stream(spark, _table_path(root, "grid_obs"))
     apply = grid_stream.apply_grid_batch(canonical, regions, temp_table, precip_table)
     grid_stream.run_grid_stream(stream, f"{base}/checkpoint", apply)
     return canonical, temp_table, precip_table
@@ -83,7 +89,7 @@ def stream_warehouse_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streams", uuid.uuid4().hex)
     table = SnapshotTable(spark, f"stream_{uuid.uuid4().hex[:12]}.weather", f"{base}/warehouse",
                           tables.read_history(spark, root))
-    stream = warehouse_stream.line_stream(spark, root, glob="metric_csv.parquet")
+    stream = warehouse_stream.line_stream(spark, _table_path(root, "metric_csv"))
     apply = warehouse_stream.apply_export_batch(table, f"{base}/quarantine")
     warehouse_stream.run_export_stream(stream, f"{base}/checkpoint", apply)
     return table.read()

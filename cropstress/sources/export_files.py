@@ -25,11 +25,11 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 # One field: quoted (inner quotes doubled) or a run without pipes and quotes.
 _FIELD = r'"(?:[^"]|"")*+"|[^|"]*+'
-_LINE = rf"^(?:{_FIELD})(?:\|(?:{_FIELD}))*+$"
+_LINE = rf"^(?:{_FIELD})(?:\|(?:{_FIELD}))*+\z"
 _FIELDS = rf"(?:^|\|)({_FIELD})"
-_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def quote_field(col) -> F.Column:
@@ -43,7 +43,8 @@ def format_line(ts="ts", date="date", value="value") -> F.Column:
     """One export line from the eight metric columns."""
     return F.concat_ws(
         "|",
-        F.date_format(ts, TS_FORMAT),
+        # a stamp has no zone, so it is cut as text rather than formatted in the session's zone
+        F.substring(F.col(ts).cast("timestamp_ntz").cast("string"), 1, 19),
         F.date_format(date, DATE_FORMAT),
         *[quote_field(c) for c in LABELS],
         F.coalesce(F.col(value).cast("string"), F.lit("")),

@@ -27,7 +27,7 @@ def scan_shapes(shape_files: DataFrame) -> DataFrame:
     require_columns(shape_files, ["file_name", "body"], "shape_files")
     country = F.col("country") if "country" in shape_files.columns else F.lit(None).cast("string")
     parsed = F.from_json("body", schemas.SHAPE_ENTRY, {"mode": "PERMISSIVE"})
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    is_array = F.col("body").rlike(r"\A\s*\[")
     well_formed = (
         is_array & parsed.isNotNull() & ~F.exists(parsed, lambda e: e.isNull())
     )

@@ -76,12 +76,14 @@ class SnapshotTable:
             return set()
         return {r["tag"] for r in self.spark.read.parquet(f"{snap}/loads").collect()}
 
-    def commit(self, df: DataFrame, tags=()) -> DataFrame:
+    def commit(self, df: DataFrame, tags=(), replacing: str | None = None) -> DataFrame:
         """Write ``df`` as the table's new content, recording ``tags`` next to the
-        tags already applied, and swap the table to it."""
+        tags already applied (without those that start with ``replacing``), and swap
+        the table to it."""
         snap = f"{self.root}/snapshot-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{snap}/data")
-        all_tags = sorted(self.loads() | set(tags))
+        earlier = {t for t in self.loads() if replacing is None or not t.startswith(replacing)}
+        all_tags = sorted(earlier | set(tags))
         self.spark.createDataFrame([(t,) for t in all_tags], "tag STRING").coalesce(1).write.parquet(
             f"{snap}/loads")
         if self.exists():

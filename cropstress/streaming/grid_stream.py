@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cropstress import schemas
 from cropstress.operators import metrics, observations
@@ -64,6 +65,14 @@ def _partition_filter(parts: list[dict]) -> F.Column:
     ])
 
 
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table partitioned by month, read with its declared schema: a first write that
+    was stopped leaves a folder without files, which is an empty table."""
+    declared = spark.createDataFrame([], schema).schema
+    return spark.read.schema(T.StructType([*declared, T.StructField("year", T.IntegerType()),
+                                           T.StructField("month", T.IntegerType())])).parquet(path)
+
+
 class CanonicalTable:
     """The canonical observation table, partitioned by (variable, year, month)."""
 
@@ -74,12 +83,12 @@ class CanonicalTable:
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schemas.LANDED_OBSERVATION)
-        return self.spark.read.parquet(self.path).select(*LANDED_COLUMNS)
+        return _stored(self.spark, self.path, schemas.LANDED_OBSERVATION).select(*LANDED_COLUMNS)
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows dated in [first, last], reading only the months that hold them."""
         lo, hi = first.year * 12 + first.month, last.year * 12 + last.month
-        table = self.spark.read.parquet(self.path)
+        table = _stored(self.spark, self.path, schemas.LANDED_OBSERVATION)
         return (table.where((F.col("year") * 12 + F.col("month")).between(lo, hi))
                 .where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
                 .select(*LANDED_COLUMNS))
@@ -93,7 +102,7 @@ class CanonicalTable:
             return []
         touched_days = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
         if path_exists(self.spark, self.path):
-            current = self.spark.read.parquet(self.path).where(_partition_filter(touched_parts))
+            current = _stored(self.spark, self.path, schemas.LANDED_OBSERVATION).where(_partition_filter(touched_parts))
             merged = _latest(current.select(*LANDED_COLUMNS).unionByName(landed))
         else:
             merged = landed
@@ -117,7 +126,7 @@ class RegionDayTable:
         empty = self.spark.createDataFrame([], self.schema)
         if not path_exists(self.spark, self.path):
             return empty
-        return self.spark.read.parquet(self.path).select(*empty.columns)
+        return _stored(self.spark, self.path, self.schema).select(*empty.columns)
 
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         if not days:
@@ -126,7 +135,7 @@ class RegionDayTable:
         parts = [{"year": y, "month": m} for y, m in months]
         fresh = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
         if path_exists(self.spark, self.path):
-            kept = (self.spark.read.parquet(self.path).where(_partition_filter(parts))
+            kept = (_stored(self.spark, self.path, self.schema).where(_partition_filter(parts))
                     .where(~F.col("date").isin(days)))
             fresh = kept.unionByName(fresh)
         fresh = materialize(fresh, "region_day_batch")

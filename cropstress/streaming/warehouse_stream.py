@@ -1,12 +1,12 @@
 """Structured Streaming job that applies arriving metric export files to the
 warehouse and keeps it clean.
 
-Lines arrive as ``(file_name, line_no, line)`` rows. Each micro-batch takes the
-files it holds in file-name order, skips files the warehouse already holds (the
-snapshot records applied files), parses the lines, appends the rows under ids
-that increase in (file_name, line_no) order above every stored id, quarantines
-rejected lines, removes superseded rows, and swaps the table in one commit. A
-batch replayed after a stop therefore applies each file once.
+Lines arrive as ``(file_name, line_no, line)`` rows; a file's lines may arrive in
+several batches. Each micro-batch parses its lines, appends the rows under ids that
+increase in (file_name, line_no) order above every stored id, quarantines rejected
+lines, removes superseded rows, and swaps the table in one commit. The snapshot
+records the stream's last applied batch, so a batch replayed after a stop is applied
+once.
 """
 
 from __future__ import annotations
@@ -30,20 +30,19 @@ def line_stream(spark: SparkSession, path: str, glob: str | None = None, files_p
     return reader.parquet(path)
 
 
-def apply_export_batch(table: SnapshotTable, quarantine_path: str):
-    """The ``foreachBatch`` function of the warehouse stream."""
+def apply_export_batch(table: SnapshotTable, quarantine_path: str, stream_id: str = "exports"):
+    """The ``foreachBatch`` function of the warehouse stream. ``stream_id`` names the
+    stream whose batches are numbered: a stream with a new checkpoint needs a new one."""
+    prefix = f"batch:{stream_id}:"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        done = {t.split(":", 1)[1] for t in table.loads() if t.startswith("file:")}
-        files = sorted(r["file_name"] for r in batch.select("file_name").distinct().collect())
-        files = [f for f in files if f not in done]
-        if not files:
+        applied = [int(t.removeprefix(prefix)) for t in table.loads() if t.startswith(prefix)]
+        if applied and epoch_id <= max(applied):
             return
-        lines = batch.where(F.col("file_name").isin(files))
-        rows, rejected = export_files.parse_lines(lines)
+        rows, rejected = export_files.parse_lines(batch)
         rejected.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(quarantine_path)
         combined = append_with_ids(table.read(), rows, ["file_name", "line_no"])
-        table.commit(warehouse.keep_latest(combined), [f"file:{f}" for f in files])
+        table.commit(warehouse.keep_latest(combined), [f"{prefix}{epoch_id}"], replacing=prefix)
 
     return apply
 

@@ -28,10 +28,10 @@ def rows_of(df, cols):
 
 def test_annual_run_restart_does_not_append_twice(spark, root, tmp_path):
     table = SnapshotTable(spark, "annual_test.weather", str(tmp_path / "wh"), tables.read_history(spark, root))
-    first = runs.annual_refresh_run(table, str(tmp_path / "exports"), *inputs(spark, root))
+    first = runs.annual_refresh_run(table, str(tmp_path / "exports"), *inputs(spark, root), job_id="a")
     expected = rows_of(first, first.columns)
     again = runs.annual_refresh_run(SnapshotTable(spark, "annual_test.weather", str(tmp_path / "wh")),
-                                    str(tmp_path / "exports"), *inputs(spark, root))
+                                    str(tmp_path / "exports"), *inputs(spark, root), job_id="a")
     assert rows_of(again, again.columns) == expected
     assert os.path.isdir(tmp_path / "exports" / "2023-2024-02-01T060000")
     spark.sql("DROP TABLE IF EXISTS annual_test.weather")

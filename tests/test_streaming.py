@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cropstress.operators import metrics, observations, warehouse
-from cropstress.plans import metric_jobs, regional, runs
+from cropstress.plans import metric_jobs, regional, runs, stream_jobs
 from cropstress.sources import export_files, tables
 from cropstress.sources.warehouse import SnapshotTable
 from cropstress.streaming import grid_stream, warehouse_stream
@@ -117,9 +117,9 @@ def test_warehouse_stream_applies_each_file_once(spark, root, tmp_path):
     for p in paths[1:]:
         os.link(p, source / os.path.basename(p))
     warehouse_stream.run_export_stream(warehouse_stream.line_stream(spark, str(source)), checkpoint, apply)
-    # replaying a batch whose files are already applied changes nothing
+    # replaying a batch that is already applied changes nothing
     before = table.read().count()
-    apply(tables.read_metric_csv(spark, root), 99)
+    apply(tables.read_metric_csv(spark, root), 0)
     assert table.read().count() == before
 
     rows, _ = export_files.parse_lines(tables.read_metric_csv(spark, root))
@@ -133,10 +133,41 @@ def test_refresh_twice_gives_same_rows(spark, root, tmp_path):
     inputs = (tables.read_grid(spark, root), tables.read_shapes(spark, root),
               tables.read_crop_regions(spark, root), tables.read_crop_seasons(spark, root))
     table = SnapshotTable(spark, "refresh_test.weather", str(tmp_path / "wh"), tables.read_history(spark, root))
-    first = runs.refresh_warehouse(table, *inputs)
+    first = runs.refresh_warehouse(table, *inputs, job_id="january")
     cols = [c for c in first.columns if c != "id"]
     a = rows_of(first, cols)
     again = SnapshotTable(spark, "refresh_test.weather", str(tmp_path / "wh"))
-    # the same load is recognised and not applied twice
+    # a restart of the same job is recognised and not applied twice
+    assert runs.refresh_warehouse(again, *inputs, job_id="january").agg({"id": "max"}).first() == first.agg({"id": "max"}).first()
+    # a new run over the same grid replaces its rows and ends with the same values
     assert rows_of(runs.refresh_warehouse(again, *inputs), cols) == a
     spark.sql("DROP TABLE IF EXISTS refresh_test.weather")
+
+
+def test_one_country_after_another_keeps_both(spark, root, tmp_path):
+    inputs = (tables.read_grid(spark, root), tables.read_shapes(spark, root),
+              tables.read_crop_regions(spark, root), tables.read_crop_seasons(spark, root))
+    table = SnapshotTable(spark, "countries_test.weather", str(tmp_path / "wh"), tables.read_history(spark, root).limit(0))
+    cols = ["date", "type", "location", "sub_location", "crop", "value"]
+    alone = [rows_of(regional.regional_weather_metrics(*inputs, countries=[c]).metrics, cols) for c in ("XB", "XA")]
+    runs.refresh_warehouse(table, *inputs, countries=["XB"])
+    both = runs.refresh_warehouse(table, *inputs, countries=["XA"])
+    assert alone[1] and rows_of(both, cols) == sorted(alone[0] + alone[1])
+    spark.sql("DROP TABLE IF EXISTS countries_test.weather")
+
+
+def test_a_table_in_a_folder_streams_like_one_file(spark, root, tmp_path):
+    whole = spark.read.parquet(f"{root}/metric_csv.parquet")
+    # every export file is cut over several parts
+    whole.repartition(3).write.parquet(f"{tmp_path}/metric_csv.parquet")
+    os.symlink(os.path.join(root, "metric_history.parquet"), tmp_path / "metric_history.parquet")
+    spark.read.parquet(f"{root}/grid_obs.parquet").repartition(2).write.parquet(f"{tmp_path}/grid_obs.parquet")
+    cols = ["ts", "date", "type", "location", "sub_location", "sub_sub_location", "crop"]
+    keys = lambda df: set(rows_of(df, cols))
+    assert keys(stream_jobs.stream_warehouse_upsert(spark, str(tmp_path))) == keys(stream_jobs.stream_warehouse_upsert(spark, root))
+    assert stream_jobs.stream_grid_latest(spark, str(tmp_path)).count() == stream_jobs.stream_grid_latest(spark, root).count() > 0
+
+
+def test_a_stopped_first_write_leaves_an_empty_table(spark, tmp_path):
+    (tmp_path / "canonical").mkdir()
+    assert grid_stream.CanonicalTable(spark, str(tmp_path / "canonical")).read().count() == 0
