@@ -136,7 +136,7 @@ def fail_on_gaps(stats: DataFrame) -> DataFrame:
     )
     # a filter holds whichever columns are read later
     checked = stats.withColumn("_gap", F.when(days < span, message))
-    return checked.where(F.when(F.col("_gap").isNotNull(), F.raise_error("_gap").cast("boolean")).otherwise(True)).drop("_gap")
+    return checked.where(F.when(F.col("_gap").isNotNull(), F.raise_error(F.col("_gap")).cast("boolean")).otherwise(True)).drop("_gap")
 
 
 def fill_gaps(stats: DataFrame) -> DataFrame:
