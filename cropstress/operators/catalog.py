@@ -46,6 +46,17 @@ def first_matches(entries: DataFrame) -> DataFrame:
     )
 
 
+def require_shape_documents(shape_files: DataFrame, crop_regions: DataFrame, countries=DEFAULT_COUNTRIES) -> None:
+    """Fail when a selected country of the catalogue has no shape document. Checked at
+    once, since a lazy check vanishes from plans that do not read its column."""
+    wanted = selected_regions(crop_regions, countries).select("location").distinct()
+    files = shape_files.select("file_name")
+    missing = wanted.join(files, shape_file_name(F.col("location")) == F.col("file_name"), "left_anti")
+    first = missing.agg(F.min("location")).first()[0]
+    if first is not None:
+        raise ValueError(f"no shape document for country {first}")
+
+
 def polygon_lookup(entries: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
                    countries=DEFAULT_COUNTRIES) -> DataFrame:
     """Each selected region's first matching ring from its country's document.
@@ -58,16 +69,13 @@ def polygon_lookup(entries: DataFrame, shape_files: DataFrame, crop_regions: Dat
     regions = selected_regions(crop_regions, countries).withColumn(
         "file_name", shape_file_name(F.col("location"))
     )
-    files = shape_files.select("file_name", F.lit(True).alias("_has_file")).distinct()
+    require_shape_documents(shape_files, crop_regions, countries)
     matched = first_matches(entries)
     empty_ring = F.array().cast("array<array<double>>")
     return (
-        regions.join(files, "file_name", "left")
-        .join(matched, ["file_name", "location", "sub_location"], "left")
+        regions.join(matched, ["file_name", "location", "sub_location"], "left")
         .select(
-            F.when(F.col("_has_file").isNull(),
-                   F.raise_error(F.concat(F.lit("no shape document for country "), F.col("location"))))
-            .otherwise(F.col("location")).alias("location"),
+            "location",
             "sub_location",
             F.col("ordinal").cast("int").alias("ordinal"),
             F.coalesce(F.col("coordinates"), empty_ring).alias("coordinates"),

@@ -72,13 +72,15 @@ def stress_conditions(rules: StressRules = DEFAULT_RULES) -> dict:
     }
 
 
-def cell_readings(observations: DataFrame, rules: StressRules = DEFAULT_RULES) -> DataFrame:
+def cell_readings(observations: DataFrame, rules: StressRules = DEFAULT_RULES, variables=None) -> DataFrame:
     """Per landed observation: the value as the metrics read it and the
     precipitation window totals.
 
     ``reading`` is the value with missing read as 0 (and precipitation clamped at
     0); ``present`` says whether a value was observed. ``sum_dry`` and
     ``sum_flood`` are full-window totals, null when a day of the window lacks a row.
+    Only precipitation goes through the windows. ``variables`` names those that
+    ``observations`` can hold, when known, so that no empty branch is planned.
     """
     obs = timeseries.with_day(observations)
     bins = ["lat_bin", "lon_bin"] if "lat_bin" in obs.columns else []
@@ -87,12 +89,19 @@ def cell_readings(observations: DataFrame, rules: StressRules = DEFAULT_RULES) -
         reading("variable", "value").alias("reading"),
         (~is_missing("value")).alias("present"),
     )
-    is_precip = F.col("variable") == "precip"
-    return cells.select(
+    rain = cells.where(F.col("variable") == "precip").select(
         "*",
-        F.when(is_precip, timeseries.full_window_sum("reading", cells, rules.dry_days)).alias("sum_dry"),
-        F.when(is_precip, timeseries.full_window_sum("reading", cells, rules.flood_days)).alias("sum_flood"),
+        timeseries.full_window_sum("reading", cells, rules.dry_days).alias("sum_dry"),
+        timeseries.full_window_sum("reading", cells, rules.flood_days).alias("sum_flood"),
     )
+    nothing = F.lit(None).cast("double")
+    others = cells.where(F.col("variable") != "precip").select(
+        "*", nothing.alias("sum_dry"), nothing.alias("sum_flood"))
+    if variables is None:
+        return others.unionByName(rain)
+    if "precip" not in variables:
+        return others
+    return rain if set(variables) == {"precip"} else others.unionByName(rain)
 
 
 def region_day_stats(cells: DataFrame, masks: DataFrame, counts: DataFrame,

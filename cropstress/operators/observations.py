@@ -80,6 +80,7 @@ def land_grid(
     start: dt.date | None = None,
     end: dt.date | None = None,
     cells: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Canonical observations: one row per (variable, date, lat, lon).
 
@@ -87,6 +88,7 @@ def land_grid(
     among rows of one issue the greatest value wins and missing values lose, then
     the greatest file name. NaN becomes null. Exact repeats count once.
 
+    ``partitions`` sets how many partitions the rows are shuffled into.
     ``variables``, ``start``/``end`` and ``cells`` (a DataFrame of wrapped
     ``lat, lon``, broadcast by the caller when small) cut the input before the
     shuffle. The output is hash-clustered by (variable, lat_bin, lon_bin) and
@@ -107,7 +109,8 @@ def land_grid(
     )
     if cells is not None:
         rows = rows.join(cells, ["lat", "lon"], "left_semi")
-    rows = with_cell_bins(rows).repartition(*CELL_CLUSTER)
+    rows = with_cell_bins(rows)
+    rows = rows.repartition(partitions, *CELL_CLUSTER) if partitions else rows.repartition(*CELL_CLUSTER)
     order = Window.partitionBy(*CELL_KEY, "day").orderBy(
         F.col("issued_at").desc_nulls_last(),
         F.col("value").isNotNull().desc(),

@@ -13,14 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstress.functions.values import reading
-from cropstress.operators import observations, quality, timeseries
+from cropstress.operators import metrics, observations, quality, timeseries
 from cropstress.operators.metrics import DEFAULT_RULES
 from cropstress.plans import sql_fragments as q
-from cropstress.plans.regional import DEFAULT_YEAR, year_window
+from cropstress.plans.regional import DEFAULT_YEAR
 from cropstress.session import scratch_path
 from cropstress.sources import tables
 
+# Raw grid rows (about 200 MB in memory) behind one bucket of the landed table.
+ROWS_PER_BUCKET = 2_000_000
+
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
 
 
@@ -35,17 +37,20 @@ def write_landed(landed: DataFrame, path: str) -> None:
      .partitionBy("variable", "year").parquet(path))
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+def bucket_count(grid: DataFrame) -> int:
+    """Buckets for the landed table of ``grid``: one per ROWS_PER_BUCKET raw rows, and at
+    least one per core, so that the tasks of later jobs grow with the data."""
+    return max(grid.sparkSession.sparkContext.defaultParallelism, -(-grid.count() // ROWS_PER_BUCKET))
 
 
-def write_landed_table(landed: DataFrame, name: str, path: str, buckets: int = 64) -> DataFrame:
+def write_landed_table(landed: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
     """Write the canonical observation table as a catalog table partitioned by
     year and bucketed by (variable, lat_bin, lon_bin), the cell clustering of the
     metric jobs, and return it.
 
     Reading it, the per-cell windows find their rows already co-located and sorted
-    by cell, so a metric run over a landed table shuffles no grid rows at all.
+    by cell, so a metric run over a landed table shuffles no grid rows at all. Land the
+    grid in as many ``partitions`` as ``buckets``: each task then writes one file a year.
     Overwrites the table, so a rerun leaves the same content.
     """
     (observations.with_cell_bins(landed)
@@ -62,8 +67,10 @@ def grid_landing(spark: SparkSession, root: str) -> DataFrame:
     token = uuid.uuid4().hex[:12]
     name = f"landed_{token}.canonical_observations"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS landed_{token} LOCATION '{scratch_path(spark, 'landed', token)}'")
-    table = write_landed_table(observations.land_grid(tables.read_grid(spark, root)), name,
-                               scratch_path(spark, "landed", token, "canonical_observations"))
+    grid = tables.read_grid(spark, root)
+    buckets = bucket_count(grid)
+    table = write_landed_table(observations.land_grid(grid, partitions=buckets), name,
+                               scratch_path(spark, "landed", token, "canonical_observations"), buckets)
     return table.select(*LANDED_COLUMNS)
 
 
@@ -169,19 +176,17 @@ WINDOW w40 AS (PARTITION BY lat, lon ORDER BY date RANGE BETWEEN INTERVAL 39 DAY
 
 def target_year_filter(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Observations of the target year; precipitation windows still see the year
-    before."""
-    variables = ["tmax", "tmin", "precip"]
-    grid = year_window(tables.read_grid(spark, root), year, variables, DEFAULT_RULES)
-    landed = observations.land_grid(grid)
-    precip = F.col("variable") == "precip"
-    read = landed.select("variable", "lat_bin", "lon_bin", "day", "date", "lat", "lon",
-                         reading("variable", "value").alias("value"))
+    before. Every variable of the grid is kept."""
+    first = dt.date(year, 1, 1)
+    lookback = first - dt.timedelta(days=DEFAULT_RULES.lookback_days)
+    start = F.when(F.col("variable") == "precip", observations.ntz(lookback)).otherwise(observations.ntz(first))
+    grid = tables.read_grid(spark, root).where(
+        (F.col("time") >= observations.ntz(lookback)) & (F.col("time") < observations.ntz(dt.date(year + 1, 1, 1)))
+        & (F.col("time") >= start))
+    cells = metrics.cell_readings(observations.land_grid(grid))
     return (
-        read.select(
-            "variable", "date", "lat", "lon", "value",
-            F.when(precip, timeseries.full_window_sum("value", read, 40)).alias("sum_40"),
-            F.when(precip, timeseries.full_window_sum("value", read, 10)).alias("sum_10"),
-        )
+        cells.select("variable", "date", "lat", "lon", F.col("reading").alias("value"),
+                     F.col("sum_dry").alias("sum_40"), F.col("sum_flood").alias("sum_10"))
         .where((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") <= F.lit(dt.date(year, 12, 31))))
     )
 

@@ -9,12 +9,15 @@ over views named like the tables, for tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstress.operators import catalog, metrics, observations, spatial, timeseries
 from cropstress.plans import regional
 from cropstress.plans import sql_fragments as q
+from cropstress.session import scratch_path
 from cropstress.sources import tables
 
 YEAR = regional.DEFAULT_YEAR
@@ -31,16 +34,18 @@ def _stats(spark: SparkSession, root: str, variables, year=YEAR) -> DataFrame:
     return regional.region_stats(tables.read_grid(spark, root), load_regions(spark, root), year, variables)
 
 
-def _measures(spark: SparkSession, root: str, variables) -> DataFrame:
+def metric_run(spark: SparkSession, root: str, variables=regional.VARIABLES) -> regional.MetricRun:
+    """The target year's run over the tables below ``root``, not yet written."""
     return regional.measures(
         tables.read_grid(spark, root), tables.read_shapes(spark, root), tables.read_crop_regions(spark, root),
         tables.read_crop_seasons(spark, root), YEAR, RUN_TS, COUNTRIES, variables,
-    ).metrics
+    )
 
 
 def regional_weather_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Nine daily crop-weather metrics per crop region for the target year."""
-    return _measures(spark, root, regional.VARIABLES)
+    """Nine daily crop-weather metrics per crop region for the target year, written as a
+    table next to the report of catalogue rows without a usable shape."""
+    return regional.write_run(metric_run(spark, root), scratch_path(spark, "metric_runs", uuid.uuid4().hex))
 
 
 REGIONAL_WEATHER_METRICS_SQL = q.with_ctes(
@@ -54,17 +59,17 @@ FROM stacked s JOIN catalog c ON c.location = s.location AND c.sub_location = s.
 
 def tmax_measures(spark: SparkSession, root: str) -> DataFrame:
     """TMAX, HI33, HI35, HI40 rows of the metric table, from the tmax grid alone."""
-    return _measures(spark, root, ["tmax"])
+    return metric_run(spark, root, ["tmax"]).metrics
 
 
 def tmin_measures(spark: SparkSession, root: str) -> DataFrame:
     """TMIN and FRI0 rows of the metric table, from the tmin grid alone."""
-    return _measures(spark, root, ["tmin"])
+    return metric_run(spark, root, ["tmin"]).metrics
 
 
 def precip_measures(spark: SparkSession, root: str) -> DataFrame:
     """PRCP, PL40 and PG100 rows of the metric table, from the precip grid alone."""
-    return _measures(spark, root, ["precip"])
+    return metric_run(spark, root, ["precip"]).metrics
 
 
 TMAX_MEASURES_SQL = f"SELECT * FROM ({REGIONAL_WEATHER_METRICS_SQL}) WHERE type IN ('TMAX', 'HI33', 'HI35', 'HI40')"
@@ -289,7 +294,7 @@ FROM counts c LEFT JOIN matched m USING (location, sub_location)
 def season_metric_summary(spark: SparkSession, root: str) -> DataFrame:
     """How each crop region fared inside its crop's growing season in the target
     year: per metric code, in-season days, mean and peak value, days above zero."""
-    labelled = regional_weather_metrics(spark, root)
+    labelled = metric_run(spark, root).metrics
     return metrics.season_metric_summary(labelled, tables.read_crop_seasons(spark, root))
 
 

@@ -5,7 +5,8 @@ One plan covers every region, crop, variable and day:
     grid ──(time window per variable and the masks' bounding box, pushed to the scan)
          ──(semi-join to the distinct mask cells, broadcast)
          ──land_grid: one shuffle by (variable, cell), latest issue per day
-         ──precipitation windows on the same clustering (no new exchange)
+         ──precipitation windows on the same clustering (no new exchange); temperatures
+           take a branch of their own without windows
          ──target-year filter after the windows
          ──broadcast join to the masks ── partial + final aggregation per region-day
          ──gap check and unpivot on the small table ── broadcast join to the catalogue
@@ -126,7 +127,7 @@ def region_cells(grid: DataFrame, regions: RegionSet, year: int | None, variable
     g = year_window(grid, year, variables, rules) if year is not None else grid.where(
         F.col("variable").isin(variables))
     landed = observations.land_grid(g.where(regions.scan_filter()), cells=regions.cells_for_join())
-    cells = metrics.cell_readings(landed, rules)
+    cells = metrics.cell_readings(landed, rules, variables)
     if year is not None:
         cells = cells.where(F.year("date") == year)
     return cells
@@ -156,7 +157,7 @@ def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None,
     rows = (rows.where(regions.scan_filter())
             .select("variable", *bins, "date", "lat", "lon", "value")
             .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
-    cells = metrics.cell_readings(observations.with_cell_bins(rows), rules)
+    cells = metrics.cell_readings(observations.with_cell_bins(rows), rules, variables)
     if year is not None:
         cells = cells.where(F.year("date") == year)
     return cells
@@ -199,6 +200,15 @@ class MetricRun:
         ).where(F.col("selected") & (F.col("shape_status") != "ok"))
 
 
+def write_run(run: MetricRun, path: str) -> DataFrame:
+    """Write the metric table to ``path``/metrics and the catalogue rows without a usable
+    shape to ``path``/unusable_regions; return the table read back."""
+    spark = run.metrics.sparkSession
+    run.metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    run.unusable_regions.write.mode("overwrite").parquet(f"{path}/unusable_regions")
+    return spark.read.parquet(f"{path}/metrics")
+
+
 def measures(grid: DataFrame, shape_files: DataFrame, crop_regions: DataFrame,
              crop_seasons: DataFrame, year: int = DEFAULT_YEAR, run_ts=None,
              countries=catalog.DEFAULT_COUNTRIES, variables=VARIABLES, types=None,

@@ -38,7 +38,7 @@ def refresh(table: SnapshotTable, run_rows: DataFrame, tag: str | None = None) -
     """Append a run's metric rows with new ids, keep what the cleanup keeps, and
     swap the table to the result. With ``tag``, a table that already holds that
     load is returned unchanged."""
-    if tag is not None and tag in table.loads():
+    if tag is not None and table.holds(tag):
         log.info("load %s already applied to %s", tag, table.name)
         return table.read()
     combined = append_with_ids(table.read(), run_rows.select(*METRIC_COLUMNS))
@@ -68,14 +68,12 @@ def load_export_files(table: SnapshotTable, lines: DataFrame, quarantine_path: s
     Files already loaded into the table (by name) are skipped, so a restarted
     load appends each file once. Nothing is deduplicated.
     """
-    done = {t.split(":", 1)[1] for t in table.loads() if t.startswith("file:")}
-    if done:
-        lines = lines.where(~F.col("file_name").isin(sorted(done)))
+    tag = F.concat(F.lit("file:"), F.col("file_name"))
+    lines = lines.join(table.loads(), tag == F.col("tag"), "left_anti")
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("append").parquet(quarantine_path)
-    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
     combined = append_with_ids(table.read(), rows, ["file_name", "line_no"])
-    return table.commit(combined, [f"file:{f}" for f in files])
+    return table.commit(combined, lines.select(tag.alias("tag")).distinct())
 
 
 def check_inputs(grid: DataFrame, year: int, variables=regional.VARIABLES) -> DataFrame:
@@ -106,7 +104,7 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     """
     check_inputs(grid, year)
     tags = [f"job:{job_id}"] if job_id else []
-    if tags and tags[0] in table.loads():
+    if tags and table.holds(tags[0]):
         log.info("job %s already loaded", job_id)
         return table.read()
     run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,

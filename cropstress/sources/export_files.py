@@ -11,12 +11,13 @@ number of files and lines is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropstress.operators.ordering import number_rows
 from cropstress.operators.warehouse import EXPORT_ORDER
 from cropstress.schemas import LABELS, METRIC_COLUMNS
+from cropstress.session import materialize
 from cropstress.sources.tables import spread
 
 HEADER = "|".join(METRIC_COLUMNS)
@@ -62,71 +63,75 @@ def export_lines(rows: DataFrame) -> DataFrame:
 
 def write_export_file(lines: DataFrame, path: str) -> None:
     """Write the lines, in ``line_no`` order, as one UTF-8 text file under ``path``."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
 
 
 def read_export_files(spark, path: str) -> DataFrame:
     """Export files under ``path`` as ``(file_name, line_no, line)``, numbering
     each file's lines from 1 in file order.
 
-    Each file is read whole (one row per file) so line numbers are exact; export
-    files hold one run's rows, far below the 2 GB limit of a single value.
+    A file is read in splits, so its size has no limit: lines are numbered within their
+    split, and the splits before it add their line counts.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
+    raw = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
+        ),
+        "export_lines",
     )
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
-    return raw.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_lines"))
+    splits = splits.select("_file", "_start", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_file", "_start").orderBy("_at"))
+    return raw.withColumn("_inside", inside).join(splits, ["_file", "_start"]).select(
+        F.element_at(F.split("_file", "/"), -1).alias("file_name"),
+        (F.col("_before") + F.col("_inside")).cast("long").alias("line_no"), "line",
     )
 
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``line`` and the ``outcome`` of parsing it: the reason for
+    rejecting the line, or null and its typed fields. Each line is split once."""
+    text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
+        F.col("line"))
+    base = spread(lines).where(F.col("line_no") != 1).select("file_name", "line_no", "line", text.alias("_text"))
+
+    def unquote(f):
+        inner = F.replace(F.regexp_replace(f, r'^"|"$', ""), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), inner).otherwise(f)
+
+    def outcome(f):
+        ts_text, date_text, *labels, value_text = (F.get(f, F.lit(i)) for i in range(8))
+        ts = F.when(ts_text.rlike(_TS), F.try_to_timestamp(ts_text, F.lit(TS_FORMAT)))
+        date = F.when(date_text.rlike(_DATE), F.try_to_date(date_text, DATE_FORMAT))
+        number = F.when(value_text.rlike(_NUMBER), value_text).cast("double")
+        reason = (
+            F.when(~F.col("_text").rlike(_LINE), "unbalanced quotes")
+            .when(F.size(f) != 8, "field count")
+            .when(ts.isNull(), "bad ts")
+            .when(date.isNull(), "bad date")
+            .when((value_text != "") & number.isNull(), "bad value")
+        )
+        named = [c.alias(name) for c, name in zip(labels, LABELS)]
+        stamp = F.when(ts.isNotNull(), F.to_timestamp_ntz(ts_text, F.lit(TS_FORMAT)))
+        return F.struct(reason.alias("reason"), stamp.alias("ts"), date.alias("date"), *named, number.alias("value"))
+
+    fields = F.transform(F.regexp_extract_all(F.col("_text"), F.lit(_FIELDS), 1), unquote)
+    # a lambda's variable is computed once, however often it is used
+    parsed = F.element_at(F.transform(F.array(fields), outcome), 1)
+    return base.where(F.col("_text") != "").select("file_name", "line_no", "line", parsed.alias("outcome"))
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``(file_name, line_no, line)`` into metric rows and rejected lines.
 
     Line 1 of each file (the header) and blank lines are skipped; one trailing
     carriage return is dropped. Returns ``(rows, rejected)``; rows carry
-    file_name and line_no, rejected lines carry their text and a reason.
+    file_name and line_no, rejected lines carry their text and a reason. The lines are
+    parsed once, and both tables read what that wrote.
     """
-    text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
-        F.col("line"))
-    base = spread(lines).where(F.col("line_no") != 1).select("file_name", "line_no", "line", text.alias("_text"))
-    base = base.where(F.col("_text") != "")
-    fields = F.regexp_extract_all(F.col("_text"), F.lit(_FIELDS), 1)
-    unquoted = F.transform(
-        fields,
-        lambda f: F.when(
-            f.startswith('"'), F.replace(F.regexp_replace(f, r'^"|"$', ""), F.lit('""'), F.lit('"'))
-        ).otherwise(f),
-    )
-    parsed = base.select(
-        "file_name", "line_no", "line",
-        F.col("_text").rlike(_LINE).alias("_well"),
-        unquoted.alias("_f"),
-    )
-    f = F.col("_f")
-
-    def field(i):
-        return F.try_element_at(f, F.lit(i + 1))
-
-    ts_text, date_text, value_text = field(0), field(1), field(7)
-    ts_ok = ts_text.rlike(_TS) & F.try_to_timestamp(ts_text, F.lit(TS_FORMAT)).isNotNull()
-    date_ok = date_text.rlike(_DATE) & F.try_to_date(date_text, DATE_FORMAT).isNotNull()
-    value_ok = (value_text == "") | value_text.rlike(_NUMBER)
-    reason = (
-        F.when(~F.col("_well"), "unbalanced quotes")
-        .when(F.size(f) != 8, "field count")
-        .when(~ts_ok, "bad ts")
-        .when(~date_ok, "bad date")
-        .when(~value_ok, "bad value")
-    )
-    checked = parsed.withColumn("reason", reason)
-    rows = checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no",
-        F.to_timestamp_ntz(ts_text, F.lit(TS_FORMAT)).alias("ts"),
-        F.to_date(date_text, DATE_FORMAT).alias("date"),
-        *[field(i).alias(name) for i, name in enumerate(LABELS, start=2)],
-        F.when(value_text == "", F.lit(None)).otherwise(value_text).cast("double").alias("value"),
-    )
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    found = materialize(line_outcomes(lines), "parsed_lines")
+    rows = found.where("outcome.reason IS NULL").select("file_name", "line_no", *[f"outcome.{c}" for c in METRIC_COLUMNS])
+    rejected = found.where("outcome.reason IS NOT NULL").select("file_name", "line_no", "line", "outcome.reason")
     return rows, rejected

@@ -3,7 +3,8 @@ coordinates}`` entries per country, vertices as ``[lat, lon]`` pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstress import schemas
@@ -15,6 +16,26 @@ def shape_file_name(location_col) -> F.Column:
     return F.concat(F.lit("crop_regions_"), location_col, F.lit(".json"))
 
 
+def read_shape_folder(spark: SparkSession, folder: str, countries) -> DataFrame:
+    """The shape documents of ``countries`` in ``folder``, one row (file_name, country, body)
+    per file ``crop_regions_<country>.json``, ready for ``scan_shapes``. Other files are not
+    opened. A country without a file fails with the file's name."""
+    documents = None
+    for country in countries:
+        name = f"crop_regions_{country}.json"
+        try:
+            text = spark.read.text(f"{folder.rstrip('/')}/{name}", wholetext=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no shape document {name} in {folder}") from error
+        row = text.select(F.lit(name).alias("file_name"), F.lit(country).alias("country"), F.col("value").alias("body"))
+        documents = row if documents is None else documents.unionByName(row)
+    if documents is None:
+        raise ValueError("no country selected")
+    return documents
+
+
 def scan_shapes(shape_files: DataFrame) -> DataFrame:
     """One row per entry of every shape document, in file order.
 

@@ -67,25 +67,29 @@ class SnapshotTable:
         loc = table_location(self.spark, self.name)
         return loc.rsplit("/", 1)[0] if loc else None
 
-    def loads(self) -> set[str]:
-        """Tags of the loads contained in the current snapshot (a handful of rows)."""
+    def loads(self) -> DataFrame:
+        """One row (``tag``) per load contained in the current snapshot."""
         snap = self._snapshot_dir()
-        if snap is None:
-            return set()
-        if not path_exists(self.spark, f"{snap}/loads"):
-            return set()
-        return {r["tag"] for r in self.spark.read.parquet(f"{snap}/loads").collect()}
-
-    def commit(self, df: DataFrame, tags=(), replacing: str | None = None) -> DataFrame:
-        """Write ``df`` as the table's new content, recording ``tags`` next to the
-        tags already applied (without those that start with ``replacing``), and swap
+        if snap is None or not path_exists(self.spark, f"{snap}/loads"):
+            return self.spark.createDataFrame([], "tag STRING")
+        return self.spark.read.schema("tag STRING").parquet(f"{snap}/loads")
+
+    def holds(self, tag: str) -> bool:
+        """Whether the current snapshot contains the load ``tag``."""
+        return not self.loads().where(F.col("tag") == tag).isEmpty()
+
+    def commit(self, df: DataFrame, tags: DataFrame | tuple[str, ...] = (), replacing: str | None = None) -> DataFrame:
+        """Write ``df`` as the table's new content, recording ``tags`` (a sequence, or a table
+        with the column ``tag``) next to the tags already applied (without those that start with ``replacing``), and swap
         the table to it."""
         snap = f"{self.root}/snapshot-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{snap}/data")
-        earlier = {t for t in self.loads() if replacing is None or not t.startswith(replacing)}
-        all_tags = sorted(earlier | set(tags))
-        self.spark.createDataFrame([(t,) for t in all_tags], "tag STRING").coalesce(1).write.parquet(
-            f"{snap}/loads")
+        earlier = self.loads()
+        if replacing is not None:
+            earlier = earlier.where(~F.col("tag").startswith(replacing))
+        if not isinstance(tags, DataFrame):
+            tags = self.spark.createDataFrame([(t,) for t in tags], "tag STRING")
+        earlier.union(tags.select("tag")).distinct().write.parquet(f"{snap}/loads")
         if self.exists():
             self.spark.sql(f"ALTER TABLE {_quote_name(self.name)} SET LOCATION '{snap}/data'")
             self.spark.catalog.refreshTable(self.name)

@@ -36,8 +36,9 @@ def apply_export_batch(table: SnapshotTable, quarantine_path: str, stream_id: st
     prefix = f"batch:{stream_id}:"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        applied = [int(t.removeprefix(prefix)) for t in table.loads() if t.startswith(prefix)]
-        if applied and epoch_id <= max(applied):
+        number = F.substring("tag", len(prefix) + 1, 20).cast("long")
+        applied = table.loads().where(F.col("tag").startswith(prefix)).agg(F.max(number)).first()[0]
+        if applied is not None and epoch_id <= applied:
             return
         rows, rejected = export_files.parse_lines(batch)
         rejected.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(quarantine_path)

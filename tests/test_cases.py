@@ -112,6 +112,21 @@ def test_missing_shape_document_fails(spark):
     crops = crops_df(spark, [("ZZ", "corn", "A", "")])
     with pytest.raises(Exception, match="no shape document"):
         catalog.polygon_lookup(scan_shapes(sf), sf, crops, ["ZZ"]).collect()
+    with pytest.raises(Exception, match="no shape document"):
+        regional.build_regions(sf, crops, ["US", "ZZ"])
+
+
+def test_landing_keeps_the_latest_issue(spark):
+    day, early, late = dt.date(2023, 5, 1), dt.datetime(2023, 5, 2), dt.datetime(2023, 5, 20)
+    grid = grid_df(spark, [
+        ("tmax", day, 1.25, 0.25, 9, early, "a"), ("tmax", day, 1.25, 0.25, 5, late, "a.r1"),  # a correction
+        ("tmax", day, 1.25, 0.75, 3, late, "b"), ("tmax", day, 1.25, 0.75, 4, late, "a"),      # a tie
+        ("tmax", day, 1.25, 1.25, NAN, late, "b"), ("tmax", day, 1.25, 1.25, 2, late, "a"),    # missing loses a tie
+        ("tmax", day, 1.25, 1.75, 2, early, "a"), ("tmax", day, 1.25, 1.75, NAN, late, "b"),   # but a later issue wins
+        ("tmax", day, 1.25, 359.75, 7, early, "a"), ("tmax", day, 1.25, 359.75, 7, early, "a"),  # repeated
+    ])
+    got = {r["lon"]: (r["value"], r["file_name"]) for r in observations.land_grid(grid).collect()}
+    assert got == {0.25: (5.0, "a.r1"), 0.75: (4.0, "a"), 1.25: (2.0, "a"), 1.75: (None, "b"), -0.25: (7.0, "a")}
 
 
 def test_malformed_shape_document_fails(spark):

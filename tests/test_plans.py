@@ -37,10 +37,11 @@ def grid_exchanges(plan: str) -> int:
 
 
 def test_flagship_plan(spark, root):
-    plan = plan_text(metric_jobs.regional_weather_metrics(spark, root))
+    plan = plan_text(metric_jobs.metric_run(spark, root).metrics)
     for name in FORBIDDEN:
         assert name not in plan
-    assert grid_exchanges(plan) == 1
+    # each grid row moves once: temperatures in one exchange, rain in the other
+    assert grid_exchanges(plan) == 2
     assert "LessThan(time," in plan and "GreaterThanOrEqual(time," in plan
     assert "GreaterThanOrEqual(lat," in plan and "LessThanOrEqual(lon," in plan
 
@@ -53,7 +54,15 @@ def test_rolling_windows_share_the_landing_shuffle(spark, root):
 
 def test_target_year_windows_add_no_exchange(spark, root):
     plan = plan_text(grid_jobs.target_year_filter(spark, root))
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == 2  # one of rain, one of the other variables
+
+
+def test_only_rain_passes_the_rolling_windows(spark, root):
+    plan = plan_text(metric_jobs.metric_run(spark, root).metrics)
+    rain, others = (re.search(rf"PushedFilters: \[[^\n]*{f}\(variable,precip\)", plan) for f in ("[^t]EqualTo", "Not\\(EqualTo"))
+    assert rain and others
+    sums = [line for line in plan.splitlines() if "Window [" in line and "sum(reading" in line]
+    assert len(sums) == 1 and "Union" in plan
 
 
 def test_masks_are_broadcast_when_small(spark, root):
