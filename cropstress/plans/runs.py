@@ -16,22 +16,19 @@ from pyspark.sql import functions as F
 
 from cropstress.operators import quality, warehouse
 from cropstress.plans import regional
-from cropstress.schemas import BUSINESS_KEY, METRIC_COLUMNS, METRIC_HISTORY
+from cropstress.schemas import BUSINESS_KEY, METRIC_COLUMNS
 from cropstress.session import path_exists
 from cropstress.sources import export_files
-from cropstress.sources.warehouse import SnapshotTable, max_id, with_new_ids
+from cropstress.sources.warehouse import SnapshotTable, with_new_ids
 
 log = logging.getLogger(__name__)
 
-HISTORY_COLUMNS = [f.name for f in METRIC_HISTORY.fields]
 NEW_ROW_ORDER = ["ts", *BUSINESS_KEY]
 
 
-def append_with_ids(history: DataFrame, rows: DataFrame, order=NEW_ROW_ORDER) -> DataFrame:
-    """``history`` plus ``rows`` under new consecutive ids above every existing id."""
-    start = max_id(history)
-    fresh = with_new_ids(rows.select(*[c for c in rows.columns if c != "id"]), start, order)
-    return history.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))
+def with_ids(table: SnapshotTable, rows: DataFrame, order=NEW_ROW_ORDER) -> DataFrame:
+    """``rows`` under new consecutive ids above every id in ``table``."""
+    return with_new_ids(rows.drop("id"), table.last_id(), order)
 
 
 def refresh(table: SnapshotTable, run_rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -41,13 +38,13 @@ def refresh(table: SnapshotTable, run_rows: DataFrame, tag: str | None = None) -
     if tag is not None and table.holds(tag):
         log.info("load %s already applied to %s", tag, table.name)
         return table.read()
-    combined = append_with_ids(table.read(), run_rows.select(*METRIC_COLUMNS))
-    return table.commit(warehouse.keep_latest(combined), [tag] if tag else [])
+    rows = with_ids(table, run_rows.select(*METRIC_COLUMNS))
+    return table.commit(rows, warehouse.keep_latest, [tag] if tag else [])
 
 
 def clean(table: SnapshotTable) -> DataFrame:
-    """Rewrite the table with the rows the cleanup keeps."""
-    return table.commit(warehouse.keep_latest(table.read()))
+    """Reduce the table to the rows the cleanup keeps."""
+    return table.commit(clean=warehouse.keep_latest)
 
 
 def refresh_warehouse(table: SnapshotTable, grid, shape_files, crop_regions, crop_seasons,
@@ -72,8 +69,8 @@ def load_export_files(table: SnapshotTable, lines: DataFrame, quarantine_path: s
     lines = lines.join(table.loads(), tag == F.col("tag"), "left_anti")
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("append").parquet(quarantine_path)
-    combined = append_with_ids(table.read(), rows, ["file_name", "line_no"])
-    return table.commit(combined, lines.select(tag.alias("tag")).distinct())
+    rows = with_ids(table, rows, ["file_name", "line_no"])
+    return table.commit(rows, tags=lines.select(tag.alias("tag")).distinct())
 
 
 def check_inputs(grid: DataFrame, year: int, variables=regional.VARIABLES) -> DataFrame:
@@ -117,8 +114,7 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     lines = export_files.read_export_files(grid.sparkSession, path)
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("overwrite").parquet(f"{path}_rejected")
-    combined = append_with_ids(table.read(), rows)
-    return table.commit(warehouse.keep_latest(combined), tags)
+    return table.commit(with_ids(table, rows), warehouse.keep_latest, tags)
 
 
 def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_regions, crop_seasons,

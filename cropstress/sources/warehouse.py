@@ -1,24 +1,31 @@
-"""Warehouse tables: catalog tables whose content is replaced by snapshot swaps,
-plus JDBC and SQL-table writers with the fixed warehouse column types.
-
-A replacement writes the new content to a fresh folder and then points the
-catalog table at it (``ALTER TABLE ... SET LOCATION``). Readers resolve the table
-name to either the old or the new complete snapshot, never a half-written one; a
-job that fails before the swap leaves the table untouched. Each snapshot also
-records the tags of the loads it contains, so a restarted load can skip what was
-already applied.
+"""Warehouse tables: a metric table that loads change month by month, plus JDBC and
+SQL-table writers with the fixed warehouse column types.
+
+Every load writes new files, one folder per month of data, and a list of the folders that
+make up the table now. The table's name is a view over that list, so one ``CREATE OR REPLACE
+VIEW`` takes readers from the old content to the new one; a job that fails earlier leaves the
+table untouched. Months that a load does not touch keep their files. Next to the list
+stand the tags of the loads it contains, so a restarted load can skip what was already applied.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstress.operators.ordering import number_rows
-from cropstress.session import path_exists
-from cropstress.schemas import METRIC_COLUMNS, WAREHOUSE_COLUMN_TYPES
+from cropstress.schemas import METRIC_COLUMNS, METRIC_HISTORY, WAREHOUSE_COLUMN_TYPES
+from cropstress.session import materialize
+
+# The month of a row's date as a number such as 202103; 0 without a date.
+MONTH = "CAST(coalesce(year(date) * 100 + month(date), 0) AS INT)"
+PARTS = "month INT, load STRING, clean BOOLEAN, last_id BIGINT"
+# True of every part. Spark skips the folders of other parts only if a join's small side is filtered.
+ANY_MONTH = "month >= 0"
 
 
 def _quote_name(name: str) -> str:
@@ -34,20 +41,12 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{clause}")
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_name(name)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
-
-
 class SnapshotTable:
-    """A catalog table replaced atomically by writing snapshots under ``root``."""
+    """A metric table below the folder ``root``, read by its name in the catalog."""
 
     def __init__(self, spark: SparkSession, name: str, root: str, seed: DataFrame | None = None):
         """``seed`` is the content of a table not created yet (for example the
-        history the first commit starts from); it is read, not copied."""
+        history the first commit starts from)."""
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
@@ -61,41 +60,75 @@ class SnapshotTable:
             return self.seed
         return self.spark.table(self.name)
 
-    def _snapshot_dir(self) -> str | None:
+    def _listed(self, what: str, schema: str) -> DataFrame:
+        """A list of the current snapshot, empty before the first commit."""
         if not self.exists():
-            return None
-        loc = table_location(self.spark, self.name)
-        return loc.rsplit("/", 1)[0] if loc else None
+            return self.spark.createDataFrame([], schema)
+        snap = self.spark.sql(f"SHOW TBLPROPERTIES {_quote_name(self.name)} ('snapshot')").first()["value"]
+        return self.spark.read.schema(schema).parquet(f"{snap}/{what}")
 
     def loads(self) -> DataFrame:
-        """One row (``tag``) per load contained in the current snapshot."""
-        snap = self._snapshot_dir()
-        if snap is None or not path_exists(self.spark, f"{snap}/loads"):
-            return self.spark.createDataFrame([], "tag STRING")
-        return self.spark.read.schema("tag STRING").parquet(f"{snap}/loads")
+        """One row (``tag``) per load contained in the table."""
+        return self._listed("loads", "tag STRING")
+
+    def parts(self) -> DataFrame:
+        """The folders that make up the table: month, load that wrote it, whether it has been
+        cleaned since, and its highest id."""
+        return self._listed("parts", PARTS)
 
     def holds(self, tag: str) -> bool:
-        """Whether the current snapshot contains the load ``tag``."""
+        """Whether the table contains the load ``tag``."""
         return not self.loads().where(F.col("tag") == tag).isEmpty()
 
-    def commit(self, df: DataFrame, tags: DataFrame | tuple[str, ...] = (), replacing: str | None = None) -> DataFrame:
-        """Write ``df`` as the table's new content, recording ``tags`` (a sequence, or a table
-        with the column ``tag``) next to the tags already applied (without those that start with ``replacing``), and swap
-        the table to it."""
+    def last_id(self) -> int:
+        """The highest id in the table, 0 when empty."""
+        return max_id(self.parts().select(F.col("last_id").alias("id")) if self.exists() else self.read())
+
+    def commit(self, rows: DataFrame | None = None, clean: Callable[[DataFrame], DataFrame] | None = None,
+               tags: DataFrame | tuple[str, ...] = (), replacing: str | None = None) -> DataFrame:
+        """Add ``rows`` (with ids), clean, and swap the table to the result.
+
+        ``clean`` takes rows and returns those to keep, looking at each date by itself. It is
+        applied to the months that ``rows`` fall in and to months not cleaned since they last
+        grew; other months keep their files. ``tags`` (a sequence, or a table with the column
+        ``tag``) join the tags already applied, without those that start with ``replacing``.
+        """
+        stay, load = self.parts(), f"load-{uuid.uuid4().hex}"
+        content = [] if rows is None else [rows]
+        if not self.exists():
+            content += [] if self.seed is None else [self.seed]
+            # keeps the folder readable while the table is empty
+            self.spark.createDataFrame([], METRIC_HISTORY).write.mode("ignore").parquet(f"{self.root}/rows/load=none/month=0")
+        elif clean is not None:
+            grown = stay.where("NOT clean").select("month")
+            if rows is not None:
+                grown = grown.union(rows.selectExpr(MONTH))
+            old = materialize(stay.join(grown.distinct(), "month", "left_semi"), "parts")
+            stay = stay.join(old, ["month", "load"], "left_anti")
+            stored = self.spark.read.parquet(f"{self.root}/rows")
+            content.append(stored.join(old.where(ANY_MONTH), ["month", "load"], "left_semi"))
+        columns = METRIC_HISTORY.fieldNames()
+        whole = reduce(DataFrame.unionByName, [c.select(*columns) for c in content], self.spark.createDataFrame([], METRIC_HISTORY))
+        whole = whole if clean is None else clean(whole)
+        written = f"{self.root}/rows/load={load}"
+        whole.withColumn("month", F.expr(MONTH)).hint("rebalance", "month").write.partitionBy("month").parquet(written)
+        fresh = self.spark.read.schema("id BIGINT, month INT").parquet(written).groupBy("month").agg(F.max("id").alias("last_id"))
+        fresh = fresh.select("month", F.lit(load).alias("load"), F.lit(clean is not None).alias("clean"), "last_id")
+
         snap = f"{self.root}/snapshot-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{snap}/data")
+        stay.select(*fresh.columns).union(fresh).coalesce(1).write.parquet(f"{snap}/parts")
         earlier = self.loads()
         if replacing is not None:
             earlier = earlier.where(~F.col("tag").startswith(replacing))
         if not isinstance(tags, DataFrame):
             tags = self.spark.createDataFrame([(t,) for t in tags], "tag STRING")
         earlier.union(tags.select("tag")).distinct().write.parquet(f"{snap}/loads")
-        if self.exists():
-            self.spark.sql(f"ALTER TABLE {_quote_name(self.name)} SET LOCATION '{snap}/data'")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            ensure_database(self.spark, self.name, f"{self.root}/_schema")
-            self.spark.catalog.createTable(self.name, path=f"{snap}/data", source="parquet")
+        ensure_database(self.spark, self.name, f"{self.root}/_schema")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_quote_name(self.name)} TBLPROPERTIES ('snapshot' = '{snap}') AS "
+            f"SELECT {', '.join(columns)} FROM parquet.`{self.root}/rows` "
+            f"LEFT SEMI JOIN (SELECT month, load FROM parquet.`{snap}/parts` WHERE {ANY_MONTH}) USING (month, load)"
+        )
         return self.read()
 
 

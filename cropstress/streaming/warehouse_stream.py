@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cropstress import schemas
 from cropstress.operators import warehouse
-from cropstress.plans.runs import append_with_ids
+from cropstress.plans.runs import with_ids
 from cropstress.sources import export_files
 from cropstress.sources.warehouse import SnapshotTable
 
@@ -42,8 +42,8 @@ def apply_export_batch(table: SnapshotTable, quarantine_path: str, stream_id: st
             return
         rows, rejected = export_files.parse_lines(batch)
         rejected.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(quarantine_path)
-        combined = append_with_ids(table.read(), rows, ["file_name", "line_no"])
-        table.commit(warehouse.keep_latest(combined), [f"{prefix}{epoch_id}"], replacing=prefix)
+        rows = with_ids(table, rows, ["file_name", "line_no"])
+        table.commit(rows, warehouse.keep_latest, [f"{prefix}{epoch_id}"], replacing=prefix)
 
     return apply
 

@@ -4,10 +4,13 @@ applies nothing twice and ends with the same table."""
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import pytest
 
+from cropstress.operators.warehouse import keep_latest
 from cropstress.plans import runs
+from cropstress.schemas import METRIC_HISTORY
 from cropstress.sources import tables
 from cropstress.sources.warehouse import SnapshotTable
 
@@ -34,7 +37,7 @@ def test_annual_run_restart_does_not_append_twice(spark, root, tmp_path):
                                     str(tmp_path / "exports"), *inputs(spark, root), job_id="a")
     assert rows_of(again, again.columns) == expected
     assert os.path.isdir(tmp_path / "exports" / "2023-2024-02-01T060000")
-    spark.sql("DROP TABLE IF EXISTS annual_test.weather")
+    spark.sql("DROP VIEW IF EXISTS annual_test.weather")
 
 
 def test_annual_run_fails_without_target_year(spark, root, tmp_path):
@@ -52,7 +55,7 @@ def test_csv_load_restart_appends_each_file_once(spark, root, tmp_path):
                                    str(tmp_path / "quarantine"))
     assert again.count() == n
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
-    spark.sql("DROP TABLE IF EXISTS csvload_test.weather")
+    spark.sql("DROP VIEW IF EXISTS csvload_test.weather")
 
 
 def test_backfill_resumes_unfinished_years(spark, root, tmp_path):
@@ -65,3 +68,36 @@ def test_backfill_resumes_unfinished_years(spark, root, tmp_path):
     fresh = runs.backfill_years(spark, str(tmp_path / "fresh"), *inputs(spark, root), years=[2020, 2021, 2022])
     assert rows_of(full, full.columns) == rows_of(fresh, fresh.columns)
     assert full.count() == full.distinct().count()
+
+
+def metric_row(number, day, value, stamp=datetime(2024, 1, 5)):
+    return (number, stamp, day, "TMAX", "XA", "North", "", "corn", value)
+
+
+def test_a_load_leaves_other_months_files_in_place(spark, tmp_path):
+    march, april = date(2023, 3, 1), date(2023, 4, 1)
+    seed = spark.createDataFrame([metric_row(1, march, 1.0), metric_row(2, april, 2.0), metric_row(3, None, 3.0)], METRIC_HISTORY)
+    table = SnapshotTable(spark, "months_test.weather", str(tmp_path / "wh"), seed)
+    runs.clean(table)
+    before = {(r["month"], r["load"]) for r in table.parts().collect()}
+    held = table.read()
+    after = runs.refresh(table, spark.createDataFrame([metric_row(None, april, 4.0)], METRIC_HISTORY), tag="a")
+    assert rows_of(after, ["id", "value"]) == [(1, 1.0), (3, 3.0), (4, 4.0)]
+    # a reader of the old table is not disturbed
+    assert rows_of(held, ["id", "value"]) == [(1, 1.0), (2, 2.0), (3, 3.0)]
+    parts = {(r["month"], r["load"]) for r in table.parts().collect()}
+    assert {month for month, _ in before - parts} == {month for month, _ in parts - before} == {202304}
+    spark.sql("DROP VIEW IF EXISTS months_test.weather")
+
+
+def test_cleaning_reaches_months_that_grew_without_it(spark, tmp_path):
+    march, april = date(2023, 3, 1), date(2023, 4, 1)
+    table = SnapshotTable(spark, "grown_test.weather", str(tmp_path / "wh"), spark.createDataFrame([], METRIC_HISTORY))
+    assert runs.clean(table).count() == 0 and table.last_id() == 0
+    table.commit(spark.createDataFrame([metric_row(1, march, 1.0), metric_row(2, march, 2.0)], METRIC_HISTORY))
+    table.commit(spark.createDataFrame([metric_row(3, march, 3.0)], METRIC_HISTORY))
+    assert rows_of(table.read(), ["id"]) == [(1,), (2,), (3,)]
+    table.commit(spark.createDataFrame([metric_row(4, april, 4.0)], METRIC_HISTORY), keep_latest)
+    assert rows_of(table.read(), ["id"]) == [(3,), (4,)]
+    assert table.parts().where("NOT clean").isEmpty()
+    spark.sql("DROP VIEW IF EXISTS grown_test.weather")

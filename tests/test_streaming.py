@@ -16,7 +16,7 @@ import pytest
 from cropstress.operators import metrics, observations, warehouse
 from cropstress.plans import metric_jobs, regional, runs, stream_jobs
 from cropstress.sources import export_files, tables
-from cropstress.sources.warehouse import SnapshotTable
+from cropstress.sources.warehouse import SnapshotTable, max_id, with_new_ids
 from cropstress.streaming import grid_stream, warehouse_stream
 
 
@@ -123,10 +123,11 @@ def test_warehouse_stream_applies_each_file_once(spark, root, tmp_path):
     assert table.read().count() == before
 
     rows, _ = export_files.parse_lines(tables.read_metric_csv(spark, root))
-    expected = warehouse.keep_latest(runs.append_with_ids(history, rows, ["file_name", "line_no"]))
+    added = with_new_ids(rows, max_id(history), ["file_name", "line_no"])
+    expected = warehouse.keep_latest(history.unionByName(added.select(*history.columns)))
     cols = [c for c in expected.columns]
     assert rows_of(table.read(), cols) == rows_of(expected, cols)
-    spark.sql("DROP TABLE IF EXISTS stream_test.weather")
+    spark.sql("DROP VIEW IF EXISTS stream_test.weather")
 
 
 def test_refresh_twice_gives_same_rows(spark, root, tmp_path):
@@ -141,7 +142,7 @@ def test_refresh_twice_gives_same_rows(spark, root, tmp_path):
     assert runs.refresh_warehouse(again, *inputs, job_id="january").agg({"id": "max"}).first() == first.agg({"id": "max"}).first()
     # a new run over the same grid replaces its rows and ends with the same values
     assert rows_of(runs.refresh_warehouse(again, *inputs), cols) == a
-    spark.sql("DROP TABLE IF EXISTS refresh_test.weather")
+    spark.sql("DROP VIEW IF EXISTS refresh_test.weather")
 
 
 def test_one_country_after_another_keeps_both(spark, root, tmp_path):
@@ -153,7 +154,7 @@ def test_one_country_after_another_keeps_both(spark, root, tmp_path):
     runs.refresh_warehouse(table, *inputs, countries=["XB"])
     both = runs.refresh_warehouse(table, *inputs, countries=["XA"])
     assert alone[1] and rows_of(both, cols) == sorted(alone[0] + alone[1])
-    spark.sql("DROP TABLE IF EXISTS countries_test.weather")
+    spark.sql("DROP VIEW IF EXISTS countries_test.weather")
 
 
 def test_a_table_in_a_folder_streams_like_one_file(spark, root, tmp_path):
