@@ -54,7 +54,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document the training mix takes, in training order."""
     mixed = source_mix.mix_sources(read_table(spark, root, "documents"))
-    return mixed.drop(TEXT_HASH).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    # the id spreads the documents without a position over the tasks of the sort
+    return mixed.drop(TEXT_HASH).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
