@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstress.llm import bpe, embedding_links, line_dedup, personal_data, quality, source_mix, text_join, url_rules, warc
+from cropstress.llm import bpe, embedding_links, line_dedup, personal_data, quality, shards, source_mix, text_join, url_rules, warc
 from cropstress.llm.documents import TEXT_HASH, read_table
 from cropstress.session import scratch_path
 
@@ -90,3 +90,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Links and classes of near-duplicate documents."""
     return text_join.near_duplicates(read_table(spark, root, "documents")).drop(TEXT_HASH)
+
+
+def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document; shards hold equal numbers of rows."""
+    docs = shards.with_digests(read_table(spark, root, "documents")).select("doc_id", "source", "size", "text_crc32")
+    return shards.interleaved(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
