@@ -52,60 +52,50 @@ def ring_edges(ring) -> Column:
     ).otherwise(F.array().cast("array<struct<alat:double,alon:double,blat:double,blon:double>>"))
 
 
-def edges_near_latitude(edges, lat) -> Column:
-    """Edges whose latitude span contains ``lat``: the only ones that can be crossed
-    by, or touch, a point on that lattice row."""
-    return F.filter(
-        _c(edges),
-        lambda e: (F.least(e["alat"], e["blat"]) <= lat) & (F.greatest(e["alat"], e["blat"]) >= lat),
-    )
-
-
 def _cross(e, plat, plon) -> Column:
     return (e["blon"] - e["alon"]) * (plat - e["alat"]) - (e["blat"] - e["alat"]) * (plon - e["alon"])
 
 
-def on_boundary(edges, plat, plon) -> Column:
-    """True when the point lies on any edge (collinear and within the edge's box)."""
-    return F.exists(
-        _c(edges),
-        lambda e: (_cross(e, plat, plon) == 0)
-        & (plat >= F.least(e["alat"], e["blat"])) & (plat <= F.greatest(e["alat"], e["blat"]))
-        & (plon >= F.least(e["alon"], e["blon"])) & (plon <= F.greatest(e["alon"], e["blon"])),
-    )
+def lattice_units(col, step: float = DEFAULT_STEP) -> Column:
+    """A coordinate counted in lattice steps. What division leaves next to a whole number is
+    that number, so 38.3 lies on a lattice of 0.1 although neither is exact in binary."""
+    units = _c(col) / F.lit(step)
+    return F.when(F.abs(units - F.rint(units)) < F.lit(1e-9), F.rint(units)).otherwise(units)
 
 
-def crossings(edges, plat, plon) -> Column:
-    """Number of edges crossed by the ray from the point towards increasing lon."""
-    return F.size(
-        F.filter(
-            _c(edges),
-            lambda e: ((e["alat"] > plat) != (e["blat"] > plat))
-            & ((_cross(e, plat, plon) > 0) == (e["blat"] > e["alat"])),
-        )
-    )
+def lattice_index(col, step: float = DEFAULT_STEP) -> Column:
+    """The number k of the lattice value k * step that a stored coordinate means; null off the
+    lattice. A thousandth of a step is allowed for, since some files hold single precision."""
+    units = _c(col) / F.lit(step)
+    return F.when(F.abs(units - F.rint(units)) < F.lit(1e-3), F.rint(units)).cast("long")
 
 
-def strictly_inside(edges, plat, plon) -> Column:
-    """Even-odd containment with boundary points excluded."""
-    plat, plon = _c(plat), _c(plon)
-    return (F.pmod(crossings(edges, plat, plon), F.lit(2)) == 1) & ~on_boundary(edges, plat, plon)
+def crossing(e, row) -> Column:
+    """Where a lattice row meets the edge ``e`` (both in lattice units), as a struct.
 
+    ``turn``: the first column that is not left of the edge, null if the edge ends on the row
+    without crossing it; ``on``: the columns that lie on the edge.
+    """
+    flat = e["alat"] == e["blat"]
+    at = F.rint(e["alon"] + (row - e["alat"]) * (e["blon"] - e["alon"]) / F.when(~flat, e["blat"] - e["alat"]))
+    crosses = (e["alat"] > row) != (e["blat"] > row)
+    left = (_cross(e, row, at) > 0) == (e["blat"] > e["alat"])
+    touched = F.when(_cross(e, row, at) == 0, F.array(at.cast("long"))).otherwise(F.array().cast("array<long>"))
+    return F.struct(
+        F.when(crosses, at.cast("long") + left.cast("long")).alias("turn"),
+        F.when(flat, between(F.least(e["alon"], e["blon"]), F.greatest(e["alon"], e["blon"]))).otherwise(touched).alias("on"),
+    )
 
-def lattice_indices(lo, hi, step: float = DEFAULT_STEP) -> Column:
-    """Integer indices k with lo <= k * step <= hi; empty when the span holds none.
+
+def between(lo, hi) -> Column:
+    """The whole numbers from ``lo`` to ``hi``; empty when the span holds none.
 
     Guarded because ``sequence`` counts down when its start exceeds its end.
     """
-    inv = 1.0 / step
-    start = F.ceil(_c(lo) * F.lit(inv)).cast("int")
-    stop = F.floor(_c(hi) * F.lit(inv)).cast("int")
-    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+    start, stop = F.ceil(lo).cast("long"), F.floor(hi).cast("long")
+    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<long>"))
 
 
-def lattice_count(lo, hi, step: float = DEFAULT_STEP) -> Column:
-    """Number of lattice values in [lo, hi] as a long, 0 when none."""
-    inv = 1.0 / step
-    n = F.floor(_c(hi) * F.lit(inv)) - F.ceil(_c(lo) * F.lit(inv)) + 1
-    return F.greatest(n, F.lit(0)).cast("long")
-
+def lattice_indices(lo, hi, step: float = DEFAULT_STEP) -> Column:
+    """Indices k with lo <= k * step <= hi; empty when the span holds none."""
+    return between(lattice_units(lo, step), lattice_units(hi, step))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropstress.functions.values import is_missing, reading
-from cropstress.operators import timeseries
+from cropstress.operators import spatial, timeseries
 
 REGION = ["location", "sub_location"]
 
@@ -122,7 +122,7 @@ def region_day_stats(cells: DataFrame, masks: DataFrame, counts: DataFrame,
         F.avg(F.when(F.col("present"), F.col("reading"))).alias("mean_present"),
     ] + [F.count_if(cond).alias(f"k_{name}") for name, cond in conditions.items()]
     return (
-        cells.join(masks, ["lat", "lon"], "inner")
+        spatial.cell_region_join(cells, masks)
         .groupBy(*REGION, "variable", "date")
         .agg(*aggs)
         .join(counts.select(*REGION, "n_points"), REGION, "inner")
@@ -260,7 +260,7 @@ def exceedance_ratio(cells: DataFrame, masks: DataFrame, counts: DataFrame, vari
     strictly above ``threshold``."""
     v = cells.where(F.col("variable") == variable)
     return (
-        v.join(masks, ["lat", "lon"], "inner")
+        spatial.cell_region_join(v, masks)
         .groupBy(*REGION, "date")
         .agg(F.count_if(F.col("reading") > threshold).alias("k"))
         .join(counts.select(*REGION, "n_points"), REGION, "inner")
@@ -272,7 +272,7 @@ def cell_coverage(cells: DataFrame, masks: DataFrame, counts: DataFrame) -> Data
     """Per region: lattice points, distinct grid cells matching them, and the
     ratio, the highest share a stress metric of the region can reach."""
     matched = (
-        cells.join(masks, ["lat", "lon"], "inner")
+        spatial.cell_region_join(cells, masks)
         .groupBy(*REGION).agg(F.count(F.lit(1)).alias("matched_cells"))
     )
     return counts.join(matched, REGION, "left").select(

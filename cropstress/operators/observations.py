@@ -9,6 +9,7 @@ filters given to it run before the shuffle; the time filter reaches the Parquet
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def land_grid(
     variables=None,
     start: dt.date | None = None,
     end: dt.date | None = None,
-    cells: DataFrame | None = None,
+    cells_of: Callable[[DataFrame], DataFrame] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Canonical observations: one row per (variable, date, lat, lon).
@@ -89,9 +90,9 @@ def land_grid(
     the greatest file name. NaN becomes null. Exact repeats count once.
 
     ``partitions`` sets how many partitions the rows are shuffled into.
-    ``variables``, ``start``/``end`` and ``cells`` (a DataFrame of wrapped
-    ``lat, lon``, broadcast by the caller when small) cut the input before the
-    shuffle. The output is hash-clustered by (variable, lat_bin, lon_bin) and
+    ``variables``, ``start``/``end`` and ``cells_of`` (which takes rows with wrapped
+    longitudes and returns those of the cells wanted, with their lattice indices as bins)
+    cut the input before the shuffle. The output is hash-clustered by (variable, lat_bin, lon_bin) and
     sorted by cell and ``day`` (days since 1970-01-01), which per-cell windows
     reuse without another exchange or sort.
     """
@@ -107,8 +108,8 @@ def land_grid(
         F.col("issued_at"),
         (F.col("file_name") if "file_name" in g.columns else F.lit(None).cast("string")).alias("file_name"),
     )
-    if cells is not None:
-        rows = rows.join(cells, ["lat", "lon"], "left_semi")
+    if cells_of is not None:
+        rows = cells_of(rows)
     rows = with_cell_bins(rows)
     rows = rows.repartition(partitions, *CELL_CLUSTER) if partitions else rows.repartition(*CELL_CLUSTER)
     order = Window.partitionBy(*CELL_KEY, "day").orderBy(

@@ -1,9 +1,9 @@
 """Region masks: which 0.25-degree lattice points lie strictly inside each ring.
 
-All rings are processed in one plan. A ring's bounding box bounds the candidates;
-each lattice row keeps only the edges spanning its latitude, so a point is tested
-against a handful of edges rather than the whole ring. Rows are spread by
-(region, latitude) before the point tests so a huge ring is not one task's work.
+All rings are processed in one plan, by scanline: every edge gives one crossing for each
+lattice row that it spans, and the points between a row's sorted crossings are inside.
+No point is tested against edges, so the work grows with edges plus points. Crossings are
+grouped by (region, row), so a huge ring is not one task's work.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from cropstress.functions import geo
 
+# The lattice indices of a point. Cells and masks are joined on them: equal points can differ
+# in their last digits as doubles, unless the step is a power of two.
+CELL = ["lat_bin", "lon_bin"]
+
 # Broadcast a mask only below this many rows (about 40 bytes each).
 MASK_BROADCAST_ROWS = 2_000_000
 
@@ -49,38 +53,38 @@ def bbox_lattice(entries: DataFrame, step: float = geo.DEFAULT_STEP) -> DataFram
     boxes = polygon_bbox(entries)
     return (
         boxes.select("file_name", "ordinal", "min_lon", "max_lon",
-                     F.explode(geo.lattice_indices("min_lat", "max_lat", step)).alias("ilat"))
-        .select("file_name", "ordinal", (F.col("ilat") * F.lit(step)).alias("lat"),
-                F.explode(geo.lattice_indices("min_lon", "max_lon", step)).alias("ilon"))
-        .select("file_name", "ordinal", "lat", (F.col("ilon") * F.lit(step)).alias("lon"))
+                     F.explode(geo.lattice_indices("min_lat", "max_lat", step)).alias("lat_bin"))
+        .select("file_name", "ordinal", (F.col("lat_bin") * F.lit(step)).alias("lat"),
+                F.explode(geo.lattice_indices("min_lon", "max_lon", step)).alias("lon_bin"))
+        .select("file_name", "ordinal", "lat", (F.col("lon_bin") * F.lit(step)).alias("lon"))
     )
 
 
 def points_in_rings(rings: DataFrame, keys: list[str], ring_col: str = "coordinates",
                     step: float = geo.DEFAULT_STEP) -> DataFrame:
-    """Lattice points strictly inside each ring, one row per ``keys`` and point.
+    """Lattice points strictly inside each ring, one row per ``keys`` and point, with their
+    lattice indices ``lat_bin`` and ``lon_bin``.
 
     Even-odd rule on plane coordinates, ring closed implicitly; points on an edge
     or vertex are excluded. Ring direction, start vertex and a repeated closing
     vertex do not matter. Rings with no vertices give no rows.
     """
-    boxed = with_bbox(rings.where(F.size(ring_col) > 0).select(*keys, ring_col), ring_col)
-    rows = (
-        boxed.select(*keys, "min_lon", "max_lon", geo.ring_edges(F.col(ring_col)).alias("edges"),
-                     F.explode(geo.lattice_indices("min_lat", "max_lat", step)).alias("ilat"))
-        .withColumn("lat", F.col("ilat") * F.lit(step))
-        .select(*keys, "lat", "min_lon", "max_lon",
-                geo.edges_near_latitude(F.col("edges"), F.col("lat")).alias("row_edges"))
-        .where(F.size("row_edges") > 0)
-        .repartition(*keys, "lat")
-    )
-    return (
-        rows.select(*keys, "lat", "row_edges",
-                    F.explode(geo.lattice_indices("min_lon", "max_lon", step)).alias("ilon"))
-        .withColumn("lon", F.col("ilon") * F.lit(step))
-        .where(geo.strictly_inside(F.col("row_edges"), F.col("lat"), F.col("lon")))
-        .select(*keys, "lat", "lon")
+    in_units = F.transform(ring_col, lambda p: F.array(geo.lattice_units(p[0], step), geo.lattice_units(p[1], step)))
+    edges = rings.where(F.size(ring_col) > 0).select(*keys, F.explode(geo.ring_edges(in_units)).alias("edge"))
+    rows = geo.between(F.least("edge.alat", "edge.blat"), F.greatest("edge.alat", "edge.blat"))
+    crossed = (
+        edges.select(*keys, "edge", F.explode(rows).alias("lat_bin"))
+        .select(*keys, "lat_bin", geo.crossing(F.col("edge"), F.col("lat_bin")).alias("at"))
+        .groupBy(*keys, "lat_bin")
+        .agg(F.array_sort(F.collect_list("at.turn")).alias("turns"), F.flatten(F.collect_list("at.on")).alias("on"))
+        .where(F.size("turns") > 0)
     )
+    # inside from every odd turn up to the one after it
+    runs = F.transform(F.sequence(F.lit(0), F.size("turns") - 2, F.lit(2)),
+                       lambda i: geo.between(F.get("turns", i), F.get("turns", i + 1) - 1))
+    inside = crossed.select(*keys, "lat_bin", F.explode(F.array_except(F.flatten(runs), "on")).alias("lon_bin"))
+    return inside.select(
+        *keys, (F.col("lat_bin") * F.lit(step)).alias("lat"), (F.col("lon_bin") * F.lit(step)).alias("lon"), *CELL)
 
 
 def region_masks(lookup: DataFrame, step: float = geo.DEFAULT_STEP) -> DataFrame:
@@ -120,13 +124,18 @@ def region_overlap_cells(masks: DataFrame) -> DataFrame:
 
 def mask_cells(masks: DataFrame) -> DataFrame:
     """Distinct mask points of all regions: the only cells the metrics read."""
-    return masks.select("lat", "lon").distinct()
+    return masks.select(*CELL).distinct()
 
 
-def cell_region_join(observations: DataFrame, masks: DataFrame, mask_bound: int | None = None) -> DataFrame:
-    """Pair observations with every region whose mask holds their cell.
+def on_lattice(rows: DataFrame, step: float = geo.DEFAULT_STEP) -> DataFrame:
+    """``rows`` (lat, lon, ...) whose point lies on the lattice, with its indices and with
+    coordinates that are equal for equal points."""
+    placed = rows.withColumns({"lat_bin": geo.lattice_index("lat", step), "lon_bin": geo.lattice_index("lon", step)})
+    return placed.where("lat_bin IS NOT NULL AND lon_bin IS NOT NULL").withColumns(
+        {"lat": F.col("lat_bin") * F.lit(step), "lon": F.col("lon_bin") * F.lit(step)})
 
-    Exact equality on (lat, lon); a cell in two masks yields two rows.
-    """
-    side = sized_broadcast(masks, mask_bound) if mask_bound is not None else masks
-    return observations.join(side, ["lat", "lon"], "inner")
+
+def cell_region_join(cells: DataFrame, masks: DataFrame) -> DataFrame:
+    """Pair cells with every region whose mask holds them, by lattice index; a cell in two
+    masks yields two rows."""
+    return cells.join(masks.select("location", "sub_location", *CELL), CELL)

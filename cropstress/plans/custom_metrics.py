@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropstress.functions.values import reading
-from cropstress.operators import catalog, metrics, observations, timeseries
+from cropstress.operators import catalog, metrics, observations, spatial, timeseries
 from cropstress.operators.metrics import REGION
 from cropstress.plans import regional
 
@@ -42,14 +42,14 @@ def _shares(grid: DataFrame, regions: regional.RegionSet, year: int, wanted: Seq
         (F.col("variable") == wanted[0].variable)
         & (F.col("time") >= observations.ntz(first)) & (F.col("time") < observations.ntz(dt.date(year + 1, 1, 1)))
     )
-    landed = observations.land_grid(rows.where(regions.scan_filter()), cells=regions.cells_for_join())
+    landed = observations.land_grid(rows.where(regions.scan_filter()), cells_of=regions.cells_of)
     read = timeseries.with_day(landed).withColumn("reading", reading("variable", "value"))
     totals = read.select("*", *[
         timeseries.full_window_sum("reading", read, n).alias(f"total_{n}") for n in sorted({m.days for m in wanted})])
     met = [F.count_if(F.col(f"total_{m.days}").isNotNull() & m.condition(F.col(f"total_{m.days}"))).alias(f"k{i}")
            for i, m in enumerate(wanted)]
     days = (
-        totals.where(F.year("date") == year).join(regions.masks_for_join(), ["lat", "lon"])
+        spatial.cell_region_join(totals.where(F.year("date") == year), regions.masks_for_join())
         .groupBy(*REGION, "variable", "date").agg(*met)
         .join(regions.counts_for_join().select(*REGION, "n_points"), REGION)
     )

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropstress.functions.curve import curve_number
 from cropstress.operators import metrics, observations, quality, timeseries
 from cropstress.operators.metrics import DEFAULT_RULES
 from cropstress.plans import sql_fragments as q
@@ -49,14 +50,16 @@ def write_landed_table(landed: DataFrame, name: str, path: str, buckets: int) ->
     metric jobs, and return it.
 
     Reading it, the per-cell windows find their rows already co-located and sorted
-    by cell, so a metric run over a landed table shuffles no grid rows at all. Land the
+    by cell, so a metric run over a landed table shuffles no grid rows at all. Within a
+    bucket the cells follow a space-filling curve, so a run reads only the pages of its
+    regions. Land the
     grid in as many ``partitions`` as ``buckets``: each task then writes one file a year.
     Overwrites the table, so a rerun leaves the same content.
     """
     (observations.with_cell_bins(landed)
-     .select(*LANDED_COLUMNS, "lat_bin", "lon_bin", F.year("date").alias("year"))
+     .select(*LANDED_COLUMNS, "lat_bin", "lon_bin", curve_number().alias("curve"), F.year("date").alias("year"))
      .write.mode("overwrite").partitionBy("year")
-     .bucketBy(buckets, *observations.CELL_CLUSTER).sortBy("lat", "lon", "date")
+     .bucketBy(buckets, *observations.CELL_CLUSTER).sortBy("curve", "lat", "lon", "date")
      .option("path", path).saveAsTable(name))
     return landed.sparkSession.table(name)
 

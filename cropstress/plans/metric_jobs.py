@@ -236,8 +236,9 @@ GROUP BY m.location, m.sub_location, r.date
 def cell_region_join(spark: SparkSession, root: str) -> DataFrame:
     """Every landed observation paired with each region whose mask holds its cell."""
     regions = load_regions(spark, root)
-    landed = observations.land_grid(tables.read_grid(spark, root), cells=regions.cells_for_join())
-    return spatial.cell_region_join(landed, regions.masks, regions.mask_bound).select(
+    grid = tables.read_grid(spark, root).where(regions.scan_filter())
+    landed = observations.land_grid(grid, cells_of=regions.cells_of)
+    return spatial.cell_region_join(landed, regions.masks_for_join()).select(
         "location", "sub_location", "variable", "date", "lat", "lon", "value"
     )
 

@@ -77,7 +77,7 @@ FROM boxes,
 
 def region_masks(spark: SparkSession, root: str) -> DataFrame:
     """Lattice points strictly inside every selected region's ring."""
-    return spatial.region_masks(_lookup(spark, root))
+    return spatial.region_masks(_lookup(spark, root)).drop(*spatial.CELL)
 
 
 REGION_MASKS_SQL = q.with_ctes(q.ENTRIES, q.LOOKUP, q.MASKS) + "SELECT * FROM masks"

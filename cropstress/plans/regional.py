@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstress.functions import curve
 from cropstress.functions.geo import DEFAULT_STEP, normalize_longitude
 from cropstress.operators import catalog, metrics, observations, spatial
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
@@ -34,27 +35,26 @@ VARIABLES = ("tmax", "tmin", "precip")
 
 @dataclass
 class RegionSet:
-    """Shape entries, looked-up rings, masks and point counts of the selected regions."""
+    """Shape entries, looked-up rings, masks and point counts of the selected regions.
+    ``areas`` hold every mask point, and ``step`` is the lattice's."""
 
     entries: DataFrame
     lookup: DataFrame
     masks: DataFrame
     counts: DataFrame
-    mask_bound: int
+    areas: list[curve.Area]
+    step: float = DEFAULT_STEP
     broadcast_rows: int = spatial.MASK_BROADCAST_ROWS
-    bbox: tuple | None = None
+
+    @property
+    def mask_bound(self) -> int:
+        return sum(a.points for a in self.areas)
 
     def scan_filter(self) -> F.Column:
-        """A filter on the raw grid columns that keeps every row whose cell can lie
-        in a mask: the masks' latitude span, and their longitude span in each of
-        the stored conventions (-180..180 and 0..360). Parquet skips row groups
-        outside it; the exact semi-join to the mask cells follows."""
-        if self.bbox is None:
-            return F.lit(self.mask_bound > 0)
-        lat0, lat1, lon0, lon1 = self.bbox
-        lon = F.col("lon")
-        bands = [lon.between(lon0 + shift, lon1 + shift) for shift in (-360.0, 0.0, 360.0)]
-        return F.col("lat").between(lat0, lat1) & (bands[0] | bands[1] | bands[2])
+        """A filter on the raw grid columns that keeps every row whose cell can lie in a
+        mask: one box for each area, so regions far apart leave out what lies between.
+        Parquet skips row groups outside; the exact semi-join to the mask cells follows."""
+        return curve.in_boxes(self.areas, self.step / 1000)
 
     def masks_for_join(self) -> DataFrame:
         return spatial.sized_broadcast(self.masks, self.mask_bound, self.broadcast_rows)
@@ -65,23 +65,24 @@ class RegionSet:
     def cells_for_join(self) -> DataFrame:
         return spatial.sized_broadcast(spatial.mask_cells(self.masks), self.mask_bound, self.broadcast_rows)
 
+    def cells_of(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` (lat, lon, ...) whose cell lies in any mask, with its lattice indices."""
+        return spatial.on_lattice(rows, self.step).join(self.cells_for_join(), spatial.CELL, "left_semi")
+
 
 def build_regions(shape_files: DataFrame, crop_regions: DataFrame,
                   countries=catalog.DEFAULT_COUNTRIES, step: float = DEFAULT_STEP) -> RegionSet:
     """Resolve every selected region to its mask, once per job.
 
     The masks are written to the shared work folder and read back, so every later
-    use scans a small table instead of repeating the point-in-polygon work. One
-    aggregate over them gives their exact row count, which decides whether they
-    are broadcast, and their bounding box, which is pushed to the grid scan.
+    use scans a small table instead of repeating the scanline work. One aggregate over
+    them gives the areas that grid scans are limited to, and the exact row count, which
+    decides whether masks are broadcast.
     """
     entries = scan_shapes(shape_files)
     lookup = catalog.polygon_lookup(entries, shape_files, crop_regions, countries)
     masks = materialize(spatial.region_masks(lookup, step), "region_masks")
-    counts = spatial.region_cell_count(masks)
-    size = masks.agg(F.count(F.lit(1)), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
-    bbox = tuple(size[1:]) if size[0] else None
-    return RegionSet(entries, lookup, masks, counts, size[0], bbox=bbox)
+    return RegionSet(entries, lookup, masks, spatial.region_cell_count(masks), curve.areas(masks), step)
 
 
 def check_variables(variables) -> list[str]:
@@ -126,13 +127,18 @@ def region_cells(grid: DataFrame, regions: RegionSet, year: int | None, variable
     require_columns(grid, ["variable", "time", "lat", "lon", "value", "issued_at"], "grid_obs")
     g = year_window(grid, year, variables, rules) if year is not None else grid.where(
         F.col("variable").isin(variables))
-    landed = observations.land_grid(g.where(regions.scan_filter()), cells=regions.cells_for_join())
+    landed = observations.land_grid(g.where(regions.scan_filter()), cells_of=regions.cells_of)
     cells = metrics.cell_readings(landed, rules, variables)
     if year is not None:
         cells = cells.where(F.year("date") == year)
     return cells
 
 
+def on_default_lattice() -> F.Column:
+    """Whether a landed row's point is the one that its bins name."""
+    return (F.col("lat") == F.col("lat_bin") * DEFAULT_STEP) & (F.col("lon") == F.col("lon_bin") * DEFAULT_STEP)
+
+
 def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None, variables=VARIABLES,
                         rules: StressRules = DEFAULT_RULES) -> DataFrame:
     """As ``region_cells``, starting from an already landed canonical table
@@ -142,8 +148,10 @@ def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None,
     No latest-issue choice is repeated. The windows need the rows clustered by
     cell: a table bucketed by (variable, lat_bin, lon_bin), as
     ``grid_jobs.write_landed_table`` writes it, already is, so no exchange is
-    planned; any other layout gets one. Filters on ``variable`` and ``year``
-    prune the table's partitions when it is partitioned that way.
+    planned; any other layout gets one, and so do regions on a lattice of another step.
+    Filters on ``variable`` and ``year`` prune the table's partitions when it is
+    partitioned that way, and where it is sorted along the ``curve`` column, only pages
+    with cells near the regions are read.
     """
     variables = check_variables(variables)
     rows = landed.where(F.col("variable").isin(variables))
@@ -153,11 +161,15 @@ def landed_region_cells(landed: DataFrame, regions: RegionSet, year: int | None,
             rows = rows.where(F.col("year").between(first.year, year))
         rows = rows.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(dt.date(year, 12, 31))))
         rows = rows.where((F.col("variable") == "precip") | (F.year("date") == year))
-    bins = ["lat_bin", "lon_bin"] if "lat_bin" in rows.columns else []
-    rows = (rows.where(regions.scan_filter())
-            .select("variable", *bins, "date", "lat", "lon", "value")
-            .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
-    cells = metrics.cell_readings(observations.with_cell_bins(rows), rules, variables)
+    near = curve.on_curve(regions.areas) if "curve" in rows.columns else regions.scan_filter()
+    rows = rows.where(near)
+    if "lat_bin" in rows.columns and regions.step == DEFAULT_STEP:
+        # the stored bins are the lattice indices of the points on the lattice
+        rows = rows.where(on_default_lattice()).join(regions.cells_for_join(), spatial.CELL, "left_semi")
+    else:
+        rows = regions.cells_of(rows)
+    rows = rows.select("variable", *spatial.CELL, "date", "lat", "lon", "value")
+    cells = metrics.cell_readings(rows, rules, variables)
     if year is not None:
         cells = cells.where(F.year("date") == year)
     return cells
@@ -252,6 +264,6 @@ def regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year
                     VARIABLES, None, rules, on_gap, regions, landed)
 
 
-def landed_cells(grid: DataFrame) -> DataFrame:
-    """Distinct wrapped cells of the grid, without landing values."""
-    return grid.select("lat", normalize_longitude("lon").alias("lon")).distinct()
+def landed_cells(grid: DataFrame, step: float = DEFAULT_STEP) -> DataFrame:
+    """Distinct cells of the grid that lie on the lattice, without landing values."""
+    return spatial.on_lattice(grid.select("lat", normalize_longitude("lon").alias("lon")), step).distinct()

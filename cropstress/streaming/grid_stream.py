@@ -150,10 +150,8 @@ PRECIP_SCHEMA = "location STRING, sub_location STRING, date DATE, prcp_mean DOUB
 
 def _region_stats(canonical: CanonicalTable, regions: RegionSet, variables, first: dt.date, last: dt.date,
                   rules: StressRules) -> DataFrame:
-    rows = (canonical.read_range(first, last).where(F.col("variable").isin(list(variables)))
-            .where(regions.scan_filter())
-            .join(regions.cells_for_join(), ["lat", "lon"], "left_semi"))
-    rows = observations.with_cell_bins(rows).repartition(*observations.CELL_CLUSTER)
+    rows = canonical.read_range(first, last).where(F.col("variable").isin(list(variables)))
+    rows = regions.cells_of(rows.where(regions.scan_filter())).repartition(*observations.CELL_CLUSTER)
     return metrics.cell_readings(rows, rules)
 
 

@@ -283,7 +283,7 @@ def test_shared_cell_counts_in_both_regions(spark):
     masks = masks_for(spark, [("a", SQUARE), ("b", other)])
     obs = spark.createDataFrame([("tmax", DAY, 38.75, -99.75, 30.0)],
                                 "variable STRING, date DATE, lat DOUBLE, lon DOUBLE, value DOUBLE")
-    joined = spatial.cell_region_join(obs, masks).collect()
+    joined = spatial.cell_region_join(spatial.on_lattice(obs), masks).collect()
     assert sorted(r["sub_location"] for r in joined) == ["a", "b"]
     overlap = spatial.region_overlap_cells(masks).where((F.col("lat") == 38.75) & (F.col("lon") == -99.75))
     assert overlap.collect()[0]["n_regions"] == 2
