@@ -10,27 +10,21 @@ twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstress.operators import quality, warehouse
 from cropstress.plans import regional
-from cropstress.schemas import BUSINESS_KEY, METRIC_COLUMNS
+from cropstress.schemas import METRIC_COLUMNS
 from cropstress.session import path_exists
 from cropstress.sources import export_files
-from cropstress.sources.warehouse import SnapshotTable, with_new_ids
+from cropstress.sources.warehouse import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-NEW_ROW_ORDER = ["ts", *BUSINESS_KEY]
-
-
-def with_ids(table: SnapshotTable, rows: DataFrame, order=NEW_ROW_ORDER) -> DataFrame:
-    """``rows`` under new consecutive ids above every id in ``table``."""
-    return with_new_ids(rows.drop("id"), table.last_id(), order)
-
-
 def refresh(table: SnapshotTable, run_rows: DataFrame, tag: str | None = None) -> DataFrame:
     """Append a run's metric rows with new ids, keep what the cleanup keeps, and
     swap the table to the result. With ``tag``, a table that already holds that
@@ -38,8 +32,8 @@ def refresh(table: SnapshotTable, run_rows: DataFrame, tag: str | None = None) -
     if tag is not None and table.holds(tag):
         log.info("load %s already applied to %s", tag, table.name)
         return table.read()
-    rows = with_ids(table, run_rows.select(*METRIC_COLUMNS))
-    return table.commit(rows, warehouse.keep_latest, [tag] if tag else [])
+    rows = run_rows.select(*METRIC_COLUMNS, *([F.lit(tag).alias("tag")] if tag else []))
+    return table.commit(rows, warehouse.keep_latest, (tag,) if tag else ())
 
 
 def clean(table: SnapshotTable) -> DataFrame:
@@ -58,19 +52,38 @@ def refresh_warehouse(table: SnapshotTable, grid, shape_files, crop_regions, cro
     return refresh(table, run.metrics, tag=job_id and f"job:{job_id}")
 
 
+def refresh_concurrently(table: SnapshotTable, grid, shape_files, crop_regions, crop_seasons, years,
+                         run_ts="2024-02-01 06:00:00", countries=regional.catalog.DEFAULT_COUNTRIES) -> DataFrame:
+    """Refresh the warehouse by one job per country and year, all at the same time.
+
+    Each job computes and commits by itself, as jobs of several applications on one
+    catalog would; none waits for another before it has rows to add. The first failure is
+    raised once all jobs have ended, and the rows of those that succeeded stay.
+    """
+    def job(country: str, year: int) -> None:
+        refresh_warehouse(table, grid, shape_files, crop_regions, crop_seasons, year, run_ts, [country])
+
+    jobs = [(country, year) for country in countries for year in years]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(table.spark)(job), *each) for each in jobs]
+    for done in started:
+        done.result()
+    return table.read()
+
+
 def load_export_files(table: SnapshotTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Append parsed export lines to the warehouse under new ids; rejected lines
     are written to ``quarantine_path`` with file name, line number and text.
 
     Files already loaded into the table (by name) are skipped, so a restarted
-    load appends each file once. Nothing is deduplicated.
+    load appends each file once. Nothing is deduplicated. A file loaded again after a stop
+    replaces its rejected lines.
     """
-    tag = F.concat(F.lit("file:"), F.col("file_name"))
+    tag = F.concat(F.lit("file:"), F.col("file_name")).alias("tag")
     lines = lines.join(table.loads(), tag == F.col("tag"), "left_anti")
     rows, rejected = export_files.parse_lines(lines)
-    rejected.write.mode("append").parquet(quarantine_path)
-    rows = with_ids(table, rows, ["file_name", "line_no"])
-    return table.commit(rows, tags=lines.select(tag.alias("tag")).distinct())
+    export_files.quarantine(rejected, quarantine_path, "file_name")
+    return table.commit(rows.select("*", tag), tags=lines.select(tag).distinct(), order=["file_name", "line_no"])
 
 
 def check_inputs(grid: DataFrame, year: int, variables=regional.VARIABLES) -> DataFrame:
@@ -114,7 +127,7 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     lines = export_files.read_export_files(grid.sparkSession, path)
     rows, rejected = export_files.parse_lines(lines)
     rejected.write.mode("overwrite").parquet(f"{path}_rejected")
-    return table.commit(with_ids(table, rows), warehouse.keep_latest, tags)
+    return refresh(table, rows, tags[0] if tags else None)
 
 
 def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_regions, crop_seasons,

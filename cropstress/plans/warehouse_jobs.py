@@ -223,6 +223,12 @@ def backfill_years(spark: SparkSession, root: str) -> DataFrame:
                                COUNTRIES)
 
 
+def concurrent_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse by one job per country and year from 2020 to 2023, all at once."""
+    return runs.refresh_concurrently(_warehouse(spark, root), *_grid_inputs(spark, root), range(2020, 2024), RUN_TS,
+                                     COUNTRIES)
+
+
 CSV_SCAN_SQL = q.with_ctes(q.CSV_PARSED) + "SELECT * FROM csv_rows"
 
 CSV_TABLE_LOAD_SQL = q.with_ctes(q.CSV_PARSED) + """

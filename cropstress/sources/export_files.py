@@ -135,3 +135,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = found.where("outcome.reason IS NULL").select("file_name", "line_no", *[f"outcome.{c}" for c in METRIC_COLUMNS])
     rejected = found.where("outcome.reason IS NOT NULL").select("file_name", "line_no", "line", "outcome.reason")
     return rows, rejected
+
+
+def quarantine(rejected: DataFrame, path: str, by: str) -> None:
+    """Keep rejected lines in one folder per value of the column ``by``, replacing those of
+    the same values, so that a load repeated after a stop keeps each line once."""
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cropstress import schemas
 from cropstress.operators import warehouse
-from cropstress.plans.runs import with_ids
 from cropstress.sources import export_files
 from cropstress.sources.warehouse import SnapshotTable
 
@@ -41,9 +40,9 @@ def apply_export_batch(table: SnapshotTable, quarantine_path: str, stream_id: st
         if applied is not None and epoch_id <= applied:
             return
         rows, rejected = export_files.parse_lines(batch)
-        rejected.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(quarantine_path)
-        rows = with_ids(table, rows, ["file_name", "line_no"])
-        table.commit(rows, warehouse.keep_latest, [f"{prefix}{epoch_id}"], replacing=prefix)
+        # a batch replayed after a stop replaces its rejected lines
+        export_files.quarantine(rejected.withColumn("batch", F.lit(epoch_id)), quarantine_path, "batch")
+        table.commit(rows, warehouse.keep_latest, (f"{prefix}{epoch_id}",), prefix, ["file_name", "line_no"])
 
     return apply
 

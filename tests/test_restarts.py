@@ -9,10 +9,10 @@ from datetime import date, datetime
 import pytest
 
 from cropstress.operators.warehouse import keep_latest
-from cropstress.plans import runs
+from cropstress.plans import runs, warehouse_jobs
 from cropstress.schemas import METRIC_HISTORY
 from cropstress.sources import tables
-from cropstress.sources.warehouse import SnapshotTable
+from cropstress.sources.warehouse import SnapshotTable, max_id, with_new_ids
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,40 @@ def test_cleaning_reaches_months_that_grew_without_it(spark, tmp_path):
     assert rows_of(table.read(), ["id"]) == [(3,), (4,)]
     assert table.parts().where("NOT clean").isEmpty()
     spark.sql("DROP VIEW IF EXISTS grown_test.weather")
+
+
+def test_loads_that_start_from_the_same_snapshot_are_both_kept(spark, tmp_path, monkeypatch):
+    march = date(2023, 3, 1)
+    seed = spark.createDataFrame([metric_row(7, march, 1.0)], METRIC_HISTORY)
+    table = SnapshotTable(spark, "same_start.weather", str(tmp_path / "wh"), seed)
+    prepare, others = SnapshotTable._prepare, [2.0, 3.0]
+
+    def overtaken(self, base, *rest):
+        snap = prepare(self, base, *rest)
+        if others:  # another job commits between this one's start and its end
+            value = others.pop()
+            row = spark.createDataFrame([metric_row(None, date(2023, 3, int(value)), value)], METRIC_HISTORY)
+            runs.refresh(SnapshotTable(spark, "same_start.weather", str(tmp_path / "wh"), seed), row)
+        return snap
+
+    monkeypatch.setattr(SnapshotTable, "_prepare", overtaken)
+    row = spark.createDataFrame([metric_row(None, march, 4.0)], METRIC_HISTORY)
+    after = runs.refresh(table, row, tag="mine")
+    assert sorted(r["value"] for r in after.collect()) == [2.0, 3.0, 4.0]
+    ids = [r["id"] for r in after.collect()]
+    assert len(set(ids)) == 3 and min(ids) > 7
+    assert rows_of(spark.table("same_start.weather"), ["id"]) == rows_of(after, ["id"])
+    assert table.newest() == 3 and table.holds("mine")
+    # the same load again adds nothing
+    assert rows_of(runs.refresh(table, row, tag="mine"), ["id"]) == rows_of(after, ["id"])
+
+
+def test_jobs_at_the_same_time_keep_the_rows_of_all(spark, root):
+    got = warehouse_jobs.concurrent_refresh(spark, root)
+    history = tables.read_history(spark, root)
+    added = with_new_ids(warehouse_jobs.backfill_years(spark, root), max_id(history), ["ts", "date", "type"])
+    expected = keep_latest(history.unionByName(added.select(*history.columns)))
+    columns = [c for c in expected.columns if c != "id"]
+    key = lambda df: sorted(tuple(str(round(v, 9) if isinstance(v, float) else v) for v in r) for r in df.select(*columns).collect())
+    assert key(got) == key(expected)
+    assert got.select("id").distinct().count() == got.count()
