@@ -4,37 +4,34 @@ current as grid files arrive, late files and corrections included.
 Each micro-batch is applied with ``foreachBatch``:
 
 1. the batch is landed on its own (latest issue per variable, day and cell);
-2. the (variable, month) partitions it touches are read from the canonical table,
-   merged with the batch by the same latest-issue rule, and rewritten with
-   dynamic partition overwrite, so an older issue arriving late never replaces
-   a newer one;
+2. the (variable, month) parts it touches are read from the canonical table and
+   merged with the batch by the same latest-issue rule, so an older issue arriving
+   late never replaces a newer one;
 3. the metric tables recompute only the days the batch touched (for
    precipitation also the following days whose windows reach back to them) and
    replace those rows.
 
-Every step is idempotent, so a micro-batch replayed after a stop (the checkpoint
-records which batches committed) gives the same tables: nothing is lost or
-counted twice.
+Parts are written as new files, and a new list of parts then takes the place of the old
+one (``PartTable``), so a stop at any point leaves the old or the new table. Every step is
+idempotent, so a micro-batch replayed after a stop (the checkpoint records which batches
+committed) gives the same tables: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cropstress import schemas
 from cropstress.operators import metrics, observations
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.plans.regional import RegionSet
-from cropstress.session import materialize, path_exists
+from cropstress.session import materialize
+from cropstress.sources.parts import PartTable
 
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
-CANONICAL_PARTS = ["variable", "year", "month"]
-METRIC_PARTS = ["year", "month"]
 REGION_DAY = ["location", "sub_location", "date"]
 
 
@@ -58,89 +55,42 @@ def _latest(rows: DataFrame) -> DataFrame:
             .drop("_rank", "lat_bin", "lon_bin"))
 
 
-def _partition_filter(parts: list[dict]) -> F.Column:
-    """OR of equalities selecting the listed partitions (a handful per batch)."""
-    return reduce(lambda a, b: a | b, [
-        reduce(lambda x, y: x & y, [F.col(k) == F.lit(v) for k, v in p.items()]) for p in parts
-    ])
-
-
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table partitioned by month, read with its declared schema: a first write that
-    was stopped leaves a folder without files, which is an empty table."""
-    declared = spark.createDataFrame([], schema).schema
-    return spark.read.schema(T.StructType([*declared, T.StructField("year", T.IntegerType()),
-                                           T.StructField("month", T.IntegerType())])).parquet(path)
-
-
-class CanonicalTable:
-    """The canonical observation table, partitioned by (variable, year, month)."""
+class CanonicalTable(PartTable):
+    """The canonical observation table, in parts by (variable, year, month)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schemas.LANDED_OBSERVATION)
-        return _stored(self.spark, self.path, schemas.LANDED_OBSERVATION).select(*LANDED_COLUMNS)
+        super().__init__(spark, path, schemas.LANDED_OBSERVATION, ["variable", "year", "month"])
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows dated in [first, last], reading only the months that hold them."""
         lo, hi = first.year * 12 + first.month, last.year * 12 + last.month
-        table = _stored(self.spark, self.path, schemas.LANDED_OBSERVATION)
-        return (table.where((F.col("year") * 12 + F.col("month")).between(lo, hi))
-                .where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
-                .select(*LANDED_COLUMNS))
+        rows = self.read((F.col("year") * 12 + F.col("month")).between(lo, hi))
+        return rows.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
 
     def upsert(self, batch: DataFrame) -> list[dict]:
         """Merge raw grid rows into the table; returns the touched (variable, date) pairs."""
-        landed = observations.land_grid(batch).select(*LANDED_COLUMNS)
-        keyed = landed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        touched_parts = [r.asDict() for r in keyed.select(*CANONICAL_PARTS).distinct().collect()]
-        if not touched_parts:
-            return []
-        touched_days = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
-        if path_exists(self.spark, self.path):
-            current = _stored(self.spark, self.path, schemas.LANDED_OBSERVATION).where(_partition_filter(touched_parts))
-            merged = _latest(current.select(*LANDED_COLUMNS).unionByName(landed))
-        else:
-            merged = landed
-        merged = materialize(merged.withColumn("year", F.year("date")).withColumn("month", F.month("date")),
-                             "canonical_batch")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*CANONICAL_PARTS).parquet(self.path))
-        return touched_days
-
-
-class RegionDayTable:
-    """A table of region-day metric rows, partitioned by (year, month); rows of
+        landed = materialize(observations.land_grid(batch).select(*LANDED_COLUMNS), "landed_batch")
+        # a row per variable and day of the batch
+        touched = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
+        if touched:
+            parts = {(t["variable"], t["date"].year, t["date"].month) for t in touched}
+            parts = [dict(zip(self.keys, part)) for part in sorted(parts)]
+            self.replace(_latest(self.read(self.any_of(parts)).unionByName(landed)), parts)
+        return touched
+
+
+class RegionDayTable(PartTable):
+    """A table of region-day metric rows, in parts by (year, month); rows of
     recomputed days replace the stored ones."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def read(self) -> DataFrame:
-        empty = self.spark.createDataFrame([], self.schema)
-        if not path_exists(self.spark, self.path):
-            return empty
-        return _stored(self.spark, self.path, self.schema).select(*empty.columns)
+        super().__init__(spark, path, schema, ["year", "month"])
 
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
-        if not days:
-            return
-        months = sorted({(d.year, d.month) for d in days})
-        parts = [{"year": y, "month": m} for y, m in months]
-        fresh = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        if path_exists(self.spark, self.path):
-            kept = (_stored(self.spark, self.path, self.schema).where(_partition_filter(parts))
-                    .where(~F.col("date").isin(days)))
-            fresh = kept.unionByName(fresh)
-        fresh = materialize(fresh, "region_day_batch")
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*METRIC_PARTS).parquet(self.path))
+        if days:
+            parts = [{"year": y, "month": m} for y, m in sorted({(d.year, d.month) for d in days})]
+            kept = self.read(self.any_of(parts)).where(~F.col("date").isin(days))
+            self.replace(kept.unionByName(rows), parts)
 
 
 TEMPERATURE_SCHEMA = ("location STRING, sub_location STRING, date DATE, tmax_mean DOUBLE, hi33 DOUBLE, "

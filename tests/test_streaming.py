@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from cropstress.operators import metrics, observations, warehouse
 from cropstress.plans import metric_jobs, regional, runs, stream_jobs
@@ -169,6 +171,33 @@ def test_a_table_in_a_folder_streams_like_one_file(spark, root, tmp_path):
     assert stream_jobs.stream_grid_latest(spark, str(tmp_path)).count() == stream_jobs.stream_grid_latest(spark, root).count() > 0
 
 
-def test_a_stopped_first_write_leaves_an_empty_table(spark, tmp_path):
-    (tmp_path / "canonical").mkdir()
-    assert grid_stream.CanonicalTable(spark, str(tmp_path / "canonical")).read().count() == 0
+# a batch writes new rows, then a new list, of the grid, the temperature and the rain table
+@pytest.mark.parametrize("stop", [6 + 1, 6 + 3])
+def test_a_stop_at_any_write_loses_nothing(spark, root, tmp_path, monkeypatch, stop):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    grid = tables.read_grid(spark, root).where("time >= '2023-01-20' AND time < '2023-02-10'")
+    for i, half in enumerate(grid.randomSplit([1.0, 1.0], 3)):
+        half.coalesce(1).write.parquet(f"{tmp_path}/staged{i}")
+        name = next(f for f in os.listdir(tmp_path / f"staged{i}") if f.endswith(".parquet"))
+        os.link(tmp_path / f"staged{i}" / name, source / f"{i}.parquet")
+    regions = metric_jobs.load_regions(spark, root)
+    write, written = DataFrameWriter.parquet, []
+
+    def stopped(self, path, *rest, **options):
+        if "/state/" in path:
+            if len(written) == stop:
+                raise RuntimeError("stopped")
+            written.append(path)
+        return write(self, path, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
+    with pytest.raises(StreamingQueryException):
+        run_grid(spark, str(source), f"{tmp_path}/state", regions)
+    monkeypatch.undo()
+    canonical, temperature, _ = run_grid(spark, str(source), f"{tmp_path}/state", regions)
+    cols = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
+    assert rows_of(canonical.read(), cols) == rows_of(observations.land_grid(grid), cols)
+    heat = metrics.heat_index(regional.region_stats(grid, regions, None, ["tmax"]))
+    days = [*"location sub_location date hi33".split()]
+    assert rows_of(temperature.read(), days) == rows_of(heat, days)
