@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Pieces and pairs a worker remembers before it starts anew, and texts encoded at a time.
 KNOWN_PIECES, KNOWN_PAIRS, GROUP = 800_000, 1_000_000, 512
 
+# Bytes from which a word's pairs are merged from a heap.
+LONG_WORD = 200
+
 
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies:
@@ -73,6 +77,8 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """The tokens of a word by merging its best-ranked pair, leftmost first."""
+        if len(word) > LONG_WORD:
+            return self._merge_long(word)
         parts, never = [word[i : i + 1] for i in range(len(word))], len(self.merges)
         rank = self.merges.get
         ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
@@ -86,6 +92,29 @@ class Vocabulary:
                 ranks[i] = rank((parts[i], parts[i + 1]), never)
         return [self.ids[p] for p in parts]
 
+    def _merge_long(self, word: bytes) -> list[int]:
+        """As ``merge``, with the pairs in a heap: n log n steps for n bytes."""
+        end, rank = len(word), self.merges.get
+        parts: list[bytes | None] = [word[i : i + 1] for i in range(end)]
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(heap)
+        while heap:
+            best, i = heappop(heap)
+            j = after[i]
+            # a pair is out of date if one of its parts has been merged since
+            if parts[i] is None or j == end or rank((parts[i], parts[j])) != best:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], None
+            after[i] = j = after[j]
+            if j < end:
+                before[j] = i
+                if (r := rank((parts[i], parts[j]))) is not None:
+                    heappush(heap, (r, i))
+            if (h := before[i]) >= 0 and (r := rank((parts[h], parts[i]))) is not None:
+                heappush(heap, (r, h))
+        return [self.ids[p] for p in parts if p is not None]
+
     def propose(self, word: bytes) -> list[int]:
         """The tokens of a word by longest match from the left."""
         found, at = [], 0

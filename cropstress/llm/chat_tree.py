@@ -25,9 +25,9 @@ _CONTROL = re.compile(r"<(?=/?turn>|text>)")
 _TURN = re.compile(r"<turn>(.*?)<text>(.*?)</turn>", re.S)
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
-# Characters of roles and texts at which a pack is full; a longer conversation has a pack
-# of its own.
-PACK_CHARS = 65_536
+# Characters of roles and texts, and conversations, at which a pack is full; a longer
+# conversation has a pack of its own.
+PACK_CHARS, PACK_CONVERSATIONS = 65_536, 4_096
 LEARNED_ROLE = "assistant"
 
 _SPAN = "array<struct<start:long,end:long>>"
@@ -99,7 +99,8 @@ def _pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for conv_id, rows in zip(frame["conv_id"], frame["turns"]):
             turns = [(t["role"], t["text"]) for t in rows]
             grown = sum(len(r) + len(t) for r, t in turns[pack.shared(turns):])
-            if pack.segments and pack.size + grown > PACK_CHARS:
+            full = len(pack.conversations) >= PACK_CONVERSATIONS
+            if pack.segments and (full or pack.size + grown > PACK_CHARS):
                 yield pack.row()
                 pack = _Pack()
             pack.add(None if pd.isna(conv_id) else int(conv_id), turns)

@@ -5,7 +5,8 @@ Round k ranks the first 2^k lines of every suffix by sorting the distinct pairs
 that round k-1 gave its two halves. Suffixes that share their first n lines form a
 longest-common-prefix interval, which two overlapping ranks name exactly. Every interval of
 at least MIN_WORDS words with more than one suffix is a repeated run of lines; its first
-copy stays and later copies are deleted.
+copy stays and later copies are deleted. A copy that starts inside the first one is part of
+it: of one line repeated a hundred times, as many stay as make up a run.
 
 A repeated run is the union of its shortest parts that still have MIN_WORDS words. Such a
 part has at most MIN_WORDS lines, so the number of rounds is bounded whatever the texts are.
@@ -82,7 +83,7 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, text hash and ``removed`` (sorted places among the lines with words) for
+    """``doc_id``, text hash and ``_removed`` (sorted places among the lines with words) for
     each document that holds later copies of repeated runs."""
     lines = materialize(_lines(docs), "lines")
     known = _repeated(lines, ["a", "b"], "rank0")
@@ -113,11 +114,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = runs.select("head", "tail", "length", F.struct(DOCUMENT, "start").alias("at"))
     interval = ["head", "tail", "length"]
     first = runs.groupBy(*interval).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    later = runs.join(first, interval).where("at > first")
+    within = (F.col(f"at.{DOCUMENT}") == F.col(f"first.{DOCUMENT}")) & (F.col("at.start") < F.col("first.start") + F.col("length"))
+    later = runs.join(first, interval).where((F.col("at") > F.col("first")) & ~within)
     places = F.explode(F.sequence(F.col("at.start"), F.col("at.start") + F.col("length") - 1))
     removed = later.select(f"at.{DOCUMENT}", places.alias("seq"))
-    lists = removed.groupBy(DOCUMENT).agg(F.array_sort(F.collect_set("seq")).alias("removed"))
-    return lists.select(f"{DOCUMENT}.*", "removed")
+    lists = removed.groupBy(DOCUMENT).agg(F.array_sort(F.collect_set("seq")).alias("_removed"))
+    return lists.select(f"{DOCUMENT}.*", "_removed")
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -128,7 +130,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Lines are equal if they agree in every character; lines without words are skipped when
     runs are compared and are never removed. The first copy is the one with the smallest id,
     then text hash, then place; a missing id comes first. A run may also repeat inside one
-    document. Rows that share id and text are one document and get the same result. Null and
+    document, where copies that start inside the first stay with it. Rows that share id and text are one document and get the same result. Null and
     empty texts stay as they are.
     """
     removed = repeated_lines(docs, min_words)
@@ -137,12 +139,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     def rest(lines: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(lines) - 1)
         filled = F.filter(places, lambda i: _has_word(F.get(lines, i)))
-        gone = let(filled, lambda f: F.transform("removed", lambda i: F.get(f, i)))
+        gone = let(filled, lambda f: F.transform("_removed", lambda i: F.get(f, i)))
         return F.array_join(F.transform(F.array_except(places, gone), lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
     kept = [c for c in docs.columns if c != "n_removed_lines"]
     return keyed.join(removed, same_document(keyed, removed), "left").select(
         *(text.alias(c) if c == "text" else keyed[c] for c in kept),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed_lines"),
+        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed_lines"),
     )

@@ -146,8 +146,13 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*rest.columns, sets], [*rest.schema.names, "shingle_set"])
 
 
-def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
-    """The number of common shingles of each set and each other set."""
+def overlaps(sets: list[np.ndarray], others: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The number of common shingles of each set and each other set, 0 for pairs that are
+    not ``wanted``: these are never compared."""
+    common = np.zeros(wanted.shape, np.float32)
+    rows = np.flatnonzero(wanted.any(axis=1))
+    if not len(rows):
+        return common
     flat = np.concatenate([*sets, *others])
     _, token, seen = np.unique(flat, return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets) + len(others)), [len(s) for s in [*sets, *others]])
@@ -156,13 +161,15 @@ def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     _, token = np.unique(token, return_inverse=True)
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
-    common = np.zeros((len(sets), len(others)), np.float32)
-    width = 4096  # shingles multiplied at a time
+    width = 4096  # shingles compared at a time
     for low in range(0, int(token[-1]) + 1 if len(token) else 0, width):
         a, b = np.searchsorted(token, [low, low + width])
         has = np.zeros((len(sets) + len(others), width), np.float32)
         has[owner[a:b], token[a:b] - low] = 1
-        common += has[: len(sets)] @ has[len(sets) :].T
+        right = has[len(sets) :]
+        for i in rows:
+            pairs = wanted[i]
+            common[i, pairs] += right[pairs] @ has[i]
     return common
 
 
@@ -182,12 +189,11 @@ def _verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             sets = [np.frombuffer(s, np.uint64) for s in frame["shingle_set"].iloc[rows]]
             rest = sets if within else [np.frombuffer(s, np.uint64) for s in frame["shingle_set"].iloc[others]]
-            common = overlaps(sets, rest)
-            near = common >= THRESHOLD * (sizes[rows][:, None] + sizes[others][None, :] - common) - 1e-6 * common
-            for i, row in enumerate(rows):
-                near[i] &= may_reach(signs[row], signs[others])
+            likely = np.array([may_reach(signs[row], signs[others]) for row in rows])
             if within:
-                np.fill_diagonal(near, False)
+                np.fill_diagonal(likely, False)
+            common = overlaps(sets, rest, likely)
+            near = likely & (common >= THRESHOLD * (sizes[rows][:, None] + sizes[others][None, :] - common) - 1e-6 * common)
             out += zip(uid[rows], near @ copies[others], np.zeros(len(rows), int))
             if not within:
                 out += zip(uid[others], near.T @ copies[rows], np.zeros(len(others), int))

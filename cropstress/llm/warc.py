@@ -10,6 +10,7 @@ Spark's own writer and reader move the bytes, so archives may lie wherever Spark
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -33,6 +34,9 @@ SEPARATOR = struct.pack("<II", SKIPPABLE[0], 0).decode("ascii")
 REVISIT_BYTES = 1000
 SAMPLE_RECORDS, DICTIONARY_BYTES = 500, 32768
 
+# Compressed bytes after which a new archive starts, since readers take in whole archives.
+ARCHIVE_BYTES = 64 << 20
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -63,7 +67,8 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
 
 
 def _frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    compressor = None
+    """The frames of one archive after another: ``archive`` and ``place`` number them."""
+    compressor, dictionary, archive, place, size = None, [], 0, 0, 0
     for frame in frames:
         columns = ("page_id", "url", "payload", "digest", "refers_to", "revisit")
         records = [
@@ -73,10 +78,17 @@ def _frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if compressor is None and records:
             trained = _dictionary(records[:SAMPLE_RECORDS])
             compressor = zstandard.ZstdCompressor(dict_data=trained, write_content_size=True)
-            if trained:
-                data = trained.as_bytes()
-                yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data]})
-        yield pd.DataFrame({"frame": [compressor.compress(r) for r in records]})
+            data = trained.as_bytes() if trained else b""
+            dictionary = [struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data] if trained else []
+        rows = []
+        for record in records:
+            if size >= ARCHIVE_BYTES:
+                archive, size = archive + 1, 0
+            packed = compressor.compress(record)
+            for written in [packed] if size else [*dictionary, packed]:
+                rows.append((archive, place, written))
+                size, place = size + len(written), place + 1
+        yield pd.DataFrame(rows, columns=["archive", "place", "frame"])
 
 
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -89,7 +101,7 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to archives in the new
-    folder ``path``, one for each partition read.
+    folder ``path``: one for each partition read, or more if it exceeds ARCHIVE_BYTES.
 
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least 1000
     bytes, the page with the largest id is stored in full and the others revisit it; rows
@@ -105,9 +117,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .drop("_copies")
     )
     revisit = F.coalesce(F.col("refers_to") != F.coalesce("page_id", F.col("refers_to") - 1), F.lit(False))
-    records = rows.join(holders, "digest", "left").withColumn("revisit", revisit)
-    frames = records.select("page_id", "url", "payload", "digest", "refers_to", "revisit").mapInPandas(_frames, "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).option("compression", "none").text(path)
+    # small payloads have no partner: their own key spreads them, also if all are empty
+    key = F.when(F.length("payload") >= REVISIT_BYTES, F.col("digest")).otherwise(F.concat(F.lit("-"), F.xxhash64("page_id", "url")))
+    records = rows.withColumn("key", key).join(holders.withColumnRenamed("digest", "key"), "key", "left").withColumn("revisit", revisit)
+    frames = records.select("page_id", "url", "payload", "digest", "refers_to", "revisit").mapInPandas(
+        _frames, "archive int, place long, frame binary")
+    ordered = frames.sortWithinPartitions("archive", "place").select("archive", F.col("frame").cast("string").alias("value"))
+    ordered.write.partitionBy("archive").option("lineSep", SEPARATOR).option("compression", "none").text(path)
 
 
 def read_frames(archive: bytes) -> Iterator[bytes]:
@@ -150,23 +166,37 @@ def parse_record(record: bytes) -> dict:
     length = int(fields.get("content-length", -1))
     if length < 0 or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ArchiveError(f"record {fields.get('warc-record-id')} does not have its stated length")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    stated = re.search(rb"(?mi)^content-length: *(\d+)", http)
-    kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
-    if kind == "response" and (stated is None or int(stated[1]) != len(payload) or hashlib.sha1(payload).hexdigest() != digest):
-        raise ArchiveError(f"record {fields.get('warc-record-id')} does not hold its stated payload")
     number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(\d+|-\d+)>", fields.get(name, ""))) else None
+    kind, digest = fields.get("warc-type"), _hex(fields.get("warc-payload-digest"))
+    payload = stated = None
+    if kind in ("response", "revisit"):
+        http, _, payload = rest[:length].partition(b"\r\n\r\n")
+        found = re.search(rb"(?mi)^content-length: *(\d+)", http)
+        stated = int(found[1]) if found else None
+    if kind == "response":
+        held = hashlib.sha1(payload).hexdigest()
+        if stated not in (None, len(payload)) or digest not in (None, held):
+            raise ArchiveError(f"record {fields.get('warc-record-id')} does not hold its stated payload")
+        digest, stated = held, len(payload)
     return {
         "page_id": number("warc-record-id"),
-        "url": fields["warc-target-uri"],
+        "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": number("warc-refers-to"),
         "payload_digest": digest,
-        "payload_bytes": int(stated[1]) if stated else None,
+        "payload_bytes": stated,
         "payload": payload if kind == "response" else None,
     }
 
 
+def _hex(digest: str | None) -> str | None:
+    """A SHA-1 digest in lower-case hex, from hex or base 32; null for other algorithms."""
+    algorithm, _, value = (digest or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -190,8 +220,9 @@ def _table(rows: list[dict]) -> pd.DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in the folder ``path``: page_id, url, record_type,
     refers_to, payload_digest (lower-case hex SHA-1), payload_bytes, and payload (null for
-    revisits). A damaged archive fails the job. An archive is one row for Spark, so it must
-    stay under 2 GB."""
+    revisits). Records of other kinds, such as warcinfo, have no payload, and archives of
+    other writers no page_id. A damaged archive fails the job. An archive is one row for
+    Spark, so those of other writers must stay under 2 GB."""
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(_read, RECORD)
 
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from cropstress.llm import chat_repair, queries, shards, spelling
@@ -134,7 +135,6 @@ def faulty(rows):
 @pytest.mark.parametrize("block", [4096, 3])
 def test_repairs_match_trying_every_edit(spark, monkeypatch, block):
     monkeypatch.setattr(chat_repair, "BLOCK_TURNS", block)
-    monkeypatch.setattr(chat_repair, "EDIT_ROWS", block)
     # made-up turns, many of them damaged on purpose
     rng = random.Random(3)
     said = ["Yes.", "No!", "why?\n", "cut off", "", " \t", None, "é. ", "Fine."]
@@ -171,6 +171,16 @@ def test_long_runs_are_unrolled_like_single_turns():
     assert len(audit) == 10**6 and cost == 5 * 10**5
 
 
+def test_edits_come_in_batches_of_bounded_size(monkeypatch):
+    fine = chat_repair.SYMBOLS["u", "fine"] + chat_repair.SYMBOLS["a", "fine"]
+    columns = {"start": [0, 4, 5], "symbols": [fine * 2, fine[:1], fine], "audit": ["KKKK", "KI", "DD"]}
+    whole = pa.Table.from_batches(chat_repair._turn_edits(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert whole.to_pydict() == {"place": list(range(7)), "written": ["S", "S", "S", "S", "Sa", "", ""]}
+    monkeypatch.setattr(chat_repair, "EDIT_ROWS", 3)
+    parts = list(chat_repair._turn_edits(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert [len(p) for p in parts] == [3, 3, 1] and pa.Table.from_batches(parts).to_pydict() == whole.to_pydict()
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert shards.interleaved(shards.with_digests(empty)).count() == 0

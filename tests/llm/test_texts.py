@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cropstress.llm import line_dedup, personal_data, quality, source_mix, text_join
@@ -77,6 +78,12 @@ def test_a_pair_is_dropped_only_when_it_can_hardly_reach_the_threshold():
     assert all(m / n < 0.8 for n, m in needed.items()) and list(needed.values()) == sorted(needed.values())
 
 
+def test_dropped_pairs_are_never_compared():
+    sets = [np.array([1, 2, 3, 9], np.uint64), np.array([1, 2, 3, 4], np.uint64), np.array([2, 3], np.uint64)]
+    wanted = np.array([[False, True, False], [True, False, False], [False, False, False]])
+    assert text_join.overlaps(sets, sets, wanted).tolist() == [[0, 3, 0], [3, 0, 0], [0, 0, 0]]
+
+
 def test_later_copies_of_long_runs_go(spark, rows):
     docs = table(spark, rows)
     got = line_dedup.without_repeated_lines(table(spark, rows))
@@ -94,18 +101,29 @@ def test_line_dedup_on_random_lines(spark):
     docs = table(spark, rows)
     rows = [(i, t, 0) for i, t, _ in rows]
     got = {r.doc_id: r.n_removed_lines for r in line_dedup.without_repeated_lines(docs, min_words=9).collect()}
-    seen = set()
+    first: dict = {}
     for i, text, _ in rows:
         found, gone = text.split("\n") if text else [], set()
+        words = lambda a, b: len(WORD.findall(" ".join(found[a:b])))
         for a in range(len(found)):
-            for b in range(a, len(found)):
-                if len(WORD.findall(" ".join(found[a : b + 1]))) >= 9:
-                    key = tuple(found[a : b + 1])
-                    gone |= set(range(a, b + 1)) if key in seen else set()
-                    seen.add(key)
+            for b in range(a + 1, len(found) + 1):
+                # runs that are long enough, but not without their last or first line
+                if words(a, b) >= 9 and (words(a, b - 1) < 9 or words(a + 1, b) < 9):
+                    doc, start = first.setdefault(tuple(found[a:b]), (i, a))
+                    if doc != i or a >= start + b - a:
+                        gone |= set(range(a, b))
         assert got[i] == len(gone), i
 
 
+def test_a_first_copy_stays_whole(spark):
+    line = "ten words that stand on one line again and again"
+    rows = [(1, "\n".join([line] * 20), "theirs"), (2, "\n".join([line] * 20), "theirs"), (3, None, "theirs")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed string")
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got[1].text == "\n".join([line] * 5) and got[1].removed == "theirs"
+    assert (got[2].text, got[2].n_removed_lines, got[3].text) == ("", 20, None)
+
+
 def test_quality_measures_match_python(spark, rows):
     extra = [(30, "a b c d e a b c d e f " * 2, "a"), (31, "HOME | NEWS | ABOUT | MORE\n" + rows[0][1], "a"), (32, "x$$ y## " * 20, "a")]
     docs = table(spark, rows + extra)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import struct
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -83,6 +86,33 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert warc.read_archives(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_archives_end_at_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 20_000)
+    rng = random.Random(2)
+    rows = [(i, f"http://x/{i}", "".join(rng.choice("abcdefgh ") for _ in range(2000))) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    compressed = list(warc._frames(iter([pages.selectExpr(
+        "page_id", "url", "encode(html, 'UTF-8') payload", "sha1(encode(html, 'UTF-8')) digest", "CAST(NULL AS LONG) refers_to", "false revisit"
+    ).toPandas()])))[0]
+    sizes = compressed.groupby("archive")["frame"].agg(lambda f: sum(map(len, f)))
+    assert len(sizes) > 5 and sizes.max() < 60_000
+    for _, archive in compressed.groupby("archive"):
+        # every archive brings its own dictionary
+        assert all(warc.parse_record(r)["payload"] for r in warc.read_frames(b"".join(archive["frame"])))
+    warc.write_archives(pages, f"{tmp_path}/a")
+    assert {(r.page_id, r.payload.decode()) for r in warc.read_archives(spark, f"{tmp_path}/a").collect()} == {(i, t) for i, _, t in rows}
+
+
+def test_records_of_other_writers():
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 5\r\n\r\nsoft:\r\n\r\n"
+    assert warc.parse_record(info)["record_type"] == "warcinfo"
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n"
+    got = warc.parse_record(head.encode() + block + b"\r\n\r\n")
+    assert (got["payload"], got["payload_digest"], got["payload_bytes"]) == (b"hello", hashlib.sha1(b"hello").hexdigest(), 5)
+
+
 def test_dictionary_frame_and_damage():
     samples = [f"WARC record {i} with common words {i * 7}".encode() * 9 for i in range(400)]
     trained = zstandard.train_dictionary(4096, samples)
@@ -134,6 +164,27 @@ def test_shared_turns_are_written_once():
     assert pack.segments[2]["attends"] == [{"start": 0, "end": pack.segments[1]["end"]}]
 
 
+def test_equal_conversations_fill_several_packs(monkeypatch):
+    monkeypatch.setattr(chat_tree, "PACK_CONVERSATIONS", 100)
+    # made-up turns
+    turns = [{"role": "user", "text": "same"}]
+    packs = pd.concat(chat_tree._pack(iter([pd.DataFrame({"conv_id": range(1000), "turns": [turns] * 1000})])))
+    assert [len(c) for c in packs["conversations"]] == [100] * 10
+    back = pd.concat(chat_tree._restore(iter([packs])))
+    assert back["conv_id"].tolist() == list(range(1000)) and all(t == turns for t in back["turns"])
+
+
+def test_very_long_words_are_merged_quickly():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(9)
+    word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(20_000))
+    words, reference = bpe.Vocabulary(path), Tokenizer.from_file(path)
+    for text in (word, "a" * 20_001, "the" * 5000):
+        assert words.encode([text])[0].tolist() == reference.encode(text, add_special_tokens=False).ids
+    start = time.perf_counter()
+    ids, starts = words.encode([word * 50])
+    assert words.decode(ids, starts) == [word * 50] and time.perf_counter() - start < 60
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference, rng = Tokenizer.from_file(path), random.Random(8)
