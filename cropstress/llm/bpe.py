@@ -217,7 +217,7 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.select(kept).columns, values], [*kept, name])
 
 
-def _path(path: str | None) -> str:
+def vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
@@ -230,12 +230,12 @@ def encode_texts(df: DataFrame, path: str | None = None, text: str = "text", ids
     which replaces a column of that name. A null or empty text has no tokens. The strings
     of special tokens are encoded as these tokens. ``path`` defaults to the vocabulary file
     in the folder TOKENIZER_DIR."""
-    run = partial(_encode, path=_path(path), text=text, ids=ids)
+    run = partial(_encode, path=vocabulary_path(path), text=text, ids=ids)
     return df.mapInArrow(run, _schema(df, ids, T.ArrayType(T.IntegerType())))
 
 
 def decode_tokens(df: DataFrame, path: str | None = None, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``df`` with the text that ``ids`` spell in the last column ``text``, which replaces a
     column of that name. No ids, or a null, give an empty text."""
-    run = partial(_decode, path=_path(path), ids=ids, text=text)
+    run = partial(_decode, path=vocabulary_path(path), ids=ids, text=text)
     return df.mapInArrow(run, _schema(df, text, T.StringType()))

@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstress.llm.bpe import vocabulary, vocabulary_path
+
 # The template is <turn>ROLE<text>TEXT</turn>. Inside roles and texts a backslash goes
 # before every backslash and splits every control string after its "<".
 _CONTROL = re.compile(r"<(?=/?turn>|text>)")
@@ -160,3 +163,34 @@ def digests(conversations: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+TOKEN_PACK = PACK.replace("text string", "token_ids array<int>")
+
+
+def _tokenize(frames: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
+    words = vocabulary(path)
+    special = re.compile("|".join(map(re.escape, words.special)) or "(?!)")
+    for frame in frames:
+        rows = []
+        for text, segments, loss, conversations in frame[["text", "segments", "loss", "conversations"]].itertuples(index=False):
+            # tokens end where segments and masks do, and inside strings that mean a special token
+            edges = {0, len(text), *(s[k] for s in [*segments, *loss] for k in ("start", "end"))}
+            edges = sorted(edges | {m.start() + 1 for m in special.finditer(text)})
+            ids, starts = words.encode([text[a:b] for a, b in zip(edges, edges[1:])])
+            at = dict(zip(edges, starts.tolist()))
+            moved = lambda spans: [{"start": at[s["start"]], "end": at[s["end"]]} for s in spans]
+            placed = []
+            for segment, own in zip(segments, moved(segments)):
+                attends = moved(segment["attends"])
+                placed.append({**own, "position": sum(a["end"] - a["start"] for a in attends), "attends": attends})
+            rows.append((ids.tolist(), placed, moved(loss), conversations))
+        yield pd.DataFrame(rows, columns=["token_ids", "segments", "loss", "conversations"])
+
+
+def tokenize_packs(packs: DataFrame, path: str | None = None) -> DataFrame:
+    """``packs`` as models train on them: ``token_ids`` in place of the text, and all offsets
+    and positions counted in tokens. A token's position id is its segment's position and its
+    place in the segment. Text that spells a special token is encoded as ordinary text.
+    ``path`` is the vocabulary file, by default the one in the folder TOKENIZER_DIR."""
+    return packs.mapInPandas(partial(_tokenize, path=vocabulary_path(path)), TOKEN_PACK)

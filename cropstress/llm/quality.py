@@ -21,7 +21,8 @@ _WHITE = " \t\n\x0b\x0c\r"
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 
 # A line fails on more punctuation marks than this per word, on this many menu separators,
-# or on a boilerplate phrase if it has at most BOILERPLATE_WORDS words.
+# if at least every second word is a link, or, with at most BOILERPLATE_WORDS words, on a
+# boilerplate phrase or an end that breaks off in dots, as teasers do.
 MARKS_PER_WORD, MENU_SEPARATORS, BOILERPLATE_WORDS = 1.5, 3, 25
 MARK = r"[!-/:-@\[-`{-~]"
 MENU = r"[|»›•·]|\s(?:>|::)\s"
@@ -57,11 +58,15 @@ def repeated_words(found: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line with words is running text: not mostly marks, menu or boilerplate."""
-    count = F.size(F.split(F.trim(line), " +"))
+    """Whether a line with words is running text: not mostly marks or links, nor a menu,
+    teaser or boilerplate."""
+    count = F.size(F.split(F.trim(F.translate(line, _WHITE, " " * len(_WHITE))), " +"))
     marks = F.regexp_count(line, F.lit(MARK)) <= F.greatest(count * MARKS_PER_WORD, F.lit(3.0))
     menu = F.regexp_count(line, F.lit(MENU)) < MENU_SEPARATORS
-    return marks & menu & ~((count <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
+    links = (F.length(line) - F.length(F.replace(line, F.lit("://"), F.lit("")))) / 3
+    end = F.rtrim(line)
+    short = end.endswith("...") | end.endswith("…") | line.rlike(BOILERPLATE)
+    return marks & menu & ~(line.contains("://") & (2 * links >= count)) & ~((count <= BOILERPLATE_WORDS) & short)
 
 
 def judged(docs: DataFrame) -> DataFrame:

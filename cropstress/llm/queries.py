@@ -30,7 +30,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans")
+        "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"),
+        *map(count, personal_data.KINDS[len(personal_data.BASE_KINDS):]), F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -9,8 +10,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cropstress.llm import line_dedup, personal_data, quality, source_mix, text_join
+from cropstress.llm import line_dedup, personal_data, quality, queries, source_mix, text_join
 from cropstress.llm.documents import TEXT_HASH
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +176,28 @@ def test_anchors_add_addresses_and_accounts(spark):
     assert spans["address"] == "https://joe:pw1@host.org" and spans["account"] == "abc12345"
 
 
+def test_keys_are_found_by_shape_and_check_digits(spark, tmp_path):
+    # made-up keys and account numbers
+    text = ("AKIA" + "Q1W2E3R4T5Y6U7I8" + " ghp_" + "a1B2c3" * 6 + " DE89 3704 0044 0532 0130 00 not DE88 3704 0044 0532 0130 00 "
+            "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b2b0b822cd15d6c15b0f00a08 " + "1" * 40 + " " + "ab1" * 20)
+    found = [(k, text[a:b]) for k, a, b in personal_data.find_spans(text) if k in ("iban", "key")]
+    assert found == [("iban", "DE89 3704 0044 0532 0130 00"), ("key", text.split()[0]), ("key", text.split()[1]),
+                     ("key", "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b2b0b822cd15d6c15b0f00a08")]
+    table(spark, [(1, text, "a"), (2, None, "a"), (3, "é a@b.c", "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert (got[1].n_iban, got[1].n_key, got[2].n_spans, got[3].spans) == (1, 3, 0, "email:2:7")
+    assert got[3].base_sha256 == hashlib.sha256(b"email:2:7").hexdigest() and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+@pytest.mark.parametrize("line,passes", [
+    ("An ordinary line of running text, with a link to https://example.com/page.", True), ("https://a.example/x https://b.example/y", False),
+    ("The first words of another story...", False), ("word " * 30 + "...", True), ("a\tb\tc\td, e; f: g! h? i.", True),
+    ("HOME | NEWS | ABOUT | MORE", False), ("Click here", False), ("?!?!?! ### $$$", False),
+])
+def test_lines(spark, line, passes):
+    assert spark.createDataFrame([(line,)], "line string").select(quality.line_passes(F.col("line"))).first()[0] is passes
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randrange(1, 40), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(2000)] + [(None, None, "a"), (3, "", "zero")]

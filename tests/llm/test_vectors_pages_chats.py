@@ -174,6 +174,28 @@ def test_equal_conversations_fill_several_packs(monkeypatch):
     assert back["conv_id"].tolist() == list(range(1000)) and all(t == turns for t in back["turns"])
 
 
+def test_packs_in_tokens_hold_the_same_conversations(spark):
+    # made-up turns, one of which spells a special token
+    said = ["hello there", "<|endoftext|> is text", "", "é 漢字", "one more turn"]
+    rows = [(c, t, ["user", "assistant"][t % 2], said[(t * (c % 3)) % 5]) for c in range(30) for t in range(4)]
+    packs = chat_tree.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    formatted = {r.conv_id: r for r in chat_tree.read_conversations(packs).collect()}
+    words = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    spell = lambda ids: b"".join(words.bytes_of[i] for i in ids).decode()
+    seen = 0
+    for pack in chat_tree.tokenize_packs(packs).collect():
+        assert not set(pack.token_ids) & set(words.special.values())
+        for conv_id, last in pack.conversations:
+            own = pack.segments[last]
+            spans = [*own.attends, own]
+            assert spell([i for s in spans for i in pack.token_ids[s.start : s.end]]) == formatted[conv_id].formatted
+            assert own.position == sum(s.end - s.start for s in own.attends)
+            learned = [m for s in spans for m in pack.loss if s.start <= m.start and m.end <= s.end]
+            assert [chat_tree.unescape(spell(pack.token_ids[m.start : m.end])) for m in learned] == formatted[conv_id].learned
+            seen += 1
+    assert seen == 30
+
+
 def test_very_long_words_are_merged_quickly():
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(9)
     word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(20_000))
