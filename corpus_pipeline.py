@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, root), where ``docs`` is all that the stage before it kept,
 and returns a DataFrame. All but the last return the columns of documents.
+
+Null and empty texts leave at the first stage, as too short. Of rows repeated in full, and of
+texts that are nearly equal, one stays. Texts of any length go through whole, a missing id or
+source is a value like any other, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
