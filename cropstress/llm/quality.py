@@ -8,6 +8,8 @@ DataFrame expression over one row, so a document never leaves its task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 # boilerplate phrase or an end that breaks off in dots, as teasers do.
 MARKS_PER_WORD, MENU_SEPARATORS, BOILERPLATE_WORDS = 1.5, 3, 25
 MARK = r"[!-/:-@\[-`{-~]"
-MENU = r"[|»›•·]|\s(?:>|::)\s"
+MENU, MENU_SIGNS = r"[|»›•·]|\s(?:>|::)\s", ("|", "»", "›", "•", "·", ">", "::")
+# Phrases begin at a word, with one of a few letters: most places in a line are skipped fast.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|released under the|terms of (?:use|service)|privacy policy"
-    r"|(?:uses?|accept) (?:all )?cookies|enable javascript|click here|sign up for|log ?in to|share (?:this|on)\b"
+    r"\b(?=[acelprstuACELPRSTU])(?i:all rights reserved|licensed under|released under the|terms of (?:use|service)|privacy policy"
+    r"|(?:uses?|accept) (?:all )?cookies|enable javascript|click here|sign up for|log ?in to|share (?:this|on)\b)"
 )
 
 # The largest part of a text's characters that cleaning may remove.
@@ -60,9 +63,11 @@ def repeated_words(found: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line with words is running text: not mostly marks or links, nor a menu,
     teaser or boilerplate."""
-    count = F.size(F.split(F.trim(F.translate(line, _WHITE, " " * len(_WHITE))), " +"))
+    inside = F.trim(line)
+    count = F.length(inside) - F.length(F.replace(F.replace(inside, F.lit(" "), F.lit("")), F.lit("\t"), F.lit(""))) + 1
     marks = F.regexp_count(line, F.lit(MARK)) <= F.greatest(count * MARKS_PER_WORD, F.lit(3.0))
-    menu = F.regexp_count(line, F.lit(MENU)) < MENU_SEPARATORS
+    separated = reduce(lambda a, b: a | b, [line.contains(sign) for sign in MENU_SIGNS])
+    menu = ~separated | (F.regexp_count(line, F.lit(MENU)) < MENU_SEPARATORS)
     links = (F.length(line) - F.length(F.replace(line, F.lit("://"), F.lit("")))) / 3
     end = F.rtrim(line)
     short = end.endswith("...") | end.endswith("…") | line.rlike(BOILERPLATE)
