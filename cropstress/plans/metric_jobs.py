@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstress.operators import catalog, metrics, observations, spatial, timeseries
+from cropstress.operators import catalog, histograms, metrics, observations, spatial, timeseries
 from cropstress.plans import regional
 from cropstress.plans import sql_fragments as q
 from cropstress.session import scratch_path
@@ -233,6 +233,24 @@ GROUP BY m.location, m.sub_location, r.date
 """
 
 
+def region_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Daily histograms of every region's temperatures, rain and rain totals, all dates."""
+    regions = load_regions(spark, root)
+    return histograms.region_histograms(_all_date_cells(spark, root, regions), regions.masks_for_join())
+
+
+REGION_HISTOGRAMS_SQL = q.with_ctes(q.ENTRIES, q.LOOKUP, q.MASKS, q.LANDED, q.READINGS) + """,
+quantities AS (
+  SELECT lat, lon, date, variable AS quantity, reading AS value FROM windowed
+  UNION ALL SELECT lat, lon, date, 'precip_dry', sum_40 FROM windowed WHERE sum_40 IS NOT NULL
+  UNION ALL SELECT lat, lon, date, 'precip_flood', sum_10 FROM windowed WHERE sum_10 IS NOT NULL
+)
+SELECT m.location, m.sub_location, v.quantity, v.date, ceil(v.value) AS upper, count(*) AS n
+FROM quantities v JOIN masks m ON m.lat = v.lat AND m.lon = v.lon
+GROUP BY ALL
+"""
+
+
 def cell_region_join(spark: SparkSession, root: str) -> DataFrame:
     """Every landed observation paired with each region whose mask holds its cell."""
     regions = load_regions(spark, root)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cropstress.operators import quality, warehouse
 from cropstress.plans import regional
 from cropstress.schemas import METRIC_COLUMNS
-from cropstress.session import path_exists
+from cropstress.session import path_exists, work_files_removed
 from cropstress.sources import export_files
 from cropstress.sources.warehouse import SnapshotTable
 
@@ -47,9 +47,10 @@ def refresh_warehouse(table: SnapshotTable, grid, shape_files, crop_regions, cro
     """Compute a year's metrics and refresh the warehouse with them; a rerun replaces
     older values rather than adding rows. ``job_id`` names one run of the job: a restart
     that passes it again finds its load applied and leaves the table as it is."""
-    run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
-                                            countries)
-    return refresh(table, run.metrics, tag=job_id and f"job:{job_id}")
+    with work_files_removed(table.spark):
+        run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
+                                                countries)
+        return refresh(table, run.metrics, tag=job_id and f"job:{job_id}")
 
 
 def refresh_concurrently(table: SnapshotTable, grid, shape_files, crop_regions, crop_seasons, years,
@@ -117,17 +118,18 @@ def annual_refresh_run(table: SnapshotTable, export_dir: str, grid, shape_files,
     if tags and table.holds(tags[0]):
         log.info("job %s already loaded", job_id)
         return table.read()
-    run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
-                                            countries)
-    consolidated = warehouse.consolidate_duplicates(warehouse.export_projection(run.metrics))
-    stamp = str(run_ts).replace(" ", "T").replace(":", "")
-    path = f"{export_dir.rstrip('/')}/{year}-{stamp}"
-    export_files.write_export_file(export_files.export_lines(consolidated), path)
-    run.unusable_regions.write.mode("overwrite").parquet(f"{path}_unusable_regions")
-    lines = export_files.read_export_files(grid.sparkSession, path)
-    rows, rejected = export_files.parse_lines(lines)
-    rejected.write.mode("overwrite").parquet(f"{path}_rejected")
-    return refresh(table, rows, tags[0] if tags else None)
+    with work_files_removed(table.spark):
+        run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year, run_ts,
+                                                countries)
+        consolidated = warehouse.consolidate_duplicates(warehouse.export_projection(run.metrics))
+        stamp = str(run_ts).replace(" ", "T").replace(":", "")
+        path = f"{export_dir.rstrip('/')}/{year}-{stamp}"
+        export_files.write_export_file(export_files.export_lines(consolidated), path)
+        run.unusable_regions.write.mode("overwrite").parquet(f"{path}_unusable_regions")
+        lines = export_files.read_export_files(grid.sparkSession, path)
+        rows, rejected = export_files.parse_lines(lines)
+        rejected.write.mode("overwrite").parquet(f"{path}_rejected")
+        return refresh(table, rows, tags[0] if tags else None)
 
 
 def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_regions, crop_seasons,
@@ -141,18 +143,19 @@ def backfill_years(spark: SparkSession, out: str, grid, shape_files, crop_region
     year is written anew. Regions
     and masks are resolved once for all years.
     """
-    regions = regional.build_regions(shape_files, crop_regions, countries)
-    for year in years:
-        part = f"{out.rstrip('/')}/year={year}"
-        record, settings = f"{out.rstrip('/')}/_runs/year={year}", f"{run_ts} {' '.join(sorted(countries))}"
-        if path_exists(spark, record) and spark.read.schema("value STRING").text(record).where(F.col("value") == settings).count():
-            log.info("year %s already written", year)
-            continue
-        run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year,
-                                                run_ts, countries, regions=regions)
-        # until the year is whole, its record names no settings
-        for value, write in (("", True), (settings, False)):
-            spark.createDataFrame([(value,)], "value STRING").write.mode("overwrite").text(record)
-            if write:
-                run.metrics.write.mode("overwrite").parquet(part)
+    with work_files_removed(spark):
+        regions = regional.build_regions(shape_files, crop_regions, countries)
+        for year in years:
+            part = f"{out.rstrip('/')}/year={year}"
+            record, settings = f"{out.rstrip('/')}/_runs/year={year}", f"{run_ts} {' '.join(sorted(countries))}"
+            if path_exists(spark, record) and spark.read.schema("value STRING").text(record).where(F.col("value") == settings).count():
+                log.info("year %s already written", year)
+                continue
+            run = regional.regional_weather_metrics(grid, shape_files, crop_regions, crop_seasons, year,
+                                                    run_ts, countries, regions=regions)
+            # until the year is whole, its record names no settings
+            for value, write in (("", True), (settings, False)):
+                spark.createDataFrame([(value,)], "value STRING").write.mode("overwrite").text(record)
+                if write:
+                    run.metrics.write.mode("overwrite").parquet(part)
     return spark.read.parquet(out).select(*METRIC_COLUMNS)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Folders written by the job that runs in this thread, if it removes them at its end.
+_work_files: ContextVar[list[str] | None] = ContextVar("work_files", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs assume (time zone, AQE, dynamic overwrite)."""
@@ -63,13 +70,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage (later plans scan a few files instead of re-deriving the
     rows) and survives lost executors, unlike a cache. One job, no recomputation.
     """
-    import uuid
-
     path = scratch_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
+    if (made := _work_files.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def work_files_removed(spark: SparkSession) -> Iterator[None]:
+    """For a job that commits its output: what ``materialize`` writes inside this block is
+    removed at its end, also if the job fails. DataFrames that read it end with the block."""
+    token = _work_files.set([])
+    try:
+        yield
+    finally:
+        for name in _work_files.get():
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _work_files.reset(token)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system Spark reads it from."""
     from pyspark.errors import AnalysisException
