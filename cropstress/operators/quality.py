@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cropstress.functions.geo import coordinate_bin, normalize_longitude
 from cropstress.functions.values import is_missing, nan_to_null
+from cropstress.operators.timeseries import day_counts
 
 
 def grid_quality_report(grid: DataFrame) -> DataFrame:
@@ -99,12 +100,9 @@ def lookback_scan(grid: DataFrame, needs: DataFrame, years: tuple[int, int] | No
             (F.col("time") >= F.lit(f"{first}-01-01 00:00:00").cast("timestamp_ntz"))
             & (F.col("time") < F.lit(f"{last + 1}-01-01 00:00:00").cast("timestamp_ntz"))
         )
-    present = (
-        grid.select("variable", F.to_date("time").alias("d"))
-        .select("variable", F.year("d").alias("year"), "d")
-        .join(needs.select("variable", "year").distinct(), ["variable", "year"], "left_semi")
-        .groupBy("variable", "year").agg(F.count_distinct("d").alias("days"))
-    )
+    dated = grid.select("variable", F.year("time").alias("year"), F.to_date("time").alias("date"))
+    needed = dated.join(needs.select("variable", "year").distinct(), ["variable", "year"], "left_semi")
+    present = day_counts(needed, ["variable", "year"])
     days_in_year = F.when(
         ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0), 366
     ).otherwise(365)

@@ -95,19 +95,27 @@ def date_spine_fill(joined: DataFrame, keys=("location", "sub_location", "variab
     )
 
 
+def day_counts(df: DataFrame, keys: list[str], date: str = "date") -> DataFrame:
+    """Per group of ``keys``: the number of distinct ``days``, the ``first`` and the ``last``.
+
+    Days are bits of a bitmap of 4 KB, so a task hands on one bitmap for each group instead
+    of every day. A bitmap holds 90 years; groups that span more have several.
+    """
+    day = F.unix_date(date)
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(day)))
+    parts = df.groupBy(*keys, F.bitmap_bucket_number(day).alias("_bucket")).agg(
+        bits.alias("_days"), F.min(date).alias("_first"), F.max(date).alias("_last"))
+    return parts.groupBy(*keys).agg(F.sum("_days").alias("days"), F.min("_first").alias("first"), F.max("_last").alias("last"))
+
+
 def series_gap_check(history: DataFrame,
                      series=("ts", "type", "location", "sub_location", "sub_sub_location", "crop")) -> DataFrame:
     """Per series: extreme dates, distinct days, expected days and the gap."""
     series = list(series)
     return (
-        history.groupBy(*series)
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count_distinct("date").alias("days"),
-        )
+        day_counts(history, series)
+        .select(*series, F.col("first").alias("first_date"), F.col("last").alias("last_date"), "days")
         .withColumn("expected", (F.datediff("last_date", "first_date") + 1).cast("long"))
-        .withColumn("days", F.col("days").cast("long"))
         .withColumn("missing", F.col("expected") - F.col("days"))
         .withColumn("complete", F.col("missing") == 0)
     )

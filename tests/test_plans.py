@@ -4,13 +4,14 @@ Parquet scan, and per-key choices made without single-task steps."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
-from cropstress.operators import warehouse
-from cropstress.plans import grid_jobs, metric_jobs, regional
+from cropstress.operators import timeseries, warehouse
+from cropstress.plans import grid_jobs, metric_jobs, regional, warehouse_jobs
 from cropstress.sources import tables
 
 
@@ -72,6 +73,14 @@ def test_masks_are_broadcast_when_small(spark, root):
     assert "BroadcastHashJoin" in plan_text(stats)
 
 
+def test_days_are_counted_in_bitmaps(spark, root):
+    for report in (warehouse_jobs.series_gap_check(spark, root), grid_jobs.lookback_scan(spark, root)):
+        plan = plan_text(report)
+        assert "bitmap_construct_agg" in plan and "distinct" not in plan and "Expand" not in plan
+    old = spark.sql("SELECT 1 AS k, explode(array(DATE'1850-01-01', DATE'1850-01-01', DATE'1969-12-31', DATE'2150-05-05', NULL)) AS date")
+    assert tuple(timeseries.day_counts(old, ["k"]).first()) == (1, 3, dt.date(1850, 1, 1), dt.date(2150, 5, 5))
+
+
 def test_keep_latest_uses_no_window(spark, root):
     plan = plan_text(warehouse.keep_latest(tables.read_history(spark, root)))
     assert "Window" not in plan
@@ -79,7 +88,6 @@ def test_keep_latest_uses_no_window(spark, root):
 
 
 def test_ordered_export_has_no_single_partition_step(spark, root):
-    from cropstress.plans import warehouse_jobs
     plan = plan_text(warehouse_jobs.ordered_export(spark, root))
     assert "SinglePartition" not in plan
 
