@@ -82,7 +82,7 @@ def judged(docs: DataFrame) -> DataFrame:
     other columns and repeated rows stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    blank = lambda line: F.translate(line, _WHITE, "") == ""
+    blank = lambda line: F.btrim(line, F.lit(_WHITE)) == ""
     measured = docs.withColumns(
         {
             "word_chars": F.length(F.translate(text, _WHITE, "")).cast("long"),
