@@ -107,3 +107,19 @@ def consolidate_duplicates(rows: DataFrame) -> DataFrame:
 
 
 EXPORT_ORDER = ["ts", *BUSINESS_KEY]
+
+
+def warehouse_audit(expected: DataFrame, stored: DataFrame, key=BUSINESS_KEY, tolerance: float = 1e-6) -> DataFrame:
+    """Business keys on which the ``expected`` rows and the ``stored`` ones (with id and ts)
+    disagree: ``missing`` from the warehouse, ``unexpected`` there, or ``different`` by more
+    than ``tolerance`` or in being null. A null label equals only a null."""
+    mine = expected.select(*key, F.struct("value").alias("expected"), F.lit(None).cast("struct<value:double,id:bigint,ts:timestamp_ntz>").alias("stored"))
+    theirs = stored.select(*key, F.lit(None).cast("struct<value:double>").alias("expected"), F.struct("value", "id", "ts").alias("stored"))
+    both = mine.union(theirs).groupBy(*key).agg(F.max("expected").alias("expected"), F.max("stored").alias("stored"))
+    a, b = F.col("expected.value"), F.col("stored.value")
+    differs = (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > tolerance, F.lit(False))
+    status = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "unexpected").when(differs, "different")
+    )
+    return both.withColumn("status", status).where("status IS NOT NULL").select(
+        *key, "status", a.alias("expected_value"), b.alias("stored_value"), "stored.id", "stored.ts")

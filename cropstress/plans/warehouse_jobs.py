@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropstress.operators import timeseries, warehouse
 from cropstress.operators.ordering import number_rows
@@ -229,6 +230,12 @@ def concurrent_refresh(spark: SparkSession, root: str) -> DataFrame:
                                      COUNTRIES)
 
 
+def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every warehouse value of 2020 to 2023 that is missing, outdated or without basis."""
+    stored = current_metric_value(spark, root).where(F.year("date").between(2020, 2023))
+    return warehouse.warehouse_audit(backfill_years(spark, root), stored)
+
+
 CSV_SCAN_SQL = q.with_ctes(q.CSV_PARSED) + "SELECT * FROM csv_rows"
 
 CSV_TABLE_LOAD_SQL = q.with_ctes(q.CSV_PARSED) + """
@@ -251,3 +258,19 @@ BACKFILL_YEARS_SQL = q.with_ctes(
     q.ENTRIES, q.LOOKUP, q.MASKS, q.LANDED, q.READINGS, q.stats_cte("year(w.date) BETWEEN 2020 AND 2023"),
     q.STACKED, q.CATALOG, q.METRIC_ROWS,
 ) + "SELECT * FROM metric_rows"
+
+WAREHOUSE_AUDIT_SQL = f"""
+WITH expected AS (SELECT * FROM ({BACKFILL_YEARS_SQL})),
+stored AS (SELECT * FROM ({CURRENT_METRIC_VALUE_SQL}) WHERE year(date) BETWEEN 2020 AND 2023),
+matched AS (
+  SELECT coalesce(e.date, s.date) AS date, coalesce(e.type, s.type) AS type, coalesce(e.location, s.location) AS location,
+         coalesce(e.sub_location, s.sub_location) AS sub_location,
+         coalesce(e.sub_sub_location, s.sub_sub_location) AS sub_sub_location, coalesce(e.crop, s.crop) AS crop,
+         CASE WHEN s.id IS NULL THEN 'missing' WHEN e.ts IS NULL THEN 'unexpected'
+              WHEN (e.value IS NULL) <> (s.value IS NULL) OR abs(e.value - s.value) > 0.000001 THEN 'different' END AS status,
+         e.value AS expected_value, s.value AS stored_value, s.id, s.ts
+  FROM expected e FULL JOIN stored s ON e.date = s.date AND e.type = s.type AND e.location = s.location
+    AND e.sub_location = s.sub_location AND e.crop = s.crop AND e.sub_sub_location IS NOT DISTINCT FROM s.sub_sub_location
+)
+SELECT * FROM matched WHERE status IS NOT NULL
+"""

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
+from cropstress.operators import warehouse
 from cropstress.operators.warehouse import keep_latest
 from cropstress.plans import runs, warehouse_jobs
 from cropstress.schemas import METRIC_HISTORY
@@ -90,6 +91,20 @@ def test_a_load_leaves_other_months_files_in_place(spark, tmp_path):
     spark.sql("DROP VIEW IF EXISTS months_test.weather")
 
 
+def test_audit_by_hand(spark):
+    march = [date(2023, 3, d) for d in range(1, 7)]
+    row = lambda number, day, value, finer="": (*metric_row(number, day, value)[:6], finer, *metric_row(number, day, value)[7:])
+    expected = spark.createDataFrame(
+        [row(None, march[0], 1.0), row(None, march[1], 2.0), row(None, march[2], None), row(None, march[3], 4.0), row(None, march[5], None)], METRIC_HISTORY)
+    stored = spark.createDataFrame(
+        [row(1, march[0], 1.0000001), row(2, march[1], 2.1), row(3, march[2], 3.0), row(4, march[3], 4.0, None), row(5, march[5], None)], METRIC_HISTORY)
+    got = warehouse.warehouse_audit(expected, stored)
+    assert sorted((r.date.day, r.sub_sub_location, r.status, r.expected_value, r.stored_value, r.id) for r in got.collect() if r.date.day < 4) == [
+        (2, "", "different", 2.0, 2.1, 2), (3, "", "different", None, 3.0, 3)]
+    assert {(r.sub_sub_location, r.status, r.id) for r in got.where("date = '2023-03-04'").collect()} == {("", "missing", None), (None, "unexpected", 4)}
+    assert got.count() == 4
+
+
 def test_cleaning_reaches_months_that_grew_without_it(spark, tmp_path):
     march, april = date(2023, 3, 1), date(2023, 4, 1)
     table = SnapshotTable(spark, "grown_test.weather", str(tmp_path / "wh"), spark.createDataFrame([], METRIC_HISTORY))
