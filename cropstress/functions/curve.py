@@ -19,8 +19,9 @@ CURVE_STEP, CURVE_BITS = 0.25, 11
 # Squares of 2^5 by 2^5 cells, 8 degrees wide, of which the Earth has 1,035.
 SQUARE_BITS = 5
 
-# Areas that a scan is limited to at most.
-MOST_AREAS = 16
+# Areas that a scan is limited to at most: as ranges of the curve, and as boxes. Boxes take
+# eight comparisons each, and many of them outgrow what the JVM compiles.
+MOST_AREAS, MOST_BOXES = 16, 3
 
 
 def _spread(number: Column) -> Column:
@@ -64,7 +65,11 @@ def areas(points: DataFrame, most: int = MOST_AREAS) -> list[Area]:
     numbered = points.select("lat", "lon", curve_number().alias("number"))
     squares = numbered.groupBy(F.shiftright("number", 2 * SQUARE_BITS).alias("_square")).agg(
         F.min("number"), F.max("number"), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), F.count(F.lit(1)))
-    found = sorted((Area(*row[1:]) for row in squares.collect()), key=lambda a: a.first)
+    return _fewer(sorted((Area(*row[1:]) for row in squares.collect()), key=lambda a: a.first), most)
+
+
+def _fewer(found: list[Area], most: int) -> list[Area]:
+    found = list(found)
     while len(found) > most:
         i = min(range(len(found) - 1), key=lambda i: found[i + 1].first - found[i].last)
         found[i : i + 2] = [found[i].joined(found[i + 1])]
@@ -87,4 +92,4 @@ def in_boxes(found: list[Area], margin: float = 0.0) -> Column:
         bands = [F.col("lon").between(a.west - margin + shift, a.east + margin + shift) for shift in (-360.0, 0.0, 360.0)]
         return F.col("lat").between(a.south - margin, a.north + margin) & any_of(bands)
 
-    return any_of([box(a) for a in found])
+    return any_of([box(a) for a in _fewer(found, MOST_BOXES)])
