@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstress.operators import catalog, climate, metrics, observations
+from cropstress.operators import area, catalog, climate, extremes, metrics, observations, outlook
 from cropstress.plans import custom_metrics, regional
 from cropstress.plans.metric_jobs import COUNTRIES, RUN_TS, YEAR, load_regions
 from cropstress.sources import tables
@@ -71,3 +71,23 @@ def custom_stress_metrics(spark: SparkSession, root: str) -> DataFrame:
     return custom_metrics.custom_stress_metrics(
         tables.read_grid(spark, root), tables.read_shapes(spark, root), tables.read_crop_regions(spark, root),
         year=YEAR, run_ts=RUN_TS, countries=COUNTRIES)
+
+
+def extreme_weather_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every heatwave and flood of the whole grid as one event over cells and days."""
+    landed = observations.land_grid(tables.read_grid(spark, root), ["tmax", "precip"])
+    return extremes.extreme_weather_events(metrics.cell_readings(landed, variables=["tmax", "precip"]))
+
+
+def area_weighted_metrics(spark: SparkSession, root: str, year: int = YEAR, spacing: float = 0.5) -> DataFrame:
+    """Daily metrics of each region by true area, for a grid of any ``spacing`` in degrees."""
+    regions, totals = regional.build_weighted_regions(
+        tables.read_shapes(spark, root), tables.read_crop_regions(spark, root), COUNTRIES, spacing)
+    cells = regional.region_cells(tables.read_grid(spark, root), regions, year)
+    return area.area_weighted_metrics(cells, regions.masks_for_join(), totals)
+
+
+def temperature_outlook(spark: SparkSession, root: str, year: int = YEAR, lead: int = 7) -> DataFrame:
+    """Each region's daily temperatures as forecast ``lead`` days before, next to the actual ones."""
+    stats = regional.region_stats(tables.read_grid(spark, root), load_regions(spark, root), None, ["tmax", "tmin"])
+    return outlook.temperature_outlook(metrics.daily_mean_skip_missing(stats), year, lead)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cropstress.functions import curve
 from cropstress.functions.geo import DEFAULT_STEP, normalize_longitude
-from cropstress.operators import catalog, metrics, observations, spatial
+from cropstress.operators import area, catalog, metrics, observations, spatial
 from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.sources.shapes import scan_shapes
 from cropstress.session import materialize
@@ -85,6 +85,19 @@ def build_regions(shape_files: DataFrame, crop_regions: DataFrame,
     return RegionSet(entries, lookup, masks, spatial.region_cell_count(masks), curve.areas(masks), step)
 
 
+def build_weighted_regions(shape_files: DataFrame, crop_regions: DataFrame, countries=catalog.DEFAULT_COUNTRIES,
+                           spacing: float = 0.5) -> tuple[RegionSet, DataFrame]:
+    """As ``build_regions``, with every grid cell that a region touches and its ``weight`` there
+    as the mask, and the regions' whole areas (region, area)."""
+    entries = scan_shapes(shape_files)
+    lookup = catalog.polygon_lookup(entries, shape_files, crop_regions, countries)
+    squares = materialize(area.square_areas(lookup, spacing / 2), "region_squares")
+    weights = materialize(area.cell_weights(squares, spacing / 2), "region_weights")
+    totals = squares.groupBy(*metrics.REGION).agg(F.sum("area").alias("area"))
+    regions = RegionSet(entries, lookup, weights, spatial.region_cell_count(weights), curve.areas(weights), spacing / 2)
+    return regions, totals
+
+
 def check_variables(variables) -> list[str]:
     unknown = [v for v in variables if v not in VARIABLES]
     if unknown:
