@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstress.llm.near_groups import components, pair_units, spanning_links, whole_units
+from cropstress.llm.near_groups import pair_units, spanning_links, whole_units
+from cropstress.operators.graph import components
 from cropstress.session import materialize
 
 THRESHOLD = 0.95

@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstress.session import materialize
-
 UNIT = ["bucket", "block_a", "block_b"]
 
 
@@ -85,28 +83,3 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Ite
             yield from ((i, j) for j in found)
             queue.extend(found)
             left = left[~hit]
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``uid`` and ``root`` (the smallest uid it is linked to, directly or not) for every
-    uid in ``links`` (a, b). Rounds of re-linking neighbours to their smallest neighbour
-    shorten every chain until each uid points straight at its root; each round is
-    written to the shared folder."""
-    def directed(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-    pairs, before = materialize(directed(links), "links"), None
-    while True:
-        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("uid"), F.col("b").alias("root")).union(
-                pairs.select("b", "b").distinct()
-            )
-        before = state
-        both = pairs.union(pairs.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("_low"))
-        raised = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "_low").alias("b")).distinct()
-        lowest = raised.groupBy("a").agg(F.min("b").alias("_low"))
-        pairs = materialize(
-            directed(raised.join(lowest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b")).union(lowest)), "links"
-        )

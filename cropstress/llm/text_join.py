@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstress.llm.documents import TEXT_HASH, same_document, text_hash
-from cropstress.llm.near_groups import components, pair_units, spanning_links, whole_units
+from cropstress.llm.near_groups import pair_units, spanning_links, whole_units
 from cropstress.llm.shingles import groups, mix, shingle_sets
+from cropstress.operators.graph import components
 from cropstress.session import materialize
 
 SHINGLE_WORDS = 5
