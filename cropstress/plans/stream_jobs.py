@@ -1,7 +1,7 @@
 """Streaming queries over a folder of input tables, one function per query.
 
 The grid and export tables, each a file or a folder of files, are read as file
-streams (each Parquet file a micro-batch) and applied with the streaming jobs; the maintained table is written
+streams and applied with the streaming jobs; the maintained table is written
 below the session's shared work folder and returned. The ``*_SQL`` constants
 state the final tables in plain SQL, for tests.
 """
@@ -19,6 +19,10 @@ from cropstress.sources import tables
 from cropstress.sources.warehouse import SnapshotTable
 from cropstress.streaming import grid_stream, warehouse_stream
 
+# Size of the files that a micro-batch takes together. A batch rewrites the months it touches, and files
+# of a backlog often touch the same ones.
+BATCH_BYTES = 8 << 30
+
 
 def _table_path(root: str, name: str) -> str:
     """A table's path as a pattern: a file stream takes a single file only from a pattern,
@@ -34,7 +38,7 @@ def _run_grid(spark: SparkSession, root: str, temperature: bool, precip: bool):
                   if temperature else None)
     precip_table = (grid_stream.RegionDayTable(spark, f"{base}/precip", grid_stream.PRECIP_SCHEMA)
                     if precip else None)
-    stream = grid_stream.grid_file_stream(spark, _table_path(root, "grid_obs"))
+    stream = grid_stream.grid_file_stream(spark, _table_path(root, "grid_obs"), batch_bytes=BATCH_BYTES)
     apply = grid_stream.apply_grid_batch(canonical, regions, temp_table, precip_table)
     grid_stream.run_grid_stream(stream, f"{base}/checkpoint", apply)
     return canonical, temp_table, precip_table

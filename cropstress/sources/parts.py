@@ -8,7 +8,6 @@ table, so a stop before it leaves the table as it was.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +31,10 @@ class PartTable:
 
     @staticmethod
     def any_of(parts: list[dict]) -> Column:
-        """Whether a row lies in one of ``parts`` (a few, as one batch touches)."""
-        same = [reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in part.items()]) for part in parts]
-        return reduce(lambda a, b: a | b, same)
+        """Whether a row lies in one of ``parts``, however many."""
+        if not parts:
+            return F.lit(False)
+        return F.concat_ws("/", *parts[0]).isin(["/".join(map(str, part.values())) for part in parts])
 
     def _parts(self) -> tuple[int, DataFrame]:
         """The number of the newest list and its parts."""
@@ -56,12 +56,22 @@ class PartTable:
             rows, parts = rows.where(where), parts.where(where)
         return rows.join(parts, self.part.names, "left_semi").select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, parts: list[dict]) -> None:
-        """Put ``rows`` in the place of all that ``parts`` hold now."""
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written."""
+        return not self._parts()[0]
+
+    def replace(self, rows: DataFrame, parts: list[dict] | None = None) -> None:
+        """Put ``rows`` in the place of all that ``parts`` hold now; by default the parts that
+        ``rows`` fall in."""
         number, stored = self._parts()
         load = uuid.uuid4().hex
         dated = rows.withColumns({k: getattr(F, k)("date") for k in self.keys if k not in self.schema.names})
-        dated.write.partitionBy(*self.keys).parquet(f"{self.path}/rows/load={load}")
+        # each part in few files, rather than one from every task
+        dated.hint("rebalance", *self.keys).write.partitionBy(*self.keys).parquet(f"{self.path}/rows/load={load}")
+        if parts is None:
+            placed = T.StructType([f for f in self.part if f.name in self.keys])
+            written = self.spark.read.schema(placed).parquet(f"{self.path}/rows/load={load}")
+            parts = [row.asDict() for row in written.distinct().collect()]
         added = self.spark.createDataFrame([(*(part[k] for k in self.keys), load) for part in parts], self.part)
         # one file, which appears as a whole
         stored.where(~self.any_of(parts)).union(added).coalesce(1).write.parquet(f"{self.path}/parts/number={number + 1}")

@@ -30,18 +30,17 @@ from cropstress.operators.metrics import DEFAULT_RULES, StressRules
 from cropstress.plans.regional import RegionSet
 from cropstress.session import materialize
 from cropstress.sources.parts import PartTable
+from cropstress.streaming.files import file_stream
 
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
 REGION_DAY = ["location", "sub_location", "date"]
 
 
-def grid_file_stream(spark: SparkSession, path: str, glob: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Raw grid rows from Parquet files arriving under ``path``, with the declared schema."""
-    reader = spark.readStream.schema(schemas.GRID_OBS).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+def grid_file_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1,
+                     batch_bytes: int | None = None) -> DataFrame:
+    """Raw grid rows from Parquet files arriving under ``path``, with the declared schema.
+    The arguments are those of ``file_stream``."""
+    return file_stream(spark, schemas.GRID_OBS, path, glob, files_per_batch, batch_bytes)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -69,10 +68,19 @@ class CanonicalTable(PartTable):
 
     def upsert(self, batch: DataFrame) -> list[dict]:
         """Merge raw grid rows into the table; returns the touched (variable, date) pairs."""
-        landed = materialize(observations.land_grid(batch).select(*LANDED_COLUMNS), "landed_batch")
+        if batch.isEmpty():
+            return []
+        landed = observations.land_grid(batch).select(*LANDED_COLUMNS)
+        first = self.is_empty()
+        if first:
+            # nothing to merge with, so the landed rows are written once, as the table
+            self.replace(landed)
+            landed = self.read()
+        else:
+            landed = materialize(landed, "landed_batch")
         # a row per variable and day of the batch
         touched = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
-        if touched:
+        if not first:
             parts = {(t["variable"], t["date"].year, t["date"].month) for t in touched}
             parts = [dict(zip(self.keys, part)) for part in sorted(parts)]
             self.replace(_latest(self.read(self.any_of(parts)).unionByName(landed)), parts)

@@ -201,3 +201,37 @@ def test_a_stop_at_any_write_loses_nothing(spark, root, tmp_path, monkeypatch, s
     heat = metrics.heat_index(regional.region_stats(grid, regions, None, ["tmax"]))
     days = [*"location sub_location date hi33".split()]
     assert rows_of(temperature.read(), days) == rows_of(heat, days)
+
+
+@pytest.mark.parametrize("name", ["grid_latest"])
+def test_a_backlog_of_files_is_one_batch(spark, root, tmp_path, monkeypatch, name):
+    for table in ("shape_files", "crop_regions", "metric_history"):
+        os.symlink(os.path.join(root, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    grid = tables.read_grid(spark, root).where("time >= '2023-01-20' AND time < '2023-02-10'")
+    grid.repartition(4).write.parquet(f"{tmp_path}/grid_obs.parquet")
+    spark.read.parquet(f"{root}/metric_csv.parquet").repartition(4).write.parquet(f"{tmp_path}/metric_csv.parquet")
+    batches = []
+
+    def counted(module, function):
+        make = getattr(module, function)
+
+        def made(*arguments):
+            apply = make(*arguments)
+            return lambda batch, number: (batches.append(number), apply(batch, number))[1]
+
+        monkeypatch.setattr(module, function, made)
+
+    counted(grid_stream, "apply_grid_batch")
+    counted(warehouse_stream, "apply_export_batch")
+    result = getattr(stream_jobs, f"stream_{name}")(spark, str(tmp_path))
+    assert batches == [0] and not result.isEmpty()
+    if name == "grid_latest":
+        cols = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
+        assert rows_of(result, cols) == rows_of(observations.land_grid(grid), cols)
+
+
+def test_a_part_is_written_by_few_tasks(spark, root, tmp_path):
+    grid = tables.read_grid(spark, root).where("time >= '2023-01-20' AND time < '2023-02-10'")
+    grid_stream.CanonicalTable(spark, str(tmp_path / "table")).upsert(grid)
+    folders = list((tmp_path / "table" / "rows").glob("load=*/variable=*/year=*/month=*"))
+    assert len(folders) == 6 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
