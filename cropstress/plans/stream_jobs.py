@@ -93,7 +93,7 @@ def stream_warehouse_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streams", uuid.uuid4().hex)
     table = SnapshotTable(spark, f"stream_{uuid.uuid4().hex[:12]}.weather", f"{base}/warehouse",
                           tables.read_history(spark, root))
-    stream = warehouse_stream.line_stream(spark, _table_path(root, "metric_csv"))
+    stream = warehouse_stream.line_stream(spark, _table_path(root, "metric_csv"), batch_bytes=BATCH_BYTES)
     apply = warehouse_stream.apply_export_batch(table, f"{base}/quarantine")
     warehouse_stream.run_export_stream(stream, f"{base}/checkpoint", apply)
     return table.read()

@@ -18,15 +18,14 @@ from cropstress import schemas
 from cropstress.operators import warehouse
 from cropstress.sources import export_files
 from cropstress.sources.warehouse import SnapshotTable
+from cropstress.streaming.files import file_stream
 
 
-def line_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1,
+                batch_bytes: int | None = None) -> DataFrame:
     """Export lines from Parquet files of ``(file_name, line_no, line)`` arriving
-    under ``path``."""
-    reader = spark.readStream.schema(schemas.METRIC_CSV).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    under ``path``. The arguments are those of ``file_stream``."""
+    return file_stream(spark, schemas.METRIC_CSV, path, glob, files_per_batch, batch_bytes)
 
 
 def apply_export_batch(table: SnapshotTable, quarantine_path: str, stream_id: str = "exports"):
