@@ -203,7 +203,7 @@ def test_a_stop_at_any_write_loses_nothing(spark, root, tmp_path, monkeypatch, s
     assert rows_of(temperature.read(), days) == rows_of(heat, days)
 
 
-@pytest.mark.parametrize("name", ["grid_latest", "precip_metrics", "warehouse_upsert"])
+@pytest.mark.parametrize("name", ["grid_latest", "precip_metrics", "temperature_metrics", "warehouse_upsert"])
 def test_a_backlog_of_files_is_one_batch(spark, root, tmp_path, monkeypatch, name):
     for table in ("shape_files", "crop_regions", "metric_history"):
         os.symlink(os.path.join(root, f"{table}.parquet"), tmp_path / f"{table}.parquet")
