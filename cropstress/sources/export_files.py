@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cropstress.operators.ordering import number_rows
 from cropstress.operators.warehouse import EXPORT_ORDER
 from cropstress.schemas import LABELS, METRIC_COLUMNS
-from cropstress.session import materialize
+from cropstress.session import materialize, work_dir
 from cropstress.sources.tables import spread
 
 HEADER = "|".join(METRIC_COLUMNS)
@@ -62,8 +62,14 @@ def export_lines(rows: DataFrame) -> DataFrame:
 
 
 def write_export_file(lines: DataFrame, path: str) -> None:
-    """Write the lines, in ``line_no`` order, as one UTF-8 text file under ``path``."""
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    """Write the lines, in ``line_no`` order, as one UTF-8 text file under ``path``.
+
+    The lines are sorted in parallel and kept in the checkpoint folder. The task that writes
+    the file takes the sorted partitions one after the other, so it holds none in memory.
+    """
+    work_dir(lines.sparkSession)
+    ordered = lines.orderBy("line_no").select("line").checkpoint()
+    ordered.coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_export_files(spark, path: str) -> DataFrame:
@@ -81,12 +87,12 @@ def read_export_files(spark, path: str) -> DataFrame:
         "export_lines",
     )
     before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_lines"))
-    splits = splits.select("_file", "_start", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("_file", "_start").orderBy("_at"))
-    return raw.withColumn("_inside", inside).join(splits, ["_file", "_start"]).select(
+    splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_lines"), F.min("_at").alias("_first"))
+    splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    # one task reads a split from its first line to its last, so the ids in it have no gaps
+    return raw.join(F.broadcast(splits), ["_file", "_start"]).select(
         F.element_at(F.split("_file", "/"), -1).alias("file_name"),
-        (F.col("_before") + F.col("_inside")).cast("long").alias("line_no"), "line",
+        (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("long").alias("line_no"), "line",
     )
 
 

@@ -9,10 +9,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cropstress.operators import timeseries, warehouse
 from cropstress.plans import grid_jobs, metric_jobs, regional, warehouse_jobs
-from cropstress.sources import tables
+from cropstress.sources import export_files, tables
 
 
 def plan_text(df) -> str:
@@ -109,3 +110,13 @@ def test_large_masks_fall_back_to_shuffled_joins(spark, root):
         assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, small.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_task_that_writes_an_export_file_sorts_nothing(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.text, []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: (plans.append(plan_text(self._df)), write(self, path)))
+    lines = spark.range(1, 20_001, 1, 16).selectExpr("20001 - id AS line_no", "CAST(20001 - id AS STRING) AS line")
+    export_files.write_export_file(lines, str(tmp_path / "file"))
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    written, = (tmp_path / "file").glob("*.txt")
+    assert written.read_text().splitlines() == [str(i) for i in range(1, 20_001)]
