@@ -36,22 +36,24 @@ def grid_quality_report(grid: DataFrame) -> DataFrame:
     )
 
 
-def revision_changes(grid: DataFrame) -> DataFrame:
+def revision_changes(grid: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per (variable, date): cells with more than one issue, how many changed value
     between the earliest and latest issue, and the largest absolute change.
 
     Within an issue the value kept is the greatest present one, as landing keeps
     it. Rows are clustered once by (variable, date, integer cell bins); both
     aggregation levels group by keys that start with those, so neither adds an
-    exchange.
+    exchange. ``partitions`` sets how many partitions the rows are shuffled into; a task
+    holds the groups of one in memory.
     """
     rows = grid.select(
         "variable", F.to_date("time").alias("date"), "lat", normalize_longitude("lon").alias("lon"),
         nan_to_null("value").alias("value"), "issued_at",
     )
     rows = rows.withColumns({"lat_bin": coordinate_bin("lat"), "lon_bin": coordinate_bin("lon")})
-    rows = rows.repartition("variable", "date", "lat_bin", "lon_bin")
-    key = ["variable", "date", "lat_bin", "lon_bin", "lat", "lon"]
+    cluster = ["variable", "date", "lat_bin", "lon_bin"]
+    rows = rows.repartition(partitions, *cluster) if partitions else rows.repartition(*cluster)
+    key = [*cluster, "lat", "lon"]
     per_issue = rows.groupBy(*key, "issued_at").agg(F.max("value").alias("value"))
     per_cell = per_issue.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_issues"),

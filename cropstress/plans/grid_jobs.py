@@ -24,6 +24,9 @@ from cropstress.sources import tables
 # Raw grid rows (about 200 MB in memory) behind one bucket of the landed table.
 ROWS_PER_BUCKET = 2_000_000
 
+# Raw grid rows behind one task of the revision report, which groups them in memory.
+ROWS_PER_REVISION_TASK = 500_000
+
 LANDED_COLUMNS = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
 
 
@@ -38,10 +41,10 @@ def write_landed(landed: DataFrame, path: str) -> None:
      .partitionBy("variable", "year").parquet(path))
 
 
-def bucket_count(grid: DataFrame) -> int:
-    """Buckets for the landed table of ``grid``: one per ROWS_PER_BUCKET raw rows, and at
+def bucket_count(grid: DataFrame, rows: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for the landed table of ``grid``: one per ``rows`` raw rows, and at
     least one per core, so that the tasks of later jobs grow with the data."""
-    return max(grid.sparkSession.sparkContext.defaultParallelism, -(-grid.count() // ROWS_PER_BUCKET))
+    return max(grid.sparkSession.sparkContext.defaultParallelism, -(-grid.count() // rows))
 
 
 def write_landed_table(landed: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
@@ -235,7 +238,8 @@ FROM needs n LEFT JOIN present p ON p.variable = n.variable AND p.year = n.year
 
 def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     """How much corrections and reprocessed files change the grid, per variable and day."""
-    return quality.revision_changes(tables.read_grid(spark, root))
+    grid = tables.read_grid(spark, root)
+    return quality.revision_changes(grid, bucket_count(grid, ROWS_PER_REVISION_TASK))
 
 
 REVISION_CHANGES_SQL = """

@@ -112,6 +112,13 @@ def test_large_masks_fall_back_to_shuffled_joins(spark, root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_revision_tasks_grow_with_the_grid(spark, root, monkeypatch):
+    monkeypatch.setattr(grid_jobs, "ROWS_PER_REVISION_TASK", 100)
+    tasks = -(-tables.read_grid(spark, root).count() // 100)
+    plan = plan_text(grid_jobs.revision_changes(spark, root))
+    assert re.search(rf"hashpartitioning\(variable#\d+, date#\d+, lat_bin#\d+L?, lon_bin#\d+L?, {tasks}\)", plan)
+
+
 def test_the_task_that_writes_an_export_file_sorts_nothing(spark, tmp_path, monkeypatch):
     write, plans = DataFrameWriter.text, []
     monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: (plans.append(plan_text(self._df)), write(self, path)))
