@@ -34,7 +34,7 @@ _SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 # Pieces and pairs a worker remembers before it starts anew, and texts encoded at a time.
-KNOWN_PIECES, KNOWN_PAIRS, GROUP = 800_000, 1_000_000, 512
+KNOWN_PIECES, KNOWN_PAIRS, GROUP = 800_000, 1_000_000, 64
 
 # Bytes from which a word's pairs are merged from a heap.
 LONG_WORD = 200

@@ -11,6 +11,7 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -217,3 +218,10 @@ def test_tokens_equal_the_tokenizers_library(spark):
         want = reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.token_ids == want and r.decoded == reference.decode(want, skip_special_tokens=False)
     assert bpe.decode_tokens(bpe.encode_texts(docs.limit(0))).count() == 0
+
+
+def test_few_texts_are_encoded_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    batch = pa.RecordBatch.from_pydict({"text": [f"text {i}" for i in range(500)]})
+    parts = list(bpe._encode(iter([batch]), path, "text", "ids"))
+    assert max(p.num_rows for p in parts) <= 100 and sum(p.num_rows for p in parts) == 500
