@@ -42,7 +42,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode every text, and decode it again as a check that readers can make."""
-    return bpe.decode_tokens(bpe.encode_texts(docs))
+    return bpe.encode_and_decode(docs)
 
 
 STAGES = [

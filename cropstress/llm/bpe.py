@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ _SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0
 # Pieces between white space, each with the one space before it: no word crosses them.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-# Pieces and pairs a worker remembers before it starts anew, and texts encoded at a time.
-KNOWN_PIECES, KNOWN_PAIRS, GROUP = 800_000, 1_000_000, 64
+# Pieces a worker remembers before it drops those met only once, pairs it remembers before it
+# starts anew, and texts encoded at a time. Workers outlive their tasks, and so does what they remember.
+KNOWN_PIECES, KNOWN_PAIRS, GROUP = 400_000, 250_000, 64
 
 # Bytes from which a word's pairs are merged from a heap.
 LONG_WORD = 200
@@ -74,6 +76,20 @@ class Vocabulary:
         self.pieces = {text: i for i, text in enumerate(self.special)}
         self.tokens = np.array(list(self.special.values()), np.int32)
         self.starts = np.arange(len(self.special) + 1)
+        self.met_again = np.ones(len(self.special), bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the special tokens and the pieces met again since the last time, or start anew
+        if these are most of them."""
+        kept = self.met_again
+        if 2 * kept.sum() > KNOWN_PIECES:
+            return self._forget()
+        lengths = np.diff(self.starts)
+        # the pieces are in the order of their numbers
+        self.pieces = {piece: i for i, piece in enumerate(compress(self.pieces, kept.tolist()))}
+        self.tokens = self.tokens[np.repeat(kept, lengths)]
+        self.starts = np.concatenate([[0], np.cumsum(lengths[kept])])
+        self.met_again = np.arange(len(self.pieces)) < len(self.special)
 
     def merge(self, word: bytes) -> list[int]:
         """The tokens of a word by merging its best-ranked pair, leftmost first."""
@@ -159,17 +175,20 @@ class Vocabulary:
         self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces))))
         self.tokens = np.concatenate([self.tokens, np.fromiter((t for f in found for t in f), np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        self.met_again = np.concatenate([self.met_again, np.zeros(len(pieces), bool)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and where each text's ids start."""
         cut = [[p for i, part in enumerate(self.split(t)) for p in ([part] if i % 2 else _PIECES.findall(part))] for t in texts]
         if len(self.pieces) > KNOWN_PIECES:
-            self._forget()
+            self._forget_rare()
+        known = len(self.pieces)
         new = set().union(*cut).difference(self.pieces)
         if new:
             self._learn(sorted(new))
         counts = [len(c) for c in cut]
         piece = np.fromiter((self.pieces[p] for c in cut for p in c), np.int64, sum(counts))
+        self.met_again[piece[piece < known]] = True
         ids, ends = _gather(self.tokens, self.starts[piece], self.starts[piece + 1] - self.starts[piece])
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
 
@@ -239,3 +258,18 @@ def decode_tokens(df: DataFrame, path: str | None = None, ids: str = "token_ids"
     column of that name. No ids, or a null, give an empty text."""
     run = partial(_decode, path=vocabulary_path(path), ids=ids, text=text)
     return df.mapInArrow(run, _schema(df, text, T.StringType()))
+
+
+def encode_and_decode(
+    df: DataFrame, path: str | None = None, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """As ``decode_tokens`` of ``encode_texts``, in one pass: a task then keeps one Python
+    worker with the vocabulary instead of two, and the texts travel once."""
+    path = vocabulary_path(path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(_encode(batches, path, text, ids), path, ids, decoded)
+
+    fields = [f for f in df.schema if f.name not in (ids, decoded)]
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())]
+    return df.mapInArrow(run, T.StructType(fields + added))

@@ -73,12 +73,12 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """doc_id, number of tokens, and SHA-256 digests of ids and decoded text."""
-    coded = bpe.decode_tokens(bpe.encode_texts(docs).drop("text"))
+    coded = bpe.encode_and_decode(docs, decoded="text")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

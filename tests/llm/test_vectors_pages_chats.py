@@ -225,3 +225,26 @@ def test_few_texts_are_encoded_at_a_time():
     batch = pa.RecordBatch.from_pydict({"text": [f"text {i}" for i in range(500)]})
     parts = list(bpe._encode(iter([batch]), path, "text", "ids"))
     assert max(p.num_rows for p in parts) <= 100 and sum(p.num_rows for p in parts) == 500
+
+
+def test_encoding_and_decoding_take_one_python_worker(spark, capsys):
+    texts = ["", None, "one two", "<|endoftext|> é漢🙂"]
+    docs = spark.createDataFrame([(i, t, "theirs") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
+    once, twice = bpe.encode_and_decode(docs), bpe.decode_tokens(bpe.encode_texts(docs))
+    assert once.schema == twice.schema and once.collect() == twice.collect()
+    once.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    replaced = bpe.encode_and_decode(docs, decoded="text")
+    assert replaced.columns == ["doc_id", "token_ids", "text"]
+    assert [r.text for r in replaced.orderBy("doc_id").collect()] == ["", "", *texts[2:]]
+
+
+def test_the_encoder_drops_pieces_met_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 300)
+    words, reference = bpe.Vocabulary(path), Tokenizer.from_file(path)
+    for i in range(60):
+        text = f"common<|endoftext|> words {' '.join(f'rare{i}x{k}' for k in range(40))} again"
+        ids, _ = words.encode([text])
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert len(words.pieces) <= 400 and (i < 2 or " words" in words.pieces)
