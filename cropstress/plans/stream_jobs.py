@@ -32,8 +32,10 @@ def _table_path(root: str, name: str) -> str:
 
 def _run_grid(spark: SparkSession, root: str, temperature: bool, precip: bool):
     base = scratch_path(spark, "streams", uuid.uuid4().hex)
-    canonical = grid_stream.CanonicalTable(spark, f"{base}/canonical")
     regions = metric_jobs.load_regions(spark, root) if (temperature or precip) else None
+    # the metric tables read no other observations
+    variables = ["tmax", "tmin"] * temperature + ["precip"] * precip or None
+    canonical = grid_stream.CanonicalTable(spark, f"{base}/canonical", regions, variables)
     temp_table = (grid_stream.RegionDayTable(spark, f"{base}/temperature", grid_stream.TEMPERATURE_SCHEMA)
                   if temperature else None)
     precip_table = (grid_stream.RegionDayTable(spark, f"{base}/precip", grid_stream.PRECIP_SCHEMA)

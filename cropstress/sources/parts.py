@@ -62,7 +62,7 @@ class PartTable:
 
     def replace(self, rows: DataFrame, parts: list[dict] | None = None) -> None:
         """Put ``rows`` in the place of all that ``parts`` hold now; by default the parts that
-        ``rows`` fall in."""
+        ``rows`` fall in, so that no rows change nothing."""
         number, stored = self._parts()
         load = uuid.uuid4().hex
         dated = rows.withColumns({k: getattr(F, k)("date") for k in self.keys if k not in self.schema.names})
@@ -72,6 +72,8 @@ class PartTable:
             placed = T.StructType([f for f in self.part if f.name in self.keys])
             written = self.spark.read.schema(placed).parquet(f"{self.path}/rows/load={load}")
             parts = [row.asDict() for row in written.distinct().collect()]
+            if not parts:
+                return
         added = self.spark.createDataFrame([(*(part[k] for k in self.keys), load) for part in parts], self.part)
         # one file, which appears as a whole
         stored.where(~self.any_of(parts)).union(added).coalesce(1).write.parquet(f"{self.path}/parts/number={number + 1}")

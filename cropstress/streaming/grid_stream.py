@@ -55,10 +55,23 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 class CanonicalTable(PartTable):
-    """The canonical observation table, in parts by (variable, year, month)."""
+    """The canonical observation table, in parts by (variable, year, month).
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``regions`` or ``variables`` it holds the observations of their cells or of these
+    variables only: all that metrics of them read. Other rows leave a batch before its shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, regions: RegionSet | None = None,
+                 variables: list[str] | None = None):
         super().__init__(spark, path, schemas.LANDED_OBSERVATION, ["variable", "year", "month"])
+        self.regions = regions
+        self.variables = variables
+
+    def _landed(self, batch: DataFrame) -> DataFrame:
+        cells_of = None
+        if self.regions is not None:
+            batch, cells_of = batch.where(self.regions.scan_filter()), self.regions.cells_of
+        return observations.land_grid(batch, self.variables, cells_of=cells_of).select(*LANDED_COLUMNS)
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows dated in [first, last], reading only the months that hold them."""
@@ -70,7 +83,7 @@ class CanonicalTable(PartTable):
         """Merge raw grid rows into the table; returns the touched (variable, date) pairs."""
         if batch.isEmpty():
             return []
-        landed = observations.land_grid(batch).select(*LANDED_COLUMNS)
+        landed = self._landed(batch)
         first = self.is_empty()
         if first:
             # nothing to merge with, so the landed rows are written once, as the table
@@ -80,7 +93,7 @@ class CanonicalTable(PartTable):
             landed = materialize(landed, "landed_batch")
         # a row per variable and day of the batch
         touched = [r.asDict() for r in landed.select("variable", "date").distinct().collect()]
-        if not first:
+        if touched and not first:
             parts = {(t["variable"], t["date"].year, t["date"].month) for t in touched}
             parts = [dict(zip(self.keys, part)) for part in sorted(parts)]
             self.replace(_latest(self.read(self.any_of(parts)).unionByName(landed)), parts)

@@ -235,3 +235,29 @@ def test_a_part_is_written_by_few_tasks(spark, root, tmp_path):
     grid_stream.CanonicalTable(spark, str(tmp_path / "table")).upsert(grid)
     folders = list((tmp_path / "table" / "rows").glob("load=*/variable=*/year=*/month=*"))
     assert len(folders) == 6 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+
+
+@pytest.mark.parametrize("name, variables", [("precip", ["precip"])])
+def test_metric_streams_land_what_their_regions_read(spark, root, tmp_path, monkeypatch, name, variables):
+    for table in ("shape_files", "crop_regions"):
+        os.symlink(os.path.join(root, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    grid = tables.read_grid(spark, root).where("time >= '2023-01-20' AND time < '2023-02-10'")
+    # the same weather on the other side of the equator, where no region lies
+    far = grid.withColumn("lat", -grid.lat)
+    # the first file has no cell of a region
+    monkeypatch.setattr(stream_jobs, "BATCH_BYTES", 1)
+    (tmp_path / "grid_obs.parquet").mkdir()
+    for i, part in enumerate([far, grid.where("time < '2023-02-01'"), far, grid.where("time >= '2023-02-01'")]):
+        part.coalesce(1).write.parquet(f"{tmp_path}/staged{i}")
+        file = next(f for f in os.listdir(tmp_path / f"staged{i}") if f.endswith(".parquet"))
+        os.link(tmp_path / f"staged{i}" / file, tmp_path / "grid_obs.parquet" / f"{i}.parquet")
+        os.utime(tmp_path / "grid_obs.parquet" / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    canonical, temperature, precip = stream_jobs._run_grid(spark, str(tmp_path), name == "temperature", name == "precip")
+    regions = metric_jobs.load_regions(spark, root)
+    cols = ["variable", "date", "lat", "lon", "value", "issued_at", "file_name"]
+    want = regions.cells_of(observations.land_grid(grid, variables).drop("lat_bin", "lon_bin"))
+    assert rows_of(canonical.read(), cols) == rows_of(want, cols)
+    stats = regional.region_stats(grid, regions, None, variables)
+    table, metric = (precip, metrics.dry_spell_risk) if name == "precip" else (temperature, metrics.heat_index)
+    expected = metric(stats)
+    assert rows_of(table.read(), expected.columns[:3]) == rows_of(expected, expected.columns[:3])
