@@ -237,7 +237,7 @@ def test_a_part_is_written_by_few_tasks(spark, root, tmp_path):
     assert len(folders) == 6 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
 
 
-@pytest.mark.parametrize("name, variables", [("precip", ["precip"])])
+@pytest.mark.parametrize("name, variables", [("precip", ["precip"]), ("temperature", ["tmax", "tmin"])])
 def test_metric_streams_land_what_their_regions_read(spark, root, tmp_path, monkeypatch, name, variables):
     for table in ("shape_files", "crop_regions"):
         os.symlink(os.path.join(root, f"{table}.parquet"), tmp_path / f"{table}.parquet")
