@@ -42,7 +42,7 @@ def _run_grid(spark: SparkSession, root: str, temperature: bool, precip: bool):
                     if precip else None)
     stream = grid_stream.grid_file_stream(spark, _table_path(root, "grid_obs"), batch_bytes=BATCH_BYTES)
     apply = grid_stream.apply_grid_batch(canonical, regions, temp_table, precip_table)
-    grid_stream.run_grid_stream(stream, f"{base}/checkpoint", apply)
+    grid_stream.run_grid_stream(canonical.near(stream), f"{base}/checkpoint", apply)
     return canonical, temp_table, precip_table
 
 

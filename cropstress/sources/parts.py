@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,12 @@ class PartTable:
         placed = [T.StructField(k, kinds[k] if k in kinds else self.schema[k].dataType) for k in keys]
         self.part = T.StructType([*placed, T.StructField("load", T.StringType())])
 
+    def _few(self, schema: T.StructType, rows: list[tuple] = ()) -> DataFrame:
+        """A DataFrame of a few ``rows``, by way of Arrow: from a plain list, each task that reads
+        them would start a Python worker."""
+        columns = zip(*rows) if rows else [()] * len(schema)
+        return self.spark.createDataFrame(pa.table(dict(zip(schema.names, map(pa.array, map(list, columns))))), schema)
+
     @staticmethod
     def any_of(parts: list[dict]) -> Column:
         """Whether a row lies in one of ``parts``, however many."""
@@ -40,7 +47,7 @@ class PartTable:
         """The number of the newest list and its parts."""
         lists = f"{self.path}/parts"
         if not path_exists(self.spark, lists):
-            return 0, self.spark.createDataFrame([], self.part)
+            return 0, self._few(self.part)
         every = self.spark.read.schema(T.StructType([*self.part, T.StructField("number", T.IntegerType())])).parquet(lists)
         newest = every.agg(F.max("number")).first()[0] or 0
         return newest, every.where(F.col("number") == newest).drop("number")
@@ -49,7 +56,7 @@ class PartTable:
         """The rows of the table, of the parts that meet ``where`` if it is given."""
         number, parts = self._parts()
         if not number:
-            return self.spark.createDataFrame([], self.schema)
+            return self._few(self.schema)
         others = [f for f in self.part if f.name not in self.schema.names]
         rows = self.spark.read.schema(T.StructType([*self.schema, *others])).parquet(f"{self.path}/rows")
         if where is not None:
@@ -74,6 +81,6 @@ class PartTable:
             parts = [row.asDict() for row in written.distinct().collect()]
             if not parts:
                 return
-        added = self.spark.createDataFrame([(*(part[k] for k in self.keys), load) for part in parts], self.part)
+        added = self._few(self.part, [(*(part[k] for k in self.keys), load) for part in parts])
         # one file, which appears as a whole
         stored.where(~self.any_of(parts)).union(added).coalesce(1).write.parquet(f"{self.path}/parts/number={number + 1}")

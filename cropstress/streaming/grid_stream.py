@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropstress import schemas
@@ -67,11 +67,17 @@ class CanonicalTable(PartTable):
         self.regions = regions
         self.variables = variables
 
+    def near(self, grid: DataFrame) -> DataFrame:
+        """The raw ``grid`` rows that this table can take, by filters that reach the Parquet scan.
+
+        Put it on the stream itself: what a stream gives to ``foreachBatch`` is read whole.
+        """
+        rows = observations.restrict_grid(grid, self.variables)
+        return rows if self.regions is None else rows.where(self.regions.scan_filter())
+
     def _landed(self, batch: DataFrame) -> DataFrame:
-        cells_of = None
-        if self.regions is not None:
-            batch, cells_of = batch.where(self.regions.scan_filter()), self.regions.cells_of
-        return observations.land_grid(batch, self.variables, cells_of=cells_of).select(*LANDED_COLUMNS)
+        cells_of = None if self.regions is None else self.regions.cells_of
+        return observations.land_grid(self.near(batch), cells_of=cells_of).select(*LANDED_COLUMNS)
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows dated in [first, last], reading only the months that hold them."""
@@ -81,8 +87,6 @@ class CanonicalTable(PartTable):
 
     def upsert(self, batch: DataFrame) -> list[dict]:
         """Merge raw grid rows into the table; returns the touched (variable, date) pairs."""
-        if batch.isEmpty():
-            return []
         landed = self._landed(batch)
         first = self.is_empty()
         if first:
@@ -100,6 +104,11 @@ class CanonicalTable(PartTable):
         return touched
 
 
+def _on_days(days: list[dt.date]) -> Column:
+    """Whether a row is of one of ``days``, as one expression: thousands of separate literals take seconds."""
+    return F.expr(f"date IN ({', '.join(f"DATE '{day}'" for day in days)})")
+
+
 class RegionDayTable(PartTable):
     """A table of region-day metric rows, in parts by (year, month); rows of
     recomputed days replace the stored ones."""
@@ -110,7 +119,7 @@ class RegionDayTable(PartTable):
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         if days:
             parts = [{"year": y, "month": m} for y, m in sorted({(d.year, d.month) for d in days})]
-            kept = self.read(self.any_of(parts)).where(~F.col("date").isin(days))
+            kept = self.read(self.any_of(parts)).where(~_on_days(days))
             self.replace(kept.unionByName(rows), parts)
 
 
@@ -119,18 +128,21 @@ TEMPERATURE_SCHEMA = ("location STRING, sub_location STRING, date DATE, tmax_mea
 PRECIP_SCHEMA = "location STRING, sub_location STRING, date DATE, prcp_mean DOUBLE, pl40 DOUBLE, pg100 DOUBLE"
 
 
-def _region_stats(canonical: CanonicalTable, regions: RegionSet, variables, first: dt.date, last: dt.date,
+def _region_cells(canonical: CanonicalTable, regions: RegionSet, variables, first: dt.date, last: dt.date,
                   rules: StressRules) -> DataFrame:
     rows = canonical.read_range(first, last).where(F.col("variable").isin(list(variables)))
-    rows = regions.cells_of(rows.where(regions.scan_filter())).repartition(*observations.CELL_CLUSTER)
-    return metrics.cell_readings(rows, rules)
+    rows = regions.cells_of(rows.where(regions.scan_filter()))
+    if "precip" in variables:
+        # only its windows need the rows of a cell together
+        rows = rows.repartition(*observations.CELL_CLUSTER)
+    return metrics.cell_readings(rows, rules, variables)
 
 
 def temperature_rows(canonical: CanonicalTable, regions: RegionSet, days: list[dt.date],
                      rules: StressRules = DEFAULT_RULES) -> DataFrame:
     """heat and frost columns for the given days, null where a variable has no cells."""
-    cells = _region_stats(canonical, regions, ["tmax", "tmin"], min(days), max(days), rules)
-    cells = cells.where(F.col("date").isin(days))
+    cells = _region_cells(canonical, regions, ["tmax", "tmin"], min(days), max(days), rules)
+    cells = cells.where(_on_days(days))
     stats = metrics.region_day_stats(cells, regions.masks_for_join(), regions.counts_for_join(), rules)
     heat = metrics.heat_index(stats)
     frost = metrics.frost_risk(stats)
@@ -143,8 +155,8 @@ def precip_rows(canonical: CanonicalTable, regions: RegionSet, days: list[dt.dat
     """Rain, dry-spell and flood shares for the given days, windows reading the
     canonical table back ``rules.lookback_days`` days."""
     first = min(days) - dt.timedelta(days=rules.lookback_days)
-    cells = _region_stats(canonical, regions, ["precip"], first, max(days), rules)
-    cells = cells.where(F.col("date").isin(days))
+    cells = _region_cells(canonical, regions, ["precip"], first, max(days), rules)
+    cells = cells.where(_on_days(days))
     stats = metrics.region_day_stats(cells, regions.masks_for_join(), regions.counts_for_join(), rules)
     dry = metrics.dry_spell_risk(stats)
     flood = metrics.flood_risk(stats)

@@ -261,3 +261,22 @@ def test_metric_streams_land_what_their_regions_read(spark, root, tmp_path, monk
     table, metric = (precip, metrics.dry_spell_risk) if name == "precip" else (temperature, metrics.heat_index)
     expected = metric(stats)
     assert rows_of(table.read(), expected.columns[:3]) == rows_of(expected, expected.columns[:3])
+
+
+@pytest.mark.parametrize("name, variables", [("precip", ["precip"]), ("temperature", ["tmax", "tmin"])])
+def test_metric_streams_filter_rows_while_reading_files(spark, root, monkeypatch, name, variables):
+    batches = []
+    monkeypatch.setattr(grid_stream, "apply_grid_batch", lambda *_: lambda batch, _: batches.append(batch.count()))
+    stream_jobs._run_grid(spark, root, name == "temperature", name == "precip")
+    grid = tables.read_grid(spark, root)
+    near = grid.where(grid.variable.isin(variables)).where(metric_jobs.load_regions(spark, root).scan_filter())
+    assert batches == [near.count()] and 0 < batches[0] < grid.count()
+
+
+def test_lists_of_parts_need_no_python_worker(spark, tmp_path):
+    table = grid_stream.RegionDayTable(spark, str(tmp_path / "table"), grid_stream.PRECIP_SCHEMA)
+    few = table._few(table.part, [(2023, 1, "a"), (2023, 2, "b")])
+    assert [tuple(row) for row in few.collect()] == [(2023, 1, "a"), (2023, 2, "b")] and few.schema == table.part
+    for rows in (few, table.read()):
+        assert "LocalTableScan" in rows._jdf.queryExecution().executedPlan().toString()
+    assert table.read().count() == 0 and table.read().schema == table.schema
